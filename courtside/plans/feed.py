@@ -219,6 +219,54 @@ def entity_minmax(stats: DataFrame) -> DataFrame:
     return normed.select(*ENTITY_KEY, "pts_norm", "reb_norm", "ast_norm")
 
 
+# --------------------------------------------------------------------------- stored season table
+
+def write_entity_store(stats: DataFrame, path: str) -> None:
+    """Write player season stats partitioned by league and season, replacing only those held."""
+    write_partitioned(stats.select(*ENTITY_COLUMNS), path, ["league_id", "season"])
+
+
+def read_entity_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored player season table; rows with a null player only mark emptied seasons."""
+    return spark.read.parquet(path).where(F.col("player_id").isNotNull()).select(*ENTITY_COLUMNS)
+
+
+def upsert_entity_stats(spark: SparkSession, history: DataFrame, new_rows: DataFrame,
+                        path: str) -> DataFrame:
+    """Merge late game rows into the stored player season table at ``path``.
+
+    ``history`` is every feed row the store was built from, ``new_rows`` the
+    rows that arrived since.  A season is touched when a new row falls in it or
+    when a new row re-sends a game whose earlier version fell in it.  Touched
+    seasons are recomputed from all versions of the games that ever had a
+    version in them, and only their partitions are rewritten; a touched season
+    left with no player gets one all-null marker row instead of its stale rows.
+    Returns the rows touched seasons now hold.
+    """
+    cols = list(BOX_COLUMNS)
+    new_norm = normalize_box_scores(new_rows.select(*cols))
+    new_keys = new_rows.select(*BOX_KEY).distinct()
+    resent = normalize_box_scores(history.select(*cols).join(new_keys, list(BOX_KEY), "left_semi"))
+    touched = (new_norm.select("league_id", "season")
+               .unionByName(resent.select("league_id", "season")).distinct()).cache()
+    try:
+        every = history.select(*cols).unionByName(new_rows.select(*cols))
+        in_touched = normalize_box_scores(every).join(F.broadcast(touched),
+                                                      ["league_id", "season"], "left_semi")
+        keys = in_touched.select(*BOX_KEY).distinct()
+        versions = every.join(keys, list(BOX_KEY), "left_semi")
+        played = (latest_box_scores(versions)
+                  .join(F.broadcast(touched), ["league_id", "season"], "left_semi")
+                  .where(is_regular_season("season_type") & F.col("min").isNotNull()))
+        stats = aggregate_entity_periods(played)
+        marked = (F.broadcast(touched).join(stats, ["league_id", "season"], "left")
+                  .select(*ENTITY_COLUMNS))
+        write_entity_store(marked, path)
+    finally:
+        touched.unpersist()
+    return read_entity_store(spark, path)
+
+
 # --------------------------------------------------------------------------- reports
 
 def season_label_check(box: DataFrame) -> DataFrame:
@@ -412,3 +460,15 @@ def run_box_score_team_reconciliation(spark: SparkSession, data_dir: str) -> Dat
 def run_directory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_coverage(_box(spark, data_dir),
                               read_table(spark, data_dir, "player_directory"))
+
+
+def run_upsert_entity_period_stats(spark: SparkSession, data_dir: str,
+                                   cutoff: str = "2012-07-01 00:00:00") -> DataFrame:
+    """Store the stats of rows ingested up to ``cutoff`` (UTC), then merge the later rows."""
+    box = _box(spark, data_dir)
+    at = F.to_timestamp(F.lit(cutoff))
+    before, after = box.where(F.col("ingested_at") <= at), box.where(F.col("ingested_at") > at)
+    path = scratch_dir(spark, "entity_store")
+    write_entity_store(entity_period_stats(before), path)
+    upsert_entity_stats(spark, before, after, path)
+    return read_entity_store(spark, path)

@@ -73,48 +73,48 @@ def stat_file_cells(files: DataFrame) -> DataFrame:
                             F.nullif(F.col("_value"), F.lit("")).alias("value")))
 
 
-def _warn_header_only(files: DataFrame, kind: str) -> None:
-    inv = stat_file_inventory(files).where(F.col("status") == "header_only")
-    n = inv.count()
-    if n:
-        sample = [r.file_path for r in inv.select("file_path").orderBy("file_path").limit(10).collect()]
-        log.warning("%d %s file(s) hold only a header, e.g. %s", n, kind, sample)
-
-
-def _warn_absent_headers(records: DataFrame, wanted, kind: str) -> None:
-    seen = {r.h for r in records.select(F.explode(F.array_distinct("header")).alias("h"))
-            .where(F.col("h").isin(list(wanted))).distinct().collect()}
-    absent = [h for h in wanted if h not in seen]
+def check_files(files: DataFrame, kind: str, wanted_headers) -> None:
+    """Log unusable files and absent metrics of one kind; stop when no file has a record.
+
+    All counts come from one aggregation over per-file summaries, so the check
+    costs one pass over the files however many there are.
+    """
+    s = files.select("file_path", F.octet_length("body").alias("_bytes"),
+                     csv_summary(F.col("body")).alias("_s"))
+    header_only = F.col("_s.header").isNotNull() & (F.col("_s.n_records") == 0)
+    row = s.agg(
+        F.count_if(F.col("_bytes") == 0).alias("zero"),
+        F.count_if(header_only).alias("header_only"),
+        F.coalesce(F.sum("_s.n_records"), F.lit(0)).alias("records"),
+        *[F.coalesce(F.max(F.array_contains("_s.header", h)), F.lit(False)).alias(f"has_{i}")
+          for i, h in enumerate(wanted_headers)]).first()
+    if row.zero:
+        log.info("skipping %d zero-byte %s file(s)", row.zero, kind)
+    if row.header_only:
+        sample = [r.file_path for r in s.where(header_only).select("file_path")
+                  .orderBy("file_path").limit(10).collect()]
+        log.warning("%d %s file(s) hold only a header, e.g. %s", row.header_only, kind, sample)
+    absent = [h for i, h in enumerate(wanted_headers) if not row[f"has_{i}"]]
     if absent:
         log.warning("%s metric(s) absent from every %s file: %s", len(absent), kind, absent)
+    if not row.records:
+        raise NoDataRecords(f"no {kind} file holds a data record")
 
 
-def _files_of_kind(files: DataFrame, kind: str, check: bool) -> DataFrame:
+def _files_of_kind(files: DataFrame, kind: str, wanted_headers, check: bool) -> DataFrame:
     chosen = files.where(F.col("kind") == kind)
     if check:
-        zero = chosen.where(F.octet_length("body") == 0).count()
-        if zero:
-            log.info("skipping %d zero-byte %s file(s)", zero, kind)
-        _warn_header_only(chosen, kind)
+        check_files(chosen, kind, wanted_headers)
     return chosen.where(F.octet_length("body") > 0)
 
 
-def _require_records(records: DataFrame, kind: str) -> None:
-    if records.isEmpty():
-        raise NoDataRecords(f"no {kind} file holds a data record")
-
-
 def stack_player_files(files: DataFrame, check: bool = True) -> DataFrame:
     """All player files as one table, columns aligned by header name.
 
     The season comes from the file name and replaces any SEASON column; metrics
     absent from a file or unreadable in a cell are null; repeated records stay.
     """
-    players = _files_of_kind(files, "players", check)
-    records = file_records(players)
-    if check:
-        _warn_absent_headers(records, PLAYER_METRIC_HEADERS, "players")
-        _require_records(records, "players")
+    records = file_records(_files_of_kind(files, "players", PLAYER_METRIC_HEADERS, check))
     return records.select(
         "file_path", "line_no", "league_id", "season",
         as_bigint(cell("PLAYER_ID")).alias("player_id"),
@@ -125,11 +125,7 @@ def stack_player_files(files: DataFrame, check: bool = True) -> DataFrame:
 
 def stack_team_files(files: DataFrame, check: bool = True) -> DataFrame:
     """All team files as one table of wins, win rate and ratings; nothing is filled."""
-    teams = _files_of_kind(files, "teams", check)
-    records = file_records(teams)
-    if check:
-        _warn_absent_headers(records, TEAM_METRIC_HEADERS, "teams")
-        _require_records(records, "teams")
+    records = file_records(_files_of_kind(files, "teams", TEAM_METRIC_HEADERS, check))
     return records.select(
         "file_path", "line_no", "league_id", "season",
         as_bigint(cell("TEAM_ID")).alias("team_id"),
@@ -143,8 +139,15 @@ def clean_entity_rows(stacked: DataFrame) -> DataFrame:
 
 
 def clean_entity_stats(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean entity table to ``out_dir`` and return it read back."""
-    clean = clean_entity_rows(stack_player_files(files))
+    """Write the clean entity table to ``out_dir`` and return it read back.
+
+    The stacked rows are written once under ``out_dir``'s ``_stacked`` sibling
+    first, so the medians, the moments and the final rows all read Parquet
+    instead of parsing the CSV texts again.
+    """
+    stacked_dir = f"{out_dir.rstrip('/')}_stacked"
+    stack_player_files(files).write.mode("overwrite").parquet(stacked_dir)
+    clean = clean_entity_rows(spark.read.parquet(stacked_dir))
     clean.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -1,0 +1,108 @@
+"""Keyed Parquet stores that streaming micro-batches merge into.
+
+A store keeps one row per key, partitioned by a hash bucket of one key column
+(``_bucket``).  Every version of a key hashes to the same bucket, so a batch
+rewrites only the buckets its keys fall in, through dynamic partition
+overwrite; all other buckets keep their files.  Merging keeps the greatest
+version per key, which makes a replayed batch (after a restart) a no-op.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtside.operators.versions import latest_version
+from courtside.sources.sinks import write_partitioned
+
+BUCKET = "_bucket"
+
+
+def key_bucket(col: str, buckets: int) -> Column:
+    """Stable bucket number in [0, buckets) of a key column."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class KeyedStore:
+    """Latest version per key of a feed, stored under ``path``.
+
+    ``schema`` is the DDL of the stored columns (without the bucket);
+    ``bucket_col`` is the key column the buckets hash, ``buckets`` their count.
+    More buckets mean less rewriting per batch and more, smaller files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
+                 bucket_col: str, buckets: int, version_col: str = "ingested_at"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.bucket_col = bucket_col
+        self.buckets = buckets
+        self.version_col = version_col
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows, with their bucket; only ``buckets`` when given (partition pruning)."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{self.schema}, {BUCKET} int")
+        df = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(list(buckets)))
+        return df
+
+    def rows(self) -> DataFrame:
+        return self.read().drop(BUCKET)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Merge a batch's rows; return the buckets that were rewritten.
+
+        The merged buckets are written to a staging folder of this batch first
+        and copied over the store from there, since Spark cannot overwrite
+        files it is still reading.
+        """
+        cols = [c.split()[0] for c in self.schema.split(",")]
+        new = latest_version(batch.select(*cols), self.keys, self.version_col) \
+            .withColumn(BUCKET, key_bucket(self.bucket_col, self.buckets))
+        new = new.persist()
+        try:
+            touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+            if not touched:
+                return []
+            merged = latest_version(self.read(touched).unionByName(new), self.keys,
+                                    self.version_col)
+            staging = f"{self.path}_staging/batch={batch_id}"
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        finally:
+            new.unpersist()
+        staged = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(staging)
+        write_partitioned(staged, self.path, [BUCKET])
+        return touched
+
+
+def replace_buckets(spark: SparkSession, derived: DataFrame, touched: Sequence[int],
+                    path: str) -> None:
+    """Write derived rows (carrying ``_bucket``) over the ``touched`` buckets of ``path``.
+
+    A touched bucket left without rows gets one row whose other columns are
+    all null, so that its stale rows are still replaced; readers drop rows
+    with a null key.
+    """
+    marks = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+    write_partitioned(F.broadcast(marks).join(derived, [BUCKET], "left"), path, [BUCKET])
+
+
+def read_derived(spark: SparkSession, path: str, schema: str, key_col: str) -> DataFrame:
+    """Rows of a derived store, without bucket markers; empty before the first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    cols = [c.split()[0] for c in schema.split(",")]
+    return (spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+                 .where(F.col(key_col).isNotNull()).select(*cols))
