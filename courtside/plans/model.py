@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.ranking import rank_within_group, score_order, top_n_per_group
@@ -254,7 +254,7 @@ def pick_row(fc: Forecast, maps: DataFrame, map_id: int) -> DataFrame:
     return top_pick(board, fc.league_id, fc.season)
 
 
-def many_forecasts(features, labels, maps, targets, n, map_id, seed, params, workers=4):
+def many_forecasts(features, labels, maps, targets, n, map_id, seed, params, workers=8):
     """Forecasts for many (league, season) targets, fitted concurrently."""
     with ThreadPoolExecutor(max_workers=workers) as outer, \
             ThreadPoolExecutor(max_workers=workers * 4) as inner:
@@ -414,3 +414,94 @@ def run_walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = 5, ma
     out = picks.join(winners_of(inputs.ballots), ["league_id", "season"], "left")
     return out.select("league_id", "season", F.col("player_id").alias("pick_id"), "p_winner",
                       "winner_id", (F.col("player_id") == F.col("winner_id")).alias("hit"))
+
+
+# --------------------------------------------------------------------------- parameter search
+
+# Settings tried by the parameter search, every combination: rounds, tree depth,
+# learning rate and row subsample, two values each around the defaults.
+SEARCH_GRID = {"rounds": (50, 100), "depth": (3, 5), "rate": (0.01, 0.1),
+               "subsample": (0.6, 1.0)}
+
+
+def grid_points(grid: dict) -> list[dict]:
+    """Every combination of the grid's values, in a fixed order."""
+    points = [{}]
+    for key in ("rounds", "depth", "rate", "subsample"):
+        points = [{**p, key: v} for p in points for v in grid[key]]
+    return points
+
+
+def validation_targets(features: DataFrame, ballots: DataFrame,
+                       folds: int = 1) -> list[tuple[int, str]]:
+    """The last ``folds`` ballot seasons of every league that have an earlier feature season."""
+    eligible = backtest_targets(features, ballots)
+    by_league: dict[int, list[str]] = {}
+    for league_id, season in eligible:
+        by_league.setdefault(league_id, []).append(season)
+    return [(lg, s) for lg, seasons in sorted(by_league.items()) for s in seasons[-folds:]]
+
+
+def fold_scores(fc: Forecast, labels: DataFrame, maps: DataFrame, map_id: int,
+                key_cols=("file_path", "line_no")) -> DataFrame:
+    """Per contender of one forecast: the probability given to its actual class code."""
+    actual = encode_labels(labels.select(*key_cols, "award_class"), maps, map_id)
+    scored = fc.scored.join(actual.select(*key_cols, "award_enc"), list(key_cols), "inner")
+    p_true = F.col("p0")
+    for code in CODES[1:]:
+        p_true = F.when(F.col("award_enc") == code, F.col(f"p{code}")).otherwise(p_true)
+    return scored.select(F.lit(fc.league_id).cast("bigint").alias("league_id"),
+                         F.lit(fc.season).alias("season"), "player_id", p_true.alias("p_true"))
+
+
+def parameter_search(features: DataFrame, labels: DataFrame, ballots: DataFrame,
+                     maps: DataFrame, grid: dict | None = None, folds: int = 1, n: int = 5,
+                     map_id: int = 1, seed: int = 7, workers: int = 8) -> DataFrame:
+    """Score every grid point by season-split validation.
+
+    Each league's last ``folds`` ballot seasons are held out in turn; the model
+    is fitted on the league's earlier seasons only and judged on the held-out
+    season's top n contenders.  A point's figures are the share of folds whose
+    pick won the award and the mean log loss of the contenders' actual classes
+    (probabilities clipped at 1e-15).  ``best`` marks the point with the highest
+    accuracy, then the lowest log loss, then the grid order.
+    """
+    points = grid_points(grid or SEARCH_GRID)
+    targets = validation_targets(features, ballots, folds)
+    if not targets:
+        raise NoHistory("no ballot season has an earlier season to train on")
+    jobs = [(i, t) for i in range(len(points)) for t in targets]
+    with ThreadPoolExecutor(max_workers=workers) as outer, \
+            ThreadPoolExecutor(max_workers=workers * 4) as inner:
+        def one(job):
+            i, (league_id, season) = job
+            return i, forecast_one(features, labels, maps, league_id, season, n, map_id,
+                                   seed, points[i], pool=inner)
+        fcs = list(outer.map(one, jobs))
+    winners = winners_of(ballots)
+    picks = union_all([pick_row(fc, maps, map_id).withColumn("point", F.lit(i))
+                       for i, fc in fcs])
+    hits = picks.join(winners, ["league_id", "season"], "left").groupBy("point").agg(
+        F.count(F.lit(1)).alias("folds"),
+        F.count_if(F.col("player_id") == F.col("winner_id")).alias("hits"))
+    losses = union_all([fold_scores(fc, labels, maps, map_id).withColumn("point", F.lit(i))
+                        for i, fc in fcs]).groupBy("point").agg(
+        F.avg(-F.log(F.greatest(F.col("p_true"), F.lit(1e-15)))).alias("log_loss"))
+    settings = labels.sparkSession.createDataFrame(
+        [(i, p["rounds"], p["depth"], float(p["rate"]), float(p["subsample"]))
+         for i, p in enumerate(points)],
+        "point int, rounds int, depth int, rate double, subsample double")
+    out = settings.join(hits, ["point"], "left").join(losses, ["point"], "left") \
+        .withColumn("accuracy", F.col("hits") / F.col("folds"))
+    best = F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(),
+                                              F.col("log_loss").asc_nulls_last(),
+                                              F.col("point").asc())) == 1
+    return out.withColumn("best", best).select(
+        "rounds", "depth", "rate", "subsample", "folds", "hits", "accuracy", "log_loss", "best")
+
+
+def run_parameter_search(spark: SparkSession, data_dir: str, folds: int = 1, n: int = 5,
+                         map_id: int = 1, seed: int = 7) -> DataFrame:
+    inputs = feat.Inputs(spark, data_dir)
+    return parameter_search(inputs.features, inputs.labels, inputs.ballots, _maps(spark, data_dir),
+                            None, folds, n, map_id, seed)
