@@ -12,11 +12,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The SQL statement ``<name>.sql`` kept beside the jobs."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def reference_sql(name: str, package: str = __package__) -> str:
+    """The SQL statement ``<name>.sql`` kept beside the jobs of ``package``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+def sql_names(package: str = __package__) -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql"))
