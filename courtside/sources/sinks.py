@@ -33,9 +33,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read a headed CSV folder written by ``write_csv`` with a declared schema."""
+    """Read a headed CSV folder written by ``write_csv`` with a declared schema.
+
+    An unquoted empty field is null and a quoted one (``""``) the empty string:
+    the parser gives unquoted empty fields the ``nullValue`` text, so that text
+    is set to a character no export holds, and a real empty string stays empty.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("nullValue", "\u0000")
             .option("escape", '"')
             .option("multiLine", True)
             .option("enforceSchema", False)

@@ -5,7 +5,8 @@ from tests.oracle import assert_same_rows
 
 FEED_JOBS = ["entity_period_stats", "group_period_stats", "season_label_check",
              "feed_correction_audit", "late_row_report", "player_career_stats",
-             "midseason_moves", "box_score_team_reconciliation", "directory_coverage"]
+             "midseason_moves", "box_score_team_reconciliation", "directory_coverage",
+             "ingest_box_scores", "ingest_team_games", "season_leaders"]
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
@@ -15,7 +16,9 @@ def test_feed_job_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["entity_period_stats", "group_period_stats",
-                                  "feed_correction_audit", "box_score_team_reconciliation"])
+                                  "feed_correction_audit", "box_score_team_reconciliation",
+                                  "ingest_box_scores", "ingest_team_games", "season_leaders",
+                                  "late_row_report", "midseason_moves"])
 def test_feed_job_on_odd_rows(spark, odd, name):
     df = getattr(feed, f"run_{name}")(spark, odd)
     assert_same_rows(df, reference_sql(name), odd)
