@@ -1,4 +1,4 @@
-"""Name cleaning, lenient number parsing and accent folding."""
+"""Name cleaning, lenient number parsing, accent folding and percent display."""
 
 from __future__ import annotations
 
@@ -51,3 +51,9 @@ def fold(text: str | None) -> str | None:
 def fold_name(names: pd.Series) -> pd.Series:
     """Accent- and case-blind form of a name, for tolerant directory lookups."""
     return names.map(fold, na_action="ignore")
+
+
+def format_percent(c: Column | str) -> Column:
+    """A probability as a percentage with one decimal: 0.1234 gives ``12.3%``; null stays null."""
+    x = _col(c)
+    return F.when(x.isNotNull(), F.format_string("%.1f%%", x * 100))

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.text import format_percent
 from courtside.operators.ranking import rank_within_group, score_order, top_n_per_group
 from courtside.operators.small import join_small
 from courtside.plans import features as feat
@@ -243,6 +244,13 @@ def forecast_report(fc: Forecast, maps: DataFrame, map_id: int = 1,
     return out.select(*cols)
 
 
+def display_report(report: DataFrame) -> DataFrame:
+    """The forecast report as a contender board shows it: class columns as percentages."""
+    names = {"p_winner": "winner", "p_runner_up": "runner_up", "p_third": "third", "p_out": "out"}
+    return report.select("rank", "player_id", "player_name",
+                         *[format_percent(c).alias(n) for c, n in names.items()], "is_pick")
+
+
 def winners_of(ballots: DataFrame) -> DataFrame:
     podium = feat.podium_of(ballots)
     return podium.where(F.col("award_class") == 3).select(
@@ -369,6 +377,13 @@ def run_forecast(spark: SparkSession, data_dir: str, league_id: int = 1,
     return forecast_report(fc, _maps(spark, data_dir), map_id)
 
 
+def run_forecast_display(spark: SparkSession, data_dir: str, league_id: int = 1,
+                         season: str | None = None, n: int = 5, map_id: int = 1,
+                         seed: int = 7) -> DataFrame:
+    """The forecast of one league-season with probabilities written as percentages."""
+    return display_report(run_forecast(spark, data_dir, league_id, season, n, map_id, seed))
+
+
 def run_forecast_from_games(spark: SparkSession, data_dir: str, league_id: int = 1,
                             season: str | None = None, n: int = 5, map_id: int = 1,
                             seed: int = 7) -> DataFrame:

@@ -125,3 +125,10 @@ def test_name_resolution(spark):
                                  "league_id bigint, player_name string")
     got = [(r.player_name, r.folded_id) for r in resolve_folded(rows, directory).collect()]
     assert got == [("jose nunez", 3)]
+
+
+def test_format_percent(spark):
+    from courtside.functions.text import format_percent
+    df = spark.createDataFrame([(0.1234,), (1.0,), (0.0005,), (None,)], "p double")
+    got = [r.s for r in df.select(format_percent("p").alias("s")).collect()]
+    assert got == ["12.3%", "100.0%", "0.1%", None]
