@@ -101,9 +101,13 @@ def cell(name: str, header: str = "header", cells: str = "cells") -> Column:
 
 
 def as_double(c: Column) -> Column:
-    """A cell as a double; empty, non-numeric and NaN cells give null."""
-    d = F.nullif(F.trim(c), F.lit("")).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """A cell as a double; empty, non-numeric and NaN cells give null.
+
+    The cast trims white space itself and ``nanvl`` reads its input once, which
+    keeps the generated code of a 20-column projection small enough to stay
+    compiled instead of falling back to interpreted evaluation.
+    """
+    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
 
 
 def as_bigint(c: Column) -> Column:
