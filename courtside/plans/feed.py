@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from courtside.functions.seasons import (canonical_season_type, filled_season,
                                          is_regular_season, season_of_date)
 from courtside.functions.text import clean_name
 from courtside.operators.ranking import top_n_per_group
+from courtside.operators.small import join_small
 from courtside.operators.scaling import (approx_group_medians, impute_median,
                                          minmax_by_period, standardize)
 from courtside.operators.versions import distinct_versions, latest_version
@@ -115,6 +117,21 @@ def split_valid(df: DataFrame, problems: F.Column, columns) -> tuple[DataFrame,
     return clean, quarantine
 
 
+def _write_split(chosen: DataFrame, problems: F.Column, columns, out_dir: str) -> None:
+    """Write quarantined and clean rows of one choice of versions.
+
+    The chosen versions are kept (memory, then disk) between the two writes so
+    the feed is shuffled once; a lost block is recomputed from the feed.
+    """
+    chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = split_valid(chosen, problems, columns)
+        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        write_partitioned(clean, f"{out_dir}/clean", ["league_id", "season"])
+    finally:
+        chosen.unpersist()
+
+
 def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> DataFrame:
     """Load the player feed into ``out_dir/clean`` (partitioned by league and season).
 
@@ -124,18 +141,14 @@ def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> Data
     uses dynamic partition overwrite, so reloading one season replaces only it.
     """
     chosen = latest_box_scores(box)
-    clean, quarantine = split_valid(chosen, box_score_problems(chosen), BOX_COLUMNS)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    write_partitioned(clean, f"{out_dir}/clean", ["league_id", "season"])
+    _write_split(chosen, box_score_problems(chosen), BOX_COLUMNS, out_dir)
     return spark.read.parquet(f"{out_dir}/clean").select(*BOX_COLUMNS)
 
 
 def ingest_team_games(spark: SparkSession, games: DataFrame, out_dir: str) -> DataFrame:
     """Load the team feed into ``out_dir/clean``; invalid results go to ``out_dir/quarantine``."""
     chosen = latest_team_games(games)
-    clean, quarantine = split_valid(chosen, team_game_problems(chosen), TEAM_COLUMNS)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    write_partitioned(clean, f"{out_dir}/clean", ["league_id", "season"])
+    _write_split(chosen, team_game_problems(chosen), TEAM_COLUMNS, out_dir)
     return spark.read.parquet(f"{out_dir}/clean").select(*TEAM_COLUMNS)
 
 
@@ -251,15 +264,15 @@ def upsert_entity_stats(spark: SparkSession, history: DataFrame, new_rows: DataF
                .unionByName(resent.select("league_id", "season")).distinct()).cache()
     try:
         every = history.select(*cols).unionByName(new_rows.select(*cols))
-        in_touched = normalize_box_scores(every).join(F.broadcast(touched),
-                                                      ["league_id", "season"], "left_semi")
+        in_touched = join_small(normalize_box_scores(every), touched, ["league_id", "season"],
+                                "left_semi")
         keys = in_touched.select(*BOX_KEY).distinct()
         versions = every.join(keys, list(BOX_KEY), "left_semi")
         played = (latest_box_scores(versions)
-                  .join(F.broadcast(touched), ["league_id", "season"], "left_semi")
+                  .join(touched, ["league_id", "season"], "left_semi")
                   .where(is_regular_season("season_type") & F.col("min").isNotNull()))
         stats = aggregate_entity_periods(played)
-        marked = (F.broadcast(touched).join(stats, ["league_id", "season"], "left")
+        marked = (touched.join(stats, ["league_id", "season"], "left")
                   .select(*ENTITY_COLUMNS))
         write_entity_store(marked, path)
     finally:
