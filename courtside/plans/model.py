@@ -405,12 +405,23 @@ def run_forecast_all_leagues(spark: SparkSession, data_dir: str, n: int = 5, map
     targets = [(r.league_id, r.season) for r in
                per_league.where(F.col("_n") >= 2).orderBy("league_id").collect()]
     fcs = many_forecasts(inputs.features, inputs.labels, maps, targets, n, map_id, seed, None)
-    picks = union_all([pick_row(fc, maps, map_id) for fc in fcs])
-    out = picks.join(winners_of(inputs.ballots), ["league_id", "season"], "left")
+    out = picks_beside_winners(spark, targets, fcs, maps, map_id, inputs.ballots)
     return out.select("league_id", "season", F.col("player_id").alias("pick_id"),
                       F.col("player_name").alias("pick_name"), "p_winner", "winner_id")
 
 
+def picks_beside_winners(spark: SparkSession, targets, fcs, maps: DataFrame, map_id: int,
+                         ballots: DataFrame) -> DataFrame:
+    """One row per target: its pick (null when the season has no contender) and its winner."""
+    frame = spark.createDataFrame(targets, "league_id bigint, season string")
+    picks = union_all([pick_row(fc, maps, map_id) for fc in fcs]) if fcs else None
+    out = frame.join(picks, ["league_id", "season"], "left") if picks is not None \
+        else frame.withColumns({"player_id": F.lit(None).cast("bigint"),
+                                "player_name": F.lit(None).cast("string"),
+                                "p_winner": F.lit(None).cast("double")})
+    return out.join(winners_of(ballots), ["league_id", "season"], "left")
+
+
 def backtest_targets(features: DataFrame, ballots: DataFrame) -> list[tuple[int, str]]:
     """Every ballot season whose league has feature rows in an earlier season."""
     first = features.groupBy("league_id").agg(F.min("season").alias("_first"))
@@ -425,10 +436,10 @@ def run_walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = 5, ma
     maps = _maps(spark, data_dir)
     targets = backtest_targets(inputs.features, inputs.ballots)
     fcs = many_forecasts(inputs.features, inputs.labels, maps, targets, n, map_id, seed, params)
-    picks = union_all([pick_row(fc, maps, map_id) for fc in fcs])
-    out = picks.join(winners_of(inputs.ballots), ["league_id", "season"], "left")
+    out = picks_beside_winners(spark, targets, fcs, maps, map_id, inputs.ballots)
+    hit = F.coalesce(F.col("player_id") == F.col("winner_id"), F.lit(False))
     return out.select("league_id", "season", F.col("player_id").alias("pick_id"), "p_winner",
-                      "winner_id", (F.col("player_id") == F.col("winner_id")).alias("hit"))
+                      "winner_id", hit.alias("hit"))
 
 
 # --------------------------------------------------------------------------- parameter search

@@ -37,3 +37,33 @@ def test_unmapped_class_stops(spark, sf0001, inputs):
                                  "map_id bigint, map_name string, body string")
     with pytest.raises(Exception):
         model.encode_labels(inputs.labels, maps, 9).collect()
+
+
+def test_backtest_rows_and_hits(spark, sf0001, inputs):
+    # Two boosting rounds keep the test quick; the fold logic is the same at any setting.
+    out = model.run_walk_forward_backtest(spark, sf0001, params={"rounds": 2}).collect()
+    targets = model.backtest_targets(inputs.features, inputs.ballots)
+    assert sorted((r.league_id, r.season) for r in out) == sorted(targets)
+    winners = {(r.league_id, r.season): r.winner_id
+               for r in model.winners_of(inputs.ballots).collect()}
+    for r in out:
+        assert r.winner_id == winners.get((r.league_id, r.season))
+        if r.pick_id is None:
+            # A ballot season without feature rows has no contender to pick.
+            assert r.p_winner is None and r.hit is False
+        else:
+            assert r.hit == (r.pick_id == r.winner_id)
+            assert 0.0 <= r.p_winner <= 1.0
+
+
+def test_parameter_search_scores_every_point(spark, sf0001, inputs):
+    grid = {"rounds": (2, 3), "depth": (2,), "rate": (0.1,), "subsample": (0.8, 1.0)}
+    out = model.parameter_search(inputs.features, inputs.labels, inputs.ballots,
+                                 model._maps(spark, sf0001), grid).collect()
+    assert sorted((r.rounds, r.subsample) for r in out) == [(2, 0.8), (2, 1.0), (3, 0.8), (3, 1.0)]
+    assert sum(r.best for r in out) == 1
+    folds = len(model.validation_targets(inputs.features, inputs.ballots))
+    for r in out:
+        assert r.folds == folds and 0.0 <= r.accuracy <= 1.0 and r.log_loss >= 0.0
+    best = [r for r in out if r.best][0]
+    assert best.accuracy == max(r.accuracy for r in out)
