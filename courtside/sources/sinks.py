@@ -11,9 +11,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    Rows are clustered by partition first so each task writes few files.
+    The ``rebalance`` hint clusters rows by partition so each task writes few
+    files, and lets adaptive execution split a partition value that holds a
+    large share of the rows across several tasks and merge small ones.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
