@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str, package: str = __package__) -> str:
+def expected_sql(name: str, package: str = __package__) -> str:
     """The SQL statement ``<name>.sql`` kept beside the jobs of ``package``."""
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

@@ -1,6 +1,6 @@
 import pytest
 
-from courtside.plans import feed, reference_sql
+from courtside.plans import feed, expected_sql
 from tests.oracle import assert_same_rows
 
 FEED_JOBS = ["entity_period_stats", "group_period_stats", "season_label_check",
@@ -12,7 +12,7 @@ FEED_JOBS = ["entity_period_stats", "group_period_stats", "season_label_check",
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_feed_job_matches_sql(spark, sf001, name):
     df = getattr(feed, f"run_{name}")(spark, sf001)
-    assert_same_rows(df, reference_sql(name), sf001)
+    assert_same_rows(df, expected_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["entity_period_stats", "group_period_stats",
@@ -21,4 +21,4 @@ def test_feed_job_matches_sql(spark, sf001, name):
                                   "late_row_report", "midseason_moves"])
 def test_feed_job_on_odd_rows(spark, odd, name):
     df = getattr(feed, f"run_{name}")(spark, odd)
-    assert_same_rows(df, reference_sql(name), odd)
+    assert_same_rows(df, expected_sql(name), odd)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtside.plans import ballots as ballot_jobs
-from courtside.plans import reference_sql
+from courtside.plans import expected_sql
 from courtside.sources.tables import AWARD_PAGES, BOX_SCORES, TEAM_GAMES, read_table
 from courtside.streaming import feeds
 from tests.oracle import assert_same_rows
@@ -51,7 +51,7 @@ def test_stream_ingest_equals_latest_versions(spark, tmp_path, request, which):
     paths = _run_in_two_stops(spark, data_dir, tmp_path, "box_scores", BOX_SCORES,
                               "ingested_at", feeds.start_ingest_box_scores, buckets=8)
     rows = feeds.box_score_store(spark, paths, 8).rows()
-    assert_same_rows(rows, reference_sql("latest_box_scores", "courtside.streaming"), data_dir)
+    assert_same_rows(rows, expected_sql("latest_box_scores", "courtside.streaming"), data_dir)
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
@@ -59,7 +59,7 @@ def test_stream_entity_stats_equal_batch(spark, tmp_path, request, which):
     data_dir = request.getfixturevalue(which)
     paths = _run_in_two_stops(spark, data_dir, tmp_path, "box_scores", BOX_SCORES,
                               "ingested_at", feeds.start_entity_period_stats, buckets=8)
-    assert_same_rows(feeds.entity_stats_sink(spark, paths), reference_sql("entity_period_stats"),
+    assert_same_rows(feeds.entity_stats_sink(spark, paths), expected_sql("entity_period_stats"),
                      data_dir)
 
 
@@ -67,7 +67,7 @@ def test_stream_standings_equal_batch(spark, tmp_path, odd):
     paths = _run_in_two_stops(spark, odd, tmp_path, "team_games", TEAM_GAMES, "ingested_at",
                               feeds.start_team_standings, buckets=8)
     assert_same_rows(feeds.standings_sink(spark, paths),
-                     reference_sql("team_standings", "courtside.streaming"), odd)
+                     expected_sql("team_standings", "courtside.streaming"), odd)
 
 
 def test_stream_ballots_equal_batch(spark, tmp_path, sf0001):

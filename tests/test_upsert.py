@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from courtside.plans import feed, reference_sql
+from courtside.plans import feed, expected_sql
 from courtside.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -35,7 +35,7 @@ def _upsert_case(spark, data_dir, path, cutoff):
 def test_upsert_equals_full_recompute_and_keeps_other_seasons(spark, tmp_path, sf0001):
     path = str(tmp_path / "store")
     before, after, stored, merged = _upsert_case(spark, sf0001, path, "2012-07-01 00:00:00")
-    assert_same_rows(feed.read_entity_store(spark, path), reference_sql("entity_period_stats"),
+    assert_same_rows(feed.read_entity_store(spark, path), expected_sql("entity_period_stats"),
                      sf0001)
     changed = {p for p in stored if merged.get(p) != stored[p]}
     kept = set(stored) - changed
@@ -54,4 +54,4 @@ def test_upsert_equals_full_recompute_and_keeps_other_seasons(spark, tmp_path, s
 def test_upsert_on_odd_rows(spark, tmp_path, odd):
     path = str(tmp_path / "store")
     _upsert_case(spark, odd, path, "2012-07-01 00:00:00")
-    assert_same_rows(feed.read_entity_store(spark, path), reference_sql("entity_period_stats"), odd)
+    assert_same_rows(feed.read_entity_store(spark, path), expected_sql("entity_period_stats"), odd)
