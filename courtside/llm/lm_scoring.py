@@ -88,7 +88,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Collect the most frequent words and the totals of the endings, both of bounded number."""
-    top = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).select("word", "n").toArrow()
+    # Sizes of count ranges tell from which count on to sort, so one task never gets all words.
+    level = F.floor(8 * F.log2("n")).cast("int")
+    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    reached = np.cumsum([r["count"] for r in sizes])
+    lowest = sizes[min(int(np.searchsorted(reached, LOCAL_WORDS)), len(sizes) - 1)].level if sizes else 0
+    often = counts.where((level > lowest) | ((level == lowest) & (F.pmod(F.xxhash64("word"), F.lit(_thinned(sizes, lowest))) == 0)))
+    top = often.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).select("word", "n").toArrow()
     words, count = top.column("word").to_pylist(), top.column("n").to_numpy().astype(np.float64)
     symbol = np.array([i if i < HEADS else HEADS + ending_class(w) for i, w in enumerate(words)], np.int64)
     ending_total, single = np.zeros(ENDINGS), np.zeros(ENDINGS)
@@ -105,6 +111,11 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary({w: i for i, w in enumerate(words)}, count, symbol, ending_total, unseen, total, distinct)
 
 
+def _thinned(sizes: list, level: int) -> int:
+    """One in how many words of the lowest range is wanted: ranges of single words are vast."""
+    return max(1, next((r["count"] for r in sizes if r.level == level), 0) // LOCAL_WORDS)
+
+
 def _symbols(vocabulary: Vocabulary, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ranks, -1 for words that are not local, and symbols of the given words."""
     rank = np.fromiter(map(vocabulary.rank.get, found, repeat(-1)), np.int64, len(found))
