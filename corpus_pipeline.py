@@ -6,7 +6,7 @@ then those that contain benchmark passages; the last stage mixes the sources tha
 their target weights.
 
 A document is named by its ``doc_id``.  What a stage decides about an id holds for all rows
-that repeat it, and rows without id are only dropped by the last stage.
+that repeat it, and only the last stage drops rows without id.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courtside.llm.chunks import read_corpus, stored
 from courtside.llm.decontamination import contamination_of
 from courtside.llm.languages import UNDETERMINED, languages_of
-from courtside.llm.mixing import mix_sources
+from courtside.llm.mixing import mixed_documents
 from courtside.llm.simhash import near_duplicates
 from courtside.llm.toxicity import THRESHOLD, toxicity_of
 
@@ -55,8 +55,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix; ``copies`` says how often training repeats each."""
-    taken = stored(mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies").distinct(), "mix")
-    return docs.drop("copies").join(taken, "doc_id").select(*[c for c in docs.columns if c != "copies"], "copies")
+    return mixed_documents(docs)
 
 
 STAGES: list[tuple[str, Stage]] = [

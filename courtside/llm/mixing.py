@@ -96,20 +96,16 @@ def _next_cut(docs: DataFrame, plan: DataFrame) -> DataFrame:
         "source", F.concat("cuts", F.array(F.struct(F.col("budget").alias("limit"), F.col("low").alias("below")))).alias("cuts"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-                size: Column | None = None, weights: Sequence[float] = WEIGHTS,
-                max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row (id, size, source_size, target, copies, taken) per row of ``docs``.
-
-    ``copies`` says how often the mix repeats a document, ``taken`` is that times its size,
-    and the sum of ``taken`` over a source comes near the source's ``target``.  ``size``
-    defaults to the words of column text.  A null source is a source of its own; rows that
-    repeat an id are taken or left together; an empty table gives an empty one.
-    """
-    measured = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+def _measured(docs: DataFrame, id_col: str, source_col: str, size: Column | None, *kept: Column) -> DataFrame:
+    """Id, source, size and hash of every document, with other columns in front."""
+    return docs.select(
+        *kept, F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         (word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("long")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS).alias("hash")), "mix-sizes")
+        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS).alias("hash"))
+
+
+def _plan(measured: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """What the mix takes of every source: whole repeats of all documents, and cuts for one more."""
     targets = stored(source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, max_repeats), "mix-targets")
     # Whole repeats go to every document; what is left of the target is a budget for one more.
@@ -130,12 +126,42 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         cut = _next_cut(measured, stored(open_plan, "mix-budgets")).withColumnsRenamed({"source": "of", "cuts": "more"})
         plan = stored(plan.join(cut, plan["source"].eqNullSafe(cut["of"])).select(
             "source", "source_size", "target", "whole", "reverse", "extra", F.col("more").alias("cuts")), "mix-plan")
-    copies = (F.col("whole") + (_taken(F.col("cuts")) != F.col("reverse")).cast("int")).cast("int")
-    return _with_plan(measured, plan).withColumn("copies", copies).select(
+    return plan
+
+
+def _copies() -> Column:
+    return (F.col("whole") + (_taken(F.col("cuts")) != F.col("reverse")).cast("int")).cast("int")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+                size: Column | None = None, weights: Sequence[float] = WEIGHTS,
+                max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row (id, size, source_size, target, copies, taken) per row of ``docs``.
+
+    ``copies`` says how often the mix repeats a document, ``taken`` is that times its size,
+    and the sum of ``taken`` over a source comes near the source's ``target``.  ``size``
+    defaults to the words of column text.  A null source is a source of its own; rows that
+    repeat an id are taken or left together; an empty table gives an empty one.
+    """
+    measured = stored(_measured(docs, id_col, source_col, size), "mix-sizes")
+    return _with_plan(measured, _plan(measured, weights, max_repeats)).withColumn("copies", _copies()).select(
         F.col("id").alias(id_col), "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+                    size: Column | None = None, weights: Sequence[float] = WEIGHTS,
+                    max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``copies`` in place of any column of that name.
+
+    Every document is judged by its source's cuts where it stands, so texts are not shuffled.
+    """
+    plan = _plan(stored(_measured(docs, id_col, source_col, size), "mix-sizes"), weights, max_repeats)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copies"]).alias("row")
+    return (_with_plan(_measured(docs, id_col, source_col, size, row), plan).withColumn("copies", _copies())
+            .where("copies > 0").select("row.*", "copies"))
+
+
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Documents with their source's plan, and hashes counted from the end it searches from."""
     plan = plan.withColumnRenamed("source", "of")
