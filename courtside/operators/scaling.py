@@ -42,11 +42,14 @@ def impute_median(df: DataFrame, group_cols: Sequence[str], metrics: Sequence[st
 
 
 def group_moments(df: DataFrame, group_cols: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Mean and population standard deviation of each metric per group."""
+    """Mean and population standard deviation of each metric per group.
+
+    The deviation of equal values is exactly 0, which rounding alone does not give.
+    """
     aggs: list[Column] = []
     for m in metrics:
         aggs.append(F.avg(F.col(m)).alias(f"_mean_{m}"))
-        aggs.append(F.stddev_pop(F.col(m)).alias(f"_sd_{m}"))
+        aggs.append(F.when(F.min(m) == F.max(m), F.lit(0.0)).otherwise(F.stddev_pop(F.col(m))).alias(f"_sd_{m}"))
     return df.groupBy(*group_cols).agg(*aggs)
 
 

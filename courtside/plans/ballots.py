@@ -22,6 +22,8 @@ from courtside.operators.names import namesake_groups, resolve_exact, resolve_fo
 from courtside.operators.ranking import top_n_per_group
 from courtside.operators.small import join_small
 from courtside.sources.html_tables import extract_page_tables
+from courtside.session import scratch_dir
+from courtside.sources.sinks import write_partitioned
 from courtside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -184,6 +186,18 @@ def unmatched_ballot_names(pages: DataFrame, directory: DataFrame) -> DataFrame:
                             "vote_first", "folded_id")
 
 
+def vote_share(pages: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each voted row's share of its season's points and of the winner's; 0 points give null.
+
+    Names without a directory match stay, and count in both divisors.
+    """
+    rows = resolve_exact(counted_ballot_rows(pages), directory, how="left")
+    sums = rows.groupBy(*PERIOD).agg(F.sum("vote_points").alias("_all"), F.max("vote_points").alias("_most"))
+    return rows.join(sums, list(PERIOD)).select(
+        "league_id", "season", "row_no", "player_name", F.col("resolved_id").alias("player_id"), "vote_points",
+        F.try_divide("vote_points", "_all").alias("share_of_total"), F.try_divide("vote_points", "_most").alias("share_of_winner"))
+
+
 def report_page_problems(pages: DataFrame) -> DataFrame:
     """Log counted pages without a voting table or its required columns; returns their rows."""
     sel = select_ballot_table(counted_fetches(pages))
@@ -338,7 +352,11 @@ def run_raw_ballot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ballots_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_ballots(spark, data_dir, report=True)
+    """Write the ballot table, one partition per league and season, and return it as stored."""
+    ballots = load_ballots(spark, data_dir, report=True)
+    path = scratch_dir(spark, "ballot_table")
+    write_partitioned(ballots, path, list(PERIOD))
+    return spark.read.schema(ballots.schema).parquet(path).select(*ballots.columns)
 
 
 def run_page_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +372,10 @@ def run_resolve_names_accent_insensitive(spark: SparkSession, data_dir: str) ->
     return ballots_accent_insensitive(_pages(spark, data_dir), _directory(spark, data_dir))
 
 
+def run_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vote_share(_pages(spark, data_dir), _directory(spark, data_dir))
+
+
 def run_namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return namesake_groups(_directory(spark, data_dir))
 

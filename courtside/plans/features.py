@@ -189,7 +189,7 @@ def write_feature_table(spark: SparkSession, features: DataFrame, path: str,
                         columns=FEATURE_COLUMNS) -> DataFrame:
     """Store the feature table partitioned by league and season and return it read back."""
     write_partitioned(features, path, ["league_id", "season"])
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(features.schema).parquet(path).select(*columns)
 
 
 def export_features_csv(spark: SparkSession, features: DataFrame, path: str) -> DataFrame:
@@ -203,7 +203,7 @@ def refresh_season(spark: SparkSession, features: DataFrame, path: str, league_i
     """Recompute one league-season of the stored feature table and replace only that partition."""
     part = features.where((F.col("league_id") == league_id) & (F.col("season") == season))
     write_partitioned(part, path, ["league_id", "season"])
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(features.schema).parquet(path)
     return stored.where((F.col("league_id") == league_id) & (F.col("season") == season)) \
                  .select(*FEATURE_COLUMNS)
 
@@ -367,7 +367,8 @@ def run_features_refresh_for_season(spark: SparkSession, data_dir: str, league_i
     season = season or latest_season_of(inputs.ballots, league_id)
     path = scratch_dir(spark, "feature_store")
     write_partitioned(inputs.features, path, ["league_id", "season"])
-    fresh = assemble_features(inputs.entities, inputs.groups, inputs.ballots)
+    own = (F.col("league_id") == league_id) & (F.col("season") == season)
+    fresh = assemble_features(*(t.where(own) for t in (inputs.entities, inputs.groups, inputs.ballots)))
     out = refresh_season(spark, fresh, path, league_id, season)
     return out.select("league_id", "season", "player_id", "player_name", "vote_points",
                       "vote_first", *NORMS, "composite_score")

@@ -24,7 +24,7 @@ from courtside.operators.scaling import (approx_group_medians, impute_median,
 from courtside.operators.versions import distinct_versions, latest_version
 from courtside.session import scratch_dir
 from courtside.sources.sinks import write_partitioned
-from courtside.sources.tables import read_table
+from courtside.sources.tables import BOX_SCORES, TEAM_GAMES, read_table
 
 log = logging.getLogger(__name__)
 
@@ -126,12 +126,21 @@ def _write_split(chosen: DataFrame, problems: F.Column, columns, out_dir: str) -
     chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantine = split_valid(chosen, problems, columns)
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        # A loaded season without quarantined rows still replaces what an earlier load left
+        # there: a row of nulls marks it.
+        loaded = chosen.select("league_id", "season").distinct()
+        write_partitioned(loaded.join(quarantine, ["league_id", "season"], "left"), f"{out_dir}/quarantine", ["league_id", "season"])
         write_partitioned(clean, f"{out_dir}/clean", ["league_id", "season"])
     finally:
         chosen.unpersist()
 
 
+def read_quarantine(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The quarantined versions of a load; rows without a game only mark seasons free of them."""
+    return (spark.read.schema(f"{schema}, given_season string, reason string").parquet(f"{out_dir}/quarantine")
+            .where("game_id is not null"))
+
+
 def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> DataFrame:
     """Load the player feed into ``out_dir/clean`` (partitioned by league and season).
 
@@ -142,14 +151,14 @@ def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> Data
     """
     chosen = latest_box_scores(box)
     _write_split(chosen, box_score_problems(chosen), BOX_COLUMNS, out_dir)
-    return spark.read.parquet(f"{out_dir}/clean").select(*BOX_COLUMNS)
+    return spark.read.schema(BOX_SCORES).parquet(f"{out_dir}/clean").select(*BOX_COLUMNS)
 
 
 def ingest_team_games(spark: SparkSession, games: DataFrame, out_dir: str) -> DataFrame:
     """Load the team feed into ``out_dir/clean``; invalid results go to ``out_dir/quarantine``."""
     chosen = latest_team_games(games)
     _write_split(chosen, team_game_problems(chosen), TEAM_COLUMNS, out_dir)
-    return spark.read.parquet(f"{out_dir}/clean").select(*TEAM_COLUMNS)
+    return spark.read.schema(TEAM_GAMES).parquet(f"{out_dir}/clean").select(*TEAM_COLUMNS)
 
 
 # --------------------------------------------------------------------------- season tables

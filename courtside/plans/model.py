@@ -1,31 +1,28 @@
 """Podium forecasting: encode labels, assemble training rows, fit, score and report.
 
-The forecaster is a four-class boosted-tree model.  Spark's ``GBTClassifier``
-is binary, so one model is fitted per class code against the rest and the
-positive-class probabilities are divided by their sum; a code missing from the
-training rows gets probability 0.  Training rows are each earlier season's top
-n contenders of the league, so a fold never sees its target season or later.
-The per-class fits of one forecast, and the forecasts of several targets, run
-concurrently from a thread pool on the same session.
+The forecaster is a four-class boosted-tree model.  Training rows are each earlier
+season's top n contenders of the league, so a fold never sees its target season or later.
+The top contenders of all seasons are cut and labelled once; then every target season is
+fitted and scored in a task of its own, whether a job has one target or all of them.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.text import format_percent
+from courtside.operators.boosting import MISSING, fit_trees
 from courtside.operators.ranking import rank_within_group, score_order, top_n_per_group
 from courtside.operators.small import join_small
 from courtside.plans import features as feat
-from courtside.sources.class_maps import class_map_entries, entries_of, unmapped
+from courtside.session import scratch_dir
+from courtside.sources.class_maps import class_map_entries, entries_of
 from courtside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,9 +36,6 @@ LABEL_COLUMNS = ("award_class", "award_enc", "rank")
 CLASS_NAMES = {3: "p_winner", 2: "p_runner_up", 1: "p_third", 0: "p_out"}
 CODES = (0, 1, 2, 3)
 
-# Trees cannot split on a missing value, so a missing feature takes a value below every real one.
-MISSING = -1.0e9
-
 
 class NoHistory(ValueError):
     """The target season has no earlier season to learn from."""
@@ -53,10 +47,16 @@ def encode_labels(labels: DataFrame, maps: DataFrame, map_id: int = 1) -> DataFr
     """Add ``award_enc``, the code of ``award_class`` in the chosen map; unmapped classes fail."""
     entries = entries_of(maps, map_id).withColumnRenamed("class", "award_class") \
                                       .withColumnRenamed("code", "_code")
+    _check_mapped(labels, entries, "award_class", f"award class without a code in map {map_id}")
     joined = join_small(labels, entries, ["award_class"], "left")
-    enc = F.when(F.col("_code").isNotNull(), F.col("_code")) \
-           .otherwise(unmapped("award class", F.col("award_class")).cast("int"))
-    return joined.withColumn("award_enc", enc.cast("int")).drop("_code")
+    return joined.withColumn("award_enc", F.col("_code").cast("int")).drop("_code")
+
+
+def _check_mapped(rows: DataFrame, entries: DataFrame, column: str, problem: str) -> None:
+    """Stop before any result exists; a check inside a column is lost when nobody reads it."""
+    missing = rows.select(column).distinct().join(entries, [column], "left_anti").head()
+    if missing is not None:
+        raise ValueError(f"{problem}: {missing[0]}")
 
 
 def inverse_map(maps: DataFrame, map_id: int) -> DataFrame:
@@ -73,10 +73,9 @@ def decode_labels(encoded: DataFrame, maps: DataFrame, map_id: int = 2) -> DataF
     """Turn ``award_enc`` back into ``award_class`` through the inverse of the map."""
     inv = inverse_map(maps, map_id).withColumnRenamed("code", "award_enc") \
                                    .withColumnRenamed("class", "_decoded")
+    _check_mapped(encoded, inv, "award_enc", f"code without a class in map {map_id}")
     joined = join_small(encoded.drop("award_class"), inv, ["award_enc"], "left")
-    dec = F.when(F.col("_decoded").isNotNull(), F.col("_decoded")) \
-           .otherwise(unmapped("code", F.col("award_enc")).cast("int"))
-    return joined.withColumn("award_class", dec.cast("int")).drop("_decoded")
+    return joined.withColumn("award_class", F.col("_decoded").cast("int")).drop("_decoded")
 
 
 # --------------------------------------------------------------------------- training rows
@@ -88,90 +87,103 @@ def feature_names(df: DataFrame) -> list[str]:
             if c not in ID_COLUMNS and c not in LABEL_COLUMNS and t in numeric]
 
 
-def training_rows(features: DataFrame, labels: DataFrame, maps: DataFrame, league_id: int,
-                  season: str, n: int, map_id: int, key_cols, ties) -> DataFrame:
-    """Each season before ``season``: its top n feature rows with class and code."""
-    past = features.where((F.col("league_id") == league_id) & (F.col("season") < season))
-    if past.isEmpty():
-        raise NoHistory(f"league {league_id} has no season before {season} to train on")
-    lab = labels.select(*key_cols, "award_class")
-    joined = past.join(lab, list(key_cols), "inner")
-    top = top_n_per_group(joined, ["league_id", "season"], score_order("composite_score", ties), n)
-    return encode_labels(top, maps, map_id)
+def labelled_contenders(features: DataFrame, labels: DataFrame, maps: DataFrame, n: int = 5,
+                        map_id: int = 1, key_cols=("file_path", "line_no"), ties=feat.ROW_TIES) -> DataFrame:
+    """Each league-season's top n feature rows with rank, class and code, cut before the join."""
+    top = top_n_per_group(features, ["league_id", "season"], score_order("composite_score", ties), n)
+    return encode_labels(top.join(labels.select(*key_cols, "award_class"), list(key_cols), "inner"), maps, map_id)
 
 
 def training_set(features: DataFrame, labels: DataFrame, maps: DataFrame, league_id: int,
                  season: str, n: int = 5, map_id: int = 1) -> DataFrame:
-    rows = training_rows(features, labels, maps, league_id, season, n, map_id,
-                         ("file_path", "line_no"), feat.ROW_TIES)
+    """The league's contenders of all seasons before ``season``."""
+    past = features.where((F.col("league_id") == league_id) & (F.col("season") < season))
+    if past.isEmpty():
+        raise NoHistory(f"league {league_id} has no season before {season} to train on")
+    rows = labelled_contenders(past, labels, maps, n, map_id)
     return rows.select("league_id", "season", F.col("rank").cast("int"), "player_id",
                        "award_class", "award_enc", "composite_score")
 
 
 # --------------------------------------------------------------------------- model
 
-@dataclass
-class PodiumModel:
-    """One binary boosted-tree model per class code seen in training."""
-
-    features: list[str]
-    models: dict[int, object] = field(default_factory=dict)
-    constant: dict[int, float] = field(default_factory=dict)
-
-    def assemble(self, df: DataFrame) -> DataFrame:
-        filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING))
-                                 for c in self.features})
-        return VectorAssembler(inputCols=self.features, outputCol="_features").transform(filled)
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add p0..p3 (probabilities of codes 0..3, summing to 1) to ``df``."""
-        vec = self.assemble(df)
-        raw = {}
-        for code in CODES:
-            if code in self.models:
-                scored = self.models[code].transform(vec.select("_row", "_features"))
-                raw[code] = scored.select("_row", vector_to_array("probability")[1].alias(f"_q{code}"))
-        out = df
-        for code, part in raw.items():
-            out = out.join(part, ["_row"], "left")
-        for code in CODES:
-            if code not in raw:
-                out = out.withColumn(f"_q{code}", F.lit(self.constant.get(code, 0.0)))
-        total = sum((F.col(f"_q{c}") for c in CODES), F.lit(0.0))
-        return out.withColumns({f"p{c}": F.col(f"_q{c}") / total for c in CODES}) \
-                  .drop(*[f"_q{c}" for c in CODES])
-
-
-def fit_podium_model(train: DataFrame, features: list[str], seed: int = 7,
-                     params: dict | None = None, pool: ThreadPoolExecutor | None = None) -> PodiumModel:
-    """Fit one binary GBT per class code present in ``train`` (target column ``award_enc``)."""
-    p = {**DEFAULT_PARAMS, **(params or {})}
-    model = PodiumModel(features)
-    data = model.assemble(train).select("_features", "award_enc").coalesce(1).cache()
-    counts = {r.award_enc: r.n for r in data.groupBy("award_enc").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    present = [c for c in CODES if counts.get(c, 0) > 0]
-    for c in present:
-        if counts[c] == total:
-            model.constant[c] = 1.0
-    to_fit = [c for c in present if counts[c] < total]
-
-    def fit(code):
-        gbt = GBTClassifier(featuresCol="_features", labelCol="_y", maxIter=p["rounds"],
-                            maxDepth=p["depth"], stepSize=p["rate"],
-                            subsamplingRate=p["subsample"], seed=seed + code)
-        labelled = data.withColumn("_y", (F.col("award_enc") == code).cast("double"))
-        return code, gbt.fit(labelled)
-
-    runner = pool or ThreadPoolExecutor(max_workers=max(len(to_fit), 1))
-    try:
-        for code, m in runner.map(fit, to_fit):
-            model.models[code] = m
-    finally:
-        if pool is None:
-            runner.shutdown()
-    data.unpersist()
-    return model
+SCORED = ("league_id bigint, season string, point int, rank int, player_id bigint, player_name string, "
+          "award_enc int, p0 double, p1 double, p2 double, p3 double")
+FITTED = ("league_id bigint, season string, award_enc int, train_rows bigint, n_trees int, total_nodes int, "
+          "feature int, importance double")
+
+
+def _fit(rows: pd.DataFrame, params: dict, rounds: int, seed: int):
+    """The model of one target's earlier seasons, in an order that rows' arrival cannot change."""
+    past = rows[rows.season < rows.target].sort_values(["season", "rank"])
+    if past.empty:
+        return past, None
+    x = np.nan_to_num(np.stack(past.x.to_numpy()).astype(float), nan=MISSING)
+    return past, fit_trees(x, past.award_enc.to_numpy().astype(int), len(CODES), rounds, params["depth"],
+                           params["rate"], params["subsample"], seed)
+
+
+def _by_target(contenders: DataFrame, names: list[str], targets: DataFrame, settings: int) -> DataFrame:
+    """Rows each target needs, spread over tasks; there is one group per target and setting."""
+    x = F.array(*[F.col(c).cast("double") for c in names])
+    rows = contenders.select("league_id", "season", F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
+                             "award_enc", x.alias("x"))
+    tasks = contenders.sparkSession.sparkContext.defaultParallelism * 4
+    return (rows.join(targets.select("league_id", F.col("season").alias("target")), "league_id")
+            .where("season <= target").withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(settings - 1))))
+            .repartition(tasks, "league_id", "target", "setting"))
+
+
+def forecast_targets(contenders: DataFrame, names: list[str], targets: DataFrame, seed: int = 7,
+                     points: list[dict] | None = None) -> DataFrame:
+    """Score the contenders of every target (league_id, season) by a model of earlier seasons.
+
+    ``points`` are model settings, each giving its own rows with its number as ``point``.
+    Settings that differ in rounds alone share one model, scored after fewer trees.  A
+    target without earlier seasons gives no rows.
+    """
+    points = [{**DEFAULT_PARAMS, **p} for p in points or [{}]]
+    shared: dict[tuple, list[int]] = {}
+    for i, p in enumerate(points):
+        shared.setdefault((p["depth"], p["rate"], p["subsample"]), []).append(i)
+    groups = list(shared.values())
+    columns = [c.split()[0] for c in SCORED.split(", ")]
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        numbers = groups[int(rows.setting.iloc[0])]
+        past, model = _fit(rows, points[numbers[0]], max(points[i]["rounds"] for i in numbers), seed)
+        now = rows[rows.season == rows.target].sort_values("rank")
+        if model is None or now.empty:
+            return pd.DataFrame(columns=columns)
+        x = np.nan_to_num(np.stack(now.x.to_numpy()).astype(float), nan=MISSING)
+        parts = []
+        for i in numbers:
+            chances = model.chances(x, points[i]["rounds"])
+            parts.append(now.assign(point=i, **{f"p{c}": chances[:, c] for c in CODES})[columns])
+        return pd.concat(parts)
+
+    return _by_target(contenders, names, targets, len(groups)).groupBy("league_id", "target", "setting").applyInPandas(score, SCORED)
+
+
+def fitted_models(contenders: DataFrame, names: list[str], targets: DataFrame, seed: int = 7,
+                  params: dict | None = None) -> DataFrame:
+    """Per target, code and feature number: training rows, trees, nodes and the feature's share
+    of the loss reduction that the splits of the code's trees achieve."""
+    params = {**DEFAULT_PARAMS, **(params or {})}
+    columns = [c.split()[0] for c in FITTED.split(", ")]
+
+    def describe(rows: pd.DataFrame) -> pd.DataFrame:
+        past, model = _fit(rows, params, params["rounds"], seed)
+        found = []
+        for code in CODES if model else ():
+            trees = [r[code] for r in model.rounds if r[code]]
+            total = model.gains[code].sum()
+            for i, gain in enumerate(model.gains[code]):
+                found.append((rows.league_id.iloc[0], rows.target.iloc[0], code, int((past.award_enc == code).sum()), len(trees),
+                              sum(map(len, trees)), i, gain / total if total > 0 else 0.0))
+        return pd.DataFrame(found, columns=columns)
+
+    return _by_target(contenders, names, targets, 1).groupBy("league_id", "target").applyInPandas(describe, FITTED)
 
 
 # --------------------------------------------------------------------------- forecasts
@@ -183,28 +195,32 @@ class Forecast:
     scored: DataFrame  # contenders with rank, player_id, player_name, p0..p3
 
 
-def contender_rows(features: DataFrame, league_id: int, season: str, n: int, ties) -> DataFrame:
-    rows = features.where((F.col("league_id") == league_id) & (F.col("season") == season))
-    return top_n_per_group(rows, ["league_id", "season"], score_order("composite_score", ties), n)
+def stored_contenders(features: DataFrame, labels: DataFrame, maps: DataFrame, n: int, map_id: int, **keys) -> DataFrame:
+    """The labelled contenders, written once for all fits of a job."""
+    spark = features.sparkSession
+    path = scratch_dir(spark, "contenders")
+    rows = labelled_contenders(features, labels, maps, n, map_id, **keys)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def forecast_one(features: DataFrame, labels: DataFrame, maps: DataFrame, league_id: int,
                  season: str, n: int = 5, map_id: int = 1, seed: int = 7,
-                 params: dict | None = None, key_cols=("file_path", "line_no"),
-                 ties=feat.ROW_TIES, pool: ThreadPoolExecutor | None = None) -> Forecast:
+                 params: dict | None = None, **keys) -> Forecast:
     """Fit on the league's seasons before ``season`` and score that season's top n."""
-    train = training_rows(features, labels, maps, league_id, season, n, map_id, key_cols, ties)
-    names = feature_names(features)
-    model = fit_podium_model(train, names, seed, params, pool)
-    cands = contender_rows(features, league_id, season, n, ties) \
-        .withColumn("_row", F.col("rank").cast("long"))
-    scored = model.predict(cands).drop("_row")
-    return Forecast(league_id, season, scored)
+    own = features.where((F.col("league_id") == league_id) & (F.col("season") <= season))
+    if own.where(F.col("season") < season).isEmpty():
+        raise NoHistory(f"league {league_id} has no season before {season} to train on")
+    contenders = labelled_contenders(own, labels, maps, n, map_id, **keys)
+    target = features.sparkSession.createDataFrame([(league_id, season)], "league_id bigint, season string")
+    scored = forecast_targets(contenders, feature_names(features), target, seed, [params or {}])
+    path = scratch_dir(features.sparkSession, "forecast")
+    scored.write.parquet(path)
+    return Forecast(league_id, season, features.sparkSession.read.schema(SCORED).parquet(path))
 
 
 def probabilities(fc: Forecast) -> DataFrame:
-    return fc.scored.select(F.col("rank").cast("int"), "player_id", "player_name",
-                            *[F.col(f"p{c}") for c in CODES])
+    return fc.scored.select("rank", "player_id", "player_name", *[F.col(f"p{c}") for c in CODES])
 
 
 def probability_table(fc: Forecast, maps: DataFrame, map_id: int = 1) -> DataFrame:
@@ -262,22 +278,17 @@ def pick_row(fc: Forecast, maps: DataFrame, map_id: int) -> DataFrame:
     return top_pick(board, fc.league_id, fc.season)
 
 
-def many_forecasts(features, labels, maps, targets, n, map_id, seed, params, workers=8):
-    """Forecasts for many (league, season) targets, fitted concurrently."""
-    with ThreadPoolExecutor(max_workers=workers) as outer, \
-            ThreadPoolExecutor(max_workers=workers * 4) as inner:
-        def one(t):
-            league_id, season = t
-            return forecast_one(features, labels, maps, league_id, season, n, map_id, seed,
-                                params, pool=inner)
-        return list(outer.map(one, targets))
+def winning_chance(maps: DataFrame, map_id: int):
+    """The probability column of the code that stands for the winner; 0 if the map has none."""
+    codes = [r.code for r in inverse_map(maps, map_id).where(F.col("class") == 3).collect()]
+    return F.col(f"p{codes[0]}") if codes else F.lit(0.0)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def picks_of(scored: DataFrame, maps: DataFrame, map_id: int) -> DataFrame:
+    """Each target's likeliest winner for every point, ties by player id."""
+    best = Window.partitionBy("league_id", "season", "point").orderBy(F.desc("p_winner"), "player_id")
+    return (scored.withColumn("p_winner", winning_chance(maps, map_id)).withColumn("_place", F.row_number().over(best))
+            .where("_place = 1").select("league_id", "season", "point", "player_id", "player_name", "p_winner"))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -314,7 +325,7 @@ def run_training_set(spark: SparkSession, data_dir: str, league_id: int = 1,
                         _target(inputs, league_id, season), n, map_id)
 
 
-def _forecast(spark, data_dir, league_id, season, n, map_id, seed, params=None):
+def _forecast(spark, data_dir, league_id, season, n, map_id, seed, params):
     feat.check_contender_count(n)
     inputs = feat.Inputs(spark, data_dir)
     season = _target(inputs, league_id, season)
@@ -324,124 +335,150 @@ def _forecast(spark, data_dir, league_id, season, n, map_id, seed, params=None):
 
 def run_train_classifier(spark: SparkSession, data_dir: str, league_id: int = 1,
                          season: str | None = None, n: int = 5, map_id: int = 1,
-                         seed: int = 7) -> DataFrame:
+                         seed: int = 7,
+        params: dict | None = None) -> DataFrame:
     """Fit the forecaster and report what it learned: rows and classes seen, trees per class."""
     inputs = feat.Inputs(spark, data_dir)
     season = _target(inputs, league_id, season)
-    train = training_rows(inputs.features, inputs.labels, _maps(spark, data_dir), league_id,
-                          season, n, map_id, ("file_path", "line_no"), feat.ROW_TIES).cache()
-    model = fit_podium_model(train, feature_names(inputs.features), seed)
-    summary = train.groupBy("award_enc").agg(F.count(F.lit(1)).alias("train_rows"))
-    trees = spark.createDataFrame(
-        [(code, m.getNumTrees, m.totalNumNodes) for code, m in model.models.items()],
-        "award_enc int, n_trees int, total_nodes int")
-    return (summary.join(trees, ["award_enc"], "left")
-                   .select(F.lit(league_id).cast("bigint").alias("league_id"),
-                           F.lit(season).alias("season"), "award_enc", "train_rows",
-                           F.coalesce("n_trees", F.lit(0)).alias("n_trees"),
-                           F.coalesce("total_nodes", F.lit(0)).alias("total_nodes"),
-                           F.lit(len(model.features)).alias("n_features")))
+    names = feature_names(inputs.features)
+    contenders = labelled_contenders(inputs.features.where(F.col("league_id") == league_id), inputs.labels,
+                                     _maps(spark, data_dir), n, map_id)
+    target = spark.createDataFrame([(league_id, season)], "league_id bigint, season string")
+    fitted = fitted_models(contenders, names, target, seed, params).where("feature = 0 and train_rows > 0")
+    return fitted.drop("feature", "importance").withColumn("n_features", F.lit(len(names)))
 
 
 def run_predict_probabilities(spark: SparkSession, data_dir: str, league_id: int = 1,
                               season: str | None = None, n: int = 5, map_id: int = 1,
-                              seed: int = 7) -> DataFrame:
-    return probabilities(_forecast(spark, data_dir, league_id, season, n, map_id, seed))
+                              seed: int = 7,
+        params: dict | None = None) -> DataFrame:
+    return probabilities(_forecast(spark, data_dir, league_id, season, n, map_id, seed, params))
 
 
 def run_probability_table(spark: SparkSession, data_dir: str, league_id: int = 1,
                           season: str | None = None, n: int = 5, map_id: int = 1,
-                          seed: int = 7) -> DataFrame:
-    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed)
+                          seed: int = 7,
+        params: dict | None = None) -> DataFrame:
+    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed, params)
     return probability_table(fc, _maps(spark, data_dir), map_id)
 
 
 def run_probability_leaderboard(spark: SparkSession, data_dir: str, league_id: int = 1,
                                 season: str | None = None, n: int = 5, map_id: int = 1,
-                                seed: int = 7) -> DataFrame:
-    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed)
+                                seed: int = 7,
+        params: dict | None = None) -> DataFrame:
+    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed, params)
     return leaderboard(probability_table(fc, _maps(spark, data_dir), map_id))
 
 
 def run_top_pick(spark: SparkSession, data_dir: str, league_id: int = 1,
                  season: str | None = None, n: int = 5, map_id: int = 1,
-                 seed: int = 7) -> DataFrame:
-    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed)
+                 seed: int = 7,
+        params: dict | None = None) -> DataFrame:
+    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed, params)
     return pick_row(fc, _maps(spark, data_dir), map_id)
 
 
 def run_forecast(spark: SparkSession, data_dir: str, league_id: int = 1,
                  season: str | None = None, n: int = 5, map_id: int = 1,
-                 seed: int = 7) -> DataFrame:
-    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed)
+                 seed: int = 7,
+        params: dict | None = None) -> DataFrame:
+    fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed, params)
     return forecast_report(fc, _maps(spark, data_dir), map_id)
 
 
 def run_forecast_display(spark: SparkSession, data_dir: str, league_id: int = 1,
                          season: str | None = None, n: int = 5, map_id: int = 1,
-                         seed: int = 7) -> DataFrame:
+                         seed: int = 7,
+        params: dict | None = None) -> DataFrame:
     """The forecast of one league-season with probabilities written as percentages."""
-    return display_report(run_forecast(spark, data_dir, league_id, season, n, map_id, seed))
+    return display_report(run_forecast(spark, data_dir, league_id, season, n, map_id, seed, params))
 
 
 def run_forecast_from_games(spark: SparkSession, data_dir: str, league_id: int = 1,
                             season: str | None = None, n: int = 5, map_id: int = 1,
-                            seed: int = 7) -> DataFrame:
+                            seed: int = 7,
+        params: dict | None = None) -> DataFrame:
     feat.check_contender_count(n)
     inputs = feat.GameInputs(spark, data_dir)
     season = season or feat.latest_season_of(inputs.ballots, league_id)
     maps = _maps(spark, data_dir)
-    fc = forecast_one(inputs.features, inputs.labels, maps, league_id, season, n, map_id, seed,
+    fc = forecast_one(inputs.features, inputs.labels, maps, league_id, season, n, map_id, seed, params,
                       key_cols=("league_id", "season", "player_id"), ties=("player_id",))
     return forecast_report(fc, maps, map_id, with_names=False)
 
 
 def run_forecast_all_leagues(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1,
-                             seed: int = 7) -> DataFrame:
+                             seed: int = 7,
+        params: dict | None = None) -> DataFrame:
     inputs = feat.Inputs(spark, data_dir)
     maps = _maps(spark, data_dir)
-    per_league = inputs.ballots.groupBy("league_id").agg(
-        F.count_distinct("season").alias("_n"), F.max("season").alias("season"))
-    targets = [(r.league_id, r.season) for r in
-               per_league.where(F.col("_n") >= 2).orderBy("league_id").collect()]
-    fcs = many_forecasts(inputs.features, inputs.labels, maps, targets, n, map_id, seed, None)
-    out = picks_beside_winners(spark, targets, fcs, maps, map_id, inputs.ballots)
-    return out.select("league_id", "season", F.col("player_id").alias("pick_id"),
-                      F.col("player_name").alias("pick_name"), "p_winner", "winner_id")
-
-
-def picks_beside_winners(spark: SparkSession, targets, fcs, maps: DataFrame, map_id: int,
-                         ballots: DataFrame) -> DataFrame:
-    """One row per target: its pick (null when the season has no contender) and its winner."""
-    frame = spark.createDataFrame(targets, "league_id bigint, season string")
-    picks = union_all([pick_row(fc, maps, map_id) for fc in fcs]) if fcs else None
-    out = frame.join(picks, ["league_id", "season"], "left") if picks is not None \
-        else frame.withColumns({"player_id": F.lit(None).cast("bigint"),
-                                "player_name": F.lit(None).cast("string"),
-                                "p_winner": F.lit(None).cast("double")})
-    return out.join(winners_of(ballots), ["league_id", "season"], "left")
-
-
-def backtest_targets(features: DataFrame, ballots: DataFrame) -> list[tuple[int, str]]:
+    targets = inputs.ballots.groupBy("league_id").agg(
+        F.count_distinct("season").alias("_n"), F.max("season").alias("season")).where("_n >= 2").drop("_n")
+    contenders = stored_contenders(inputs.features, inputs.labels, maps, n, map_id)
+    scored = forecast_targets(contenders, feature_names(inputs.features), targets, seed, [params or {}])
+    return picks_beside_winners(targets, picks_of(scored, maps, map_id), inputs.ballots).select(
+        "league_id", "season", F.col("player_id").alias("pick_id"),
+        F.col("player_name").alias("pick_name"), "p_winner", "winner_id")
+
+
+def picks_beside_winners(targets: DataFrame, picks: DataFrame, ballots: DataFrame) -> DataFrame:
+    """One row per target: its pick (null when it has no contender or no history) and its winner."""
+    return targets.join(picks, ["league_id", "season"], "left").join(winners_of(ballots), ["league_id", "season"], "left")
+
+
+def backtest_targets(features: DataFrame, ballots: DataFrame) -> DataFrame:
     """Every ballot season whose league has feature rows in an earlier season."""
     first = features.groupBy("league_id").agg(F.min("season").alias("_first"))
     periods = ballots.select("league_id", "season").distinct()
-    t = periods.join(first, ["league_id"], "inner").where(F.col("season") > F.col("_first"))
-    return [(r.league_id, r.season) for r in t.orderBy("league_id", "season").collect()]
+    return periods.join(first, ["league_id"], "inner").where(F.col("season") > F.col("_first")).select("league_id", "season")
 
 
-def run_walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1,
-                              seed: int = 7, params: dict | None = None) -> DataFrame:
+def _backtest(spark, data_dir, n, map_id, seed, params):
+    """Inputs, targets and the scored contenders of every target, stored."""
     inputs = feat.Inputs(spark, data_dir)
-    maps = _maps(spark, data_dir)
+    contenders = stored_contenders(inputs.features, inputs.labels, _maps(spark, data_dir), n, map_id)
     targets = backtest_targets(inputs.features, inputs.ballots)
-    fcs = many_forecasts(inputs.features, inputs.labels, maps, targets, n, map_id, seed, params)
-    out = picks_beside_winners(spark, targets, fcs, maps, map_id, inputs.ballots)
+    path = scratch_dir(spark, "backtest")
+    forecast_targets(contenders, feature_names(inputs.features), targets, seed, [params or {}]).write.parquet(path)
+    return inputs, targets, spark.read.schema(SCORED).parquet(path)
+
+
+def run_walk_forward_backtest(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1,
+                              seed: int = 7, params: dict | None = None) -> DataFrame:
+    inputs, targets, scored = _backtest(spark, data_dir, n, map_id, seed, params)
+    out = picks_beside_winners(targets, picks_of(scored, _maps(spark, data_dir), map_id), inputs.ballots)
     hit = F.coalesce(F.col("player_id") == F.col("winner_id"), F.lit(False))
     return out.select("league_id", "season", F.col("player_id").alias("pick_id"), "p_winner",
                       "winner_id", hit.alias("hit"))
 
 
+def run_forecast_calibration(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1, seed: int = 7,
+                             params: dict | None = None) -> DataFrame:
+    """Over the backtest, how often contenders of each tenth of winning probability won."""
+    inputs, _, scored = _backtest(spark, data_dir, n, map_id, seed, params)
+    won = F.coalesce(F.col("player_id") == F.col("winner_id"), F.lit(False))
+    rows = (scored.withColumn("p_winner", winning_chance(_maps(spark, data_dir), map_id))
+            .join(winners_of(inputs.ballots), ["league_id", "season"], "left")
+            .select(F.least(F.floor(F.col("p_winner") * 10), F.lit(9)).cast("int").alias("bucket"), "p_winner", won.alias("won")))
+    sums = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("contenders"), F.count_if("won").alias("winners"), F.avg("p_winner").alias("mean_p"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return spark.range(10).select(F.col("id").cast("int").alias("bucket")).join(sums, "bucket", "left").select(
+        "bucket", (F.col("bucket") / 10).alias("p_from"), ((F.col("bucket") + 1) / 10).alias("p_to"), zero("contenders"), zero("winners"),
+        "mean_p", (F.col("winners") / F.col("contenders")).alias("win_share"))
+
+
+def run_feature_importance(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1, seed: int = 7,
+                           params: dict | None = None) -> DataFrame:
+    """What the forecast of every league's latest ballot season rests on, by class code and feature."""
+    inputs = feat.Inputs(spark, data_dir)
+    names = feature_names(inputs.features)
+    contenders = stored_contenders(inputs.features, inputs.labels, _maps(spark, data_dir), n, map_id)
+    latest = inputs.ballots.groupBy("league_id").agg(F.max("season").alias("season"))
+    return fitted_models(contenders, names, latest, seed, params).select(
+        "league_id", "season", "award_enc", F.element_at(F.array(*map(F.lit, names)), F.col("feature") + 1).alias("feature"), "importance")
+
+
 # --------------------------------------------------------------------------- parameter search
 
 # Settings tried by the parameter search, every combination: rounds, tree depth,
@@ -458,31 +495,16 @@ def grid_points(grid: dict) -> list[dict]:
     return points
 
 
-def validation_targets(features: DataFrame, ballots: DataFrame,
-                       folds: int = 1) -> list[tuple[int, str]]:
+def validation_targets(features: DataFrame, ballots: DataFrame, folds: int = 1) -> DataFrame:
     """The last ``folds`` ballot seasons of every league that have an earlier feature season."""
-    eligible = backtest_targets(features, ballots)
-    by_league: dict[int, list[str]] = {}
-    for league_id, season in eligible:
-        by_league.setdefault(league_id, []).append(season)
-    return [(lg, s) for lg, seasons in sorted(by_league.items()) for s in seasons[-folds:]]
-
-
-def fold_scores(fc: Forecast, labels: DataFrame, maps: DataFrame, map_id: int,
-                key_cols=("file_path", "line_no")) -> DataFrame:
-    """Per contender of one forecast: the probability given to its actual class code."""
-    actual = encode_labels(labels.select(*key_cols, "award_class"), maps, map_id)
-    scored = fc.scored.join(actual.select(*key_cols, "award_enc"), list(key_cols), "inner")
-    p_true = F.col("p0")
-    for code in CODES[1:]:
-        p_true = F.when(F.col("award_enc") == code, F.col(f"p{code}")).otherwise(p_true)
-    return scored.select(F.lit(fc.league_id).cast("bigint").alias("league_id"),
-                         F.lit(fc.season).alias("season"), "player_id", p_true.alias("p_true"))
+    latest = Window.partitionBy("league_id").orderBy(F.desc("season"))
+    return (backtest_targets(features, ballots).withColumn("_place", F.row_number().over(latest))
+            .where(F.col("_place") <= folds).drop("_place"))
 
 
 def parameter_search(features: DataFrame, labels: DataFrame, ballots: DataFrame,
                      maps: DataFrame, grid: dict | None = None, folds: int = 1, n: int = 5,
-                     map_id: int = 1, seed: int = 7, workers: int = 8) -> DataFrame:
+                     map_id: int = 1, seed: int = 7) -> DataFrame:
     """Score every grid point by season-split validation.
 
     Each league's last ``folds`` ballot seasons are held out in turn; the model
@@ -492,31 +514,23 @@ def parameter_search(features: DataFrame, labels: DataFrame, ballots: DataFrame,
     (probabilities clipped at 1e-15).  ``best`` marks the point with the highest
     accuracy, then the lowest log loss, then the grid order.
     """
-    points = grid_points(grid or SEARCH_GRID)
+    spark, points = labels.sparkSession, grid_points(grid or SEARCH_GRID)
     targets = validation_targets(features, ballots, folds)
-    if not targets:
+    if targets.isEmpty():
         raise NoHistory("no ballot season has an earlier season to train on")
-    jobs = [(i, t) for i in range(len(points)) for t in targets]
-    with ThreadPoolExecutor(max_workers=workers) as outer, \
-            ThreadPoolExecutor(max_workers=workers * 4) as inner:
-        def one(job):
-            i, (league_id, season) = job
-            return i, forecast_one(features, labels, maps, league_id, season, n, map_id,
-                                   seed, points[i], pool=inner)
-        fcs = list(outer.map(one, jobs))
-    winners = winners_of(ballots)
-    picks = union_all([pick_row(fc, maps, map_id).withColumn("point", F.lit(i))
-                       for i, fc in fcs])
-    hits = picks.join(winners, ["league_id", "season"], "left").groupBy("point").agg(
-        F.count(F.lit(1)).alias("folds"),
-        F.count_if(F.col("player_id") == F.col("winner_id")).alias("hits"))
-    losses = union_all([fold_scores(fc, labels, maps, map_id).withColumn("point", F.lit(i))
-                        for i, fc in fcs]).groupBy("point").agg(
-        F.avg(-F.log(F.greatest(F.col("p_true"), F.lit(1e-15)))).alias("log_loss"))
-    settings = labels.sparkSession.createDataFrame(
-        [(i, p["rounds"], p["depth"], float(p["rate"]), float(p["subsample"]))
-         for i, p in enumerate(points)],
+    path = scratch_dir(spark, "search")
+    forecast_targets(stored_contenders(features, labels, maps, n, map_id), feature_names(features), targets, seed,
+                     points).write.parquet(path)
+    scored = spark.read.schema(SCORED).parquet(path)
+    settings = spark.createDataFrame(
+        [(i, p["rounds"], p["depth"], float(p["rate"]), float(p["subsample"])) for i, p in enumerate(points)],
         "point int, rounds int, depth int, rate double, subsample double")
+    tried = targets.crossJoin(F.broadcast(settings.select("point")))
+    hits = (tried.join(picks_of(scored, maps, map_id), ["league_id", "season", "point"], "left")
+            .join(winners_of(ballots), ["league_id", "season"], "left").groupBy("point").agg(
+                F.count(F.lit(1)).alias("folds"), F.count_if(F.col("player_id") == F.col("winner_id")).alias("hits")))
+    p_true = F.element_at(F.array(*[F.col(f"p{c}") for c in CODES]), F.col("award_enc") + 1)
+    losses = scored.groupBy("point").agg(F.avg(-F.log(F.greatest(p_true, F.lit(1e-15)))).alias("log_loss"))
     out = settings.join(hits, ["point"], "left").join(losses, ["point"], "left") \
         .withColumn("accuracy", F.col("hits") / F.col("folds"))
     best = F.row_number().over(Window.orderBy(F.col("accuracy").desc_nulls_last(),

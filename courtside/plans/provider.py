@@ -164,33 +164,33 @@ def materialize_stat_files(spark: SparkSession, files: DataFrame, root: str) ->
     Returned rows: relative path, league and kind from the path, file size and
     whether the content equals the delivered body.
     """
-    written = write_bodies(files, root).cache()
-    try:
-        written.count()
-        stored = (spark.read.format("binaryFile")
-                  .option("recursiveFileLookup", "true")
-                  .load(root)
-                  .select("path", "length", "content"))
-        prefix_len = len(_qualified(spark, root)) + 1
-        stored = stored.withColumn("file_path", F.expr(f"substring(path, {prefix_len + 1})"))
-        expected = files.select("file_path", F.encode(F.coalesce("body", F.lit("")), "UTF-8")
-                                .alias("_bytes"))
-        back = stored.join(expected, ["file_path"], "left")
-        empties = (written.where(F.col("bytes_written") == 0)
-                   .join(stored.select("file_path"), ["file_path"], "left_anti")
-                   .select("file_path", F.lit(0).cast("bigint").alias("length"),
-                           F.lit(True).alias("same_body")))
-        nonempty = back.select("file_path", F.col("length").cast("bigint"),
-                               F.coalesce(F.col("content") == F.col("_bytes"), F.lit(False))
-                               .alias("same_body"))
-        out = nonempty.unionByName(empties)
-        seg = F.split("file_path", "/")
-        return out.select("file_path",
-                          F.element_at(seg, 2).try_cast("bigint").alias("league_id"),
-                          F.element_at(seg, 3).alias("kind"),
-                          F.col("length").alias("size_bytes"), "same_body")
-    finally:
-        written.unpersist()
+    # The list of written files is stored: were it computed again, the files would be too.
+    log_path = scratch_dir(spark, "written_files")
+    written = write_bodies(files, root)
+    written.write.parquet(log_path)
+    written = spark.read.schema(written.schema).parquet(log_path)
+    stored = (spark.read.format("binaryFile")
+              .option("recursiveFileLookup", "true")
+              .load(root)
+              .select("path", "length", "content"))
+    prefix_len = len(_qualified(spark, root)) + 1
+    stored = stored.withColumn("file_path", F.expr(f"substring(path, {prefix_len + 1})"))
+    expected = files.select("file_path", F.encode(F.coalesce("body", F.lit("")), "UTF-8")
+                            .alias("_bytes"))
+    back = stored.join(expected, ["file_path"], "left")
+    empties = (written.where(F.col("bytes_written") == 0)
+               .join(stored.select("file_path"), ["file_path"], "left_anti")
+               .select("file_path", F.lit(0).cast("bigint").alias("length"),
+                       F.lit(True).alias("same_body")))
+    nonempty = back.select("file_path", F.col("length").cast("bigint"),
+                           F.coalesce(F.col("content") == F.col("_bytes"), F.lit(False))
+                           .alias("same_body"))
+    out = nonempty.unionByName(empties)
+    seg = F.split("file_path", "/")
+    return out.select("file_path",
+                      F.element_at(seg, 2).try_cast("bigint").alias("league_id"),
+                      F.element_at(seg, 3).alias("kind"),
+                      F.col("length").alias("size_bytes"), "same_body")
 
 
 def _qualified(spark: SparkSession, root: str) -> str:

@@ -23,8 +23,3 @@ def class_map_entries(maps: DataFrame) -> DataFrame:
 
 def entries_of(maps: DataFrame, map_id: int) -> DataFrame:
     return class_map_entries(maps).where(F.col("map_id") == map_id).select("class", "code")
-
-
-def unmapped(what: str, value: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"{what} has no entry in the class map: "),
-                                  value.cast("string")))

@@ -117,6 +117,17 @@ class TableParser(HTMLParser):
     def handle_comment(self, data):
         self.comments.append(data)
 
+    def parse_bogus_comment(self, i, report=1):
+        """Markup like ``<!x>`` is skipped as a comment but is none that a page's author wrote."""
+        return super().parse_bogus_comment(i, 0)
+
+    def parse_marked_section(self, i, report=1):
+        """An unknown ``<![name[`` is skipped like other stray markup instead of ending the page."""
+        try:
+            return super().parse_marked_section(i, 0)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def finish(self) -> list[_Table]:
         self.close()
         while self.open:

@@ -31,6 +31,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("emptyValue", '""')
        .option("escape", '"')
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

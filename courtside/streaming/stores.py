@@ -25,10 +25,15 @@ def key_bucket(col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
 
 
 class KeyedStore:
@@ -66,24 +71,40 @@ class KeyedStore:
 
         The merged buckets are written to a staging folder of this batch first
         and copied over the store from there, since Spark cannot overwrite
-        files it is still reading.
+        files it is still reading.  A stop during that copy can leave a bucket
+        deleted and not yet replaced.  So when the batch is replayed and its
+        staging folder is complete, the copy is done again from there, without
+        reading the store.
         """
-        cols = [c.split()[0] for c in self.schema.split(",")]
-        new = latest_version(batch.select(*cols), self.keys, self.version_col) \
-            .withColumn(BUCKET, key_bucket(self.bucket_col, self.buckets))
-        new = new.persist()
-        try:
-            touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-            if not touched:
-                return []
-            merged = latest_version(self.read(touched).unionByName(new), self.keys,
-                                    self.version_col)
-            staging = f"{self.path}_staging/batch={batch_id}"
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        finally:
-            new.unpersist()
+        staging = f"{self.path}_staging/batch={batch_id}"
+        left_over = path_exists(self.spark, f"{staging}/_SUCCESS") and not path_exists(self.spark, f"{staging}/_APPLIED")
+        if not left_over:
+            cols = [c.split()[0] for c in self.schema.split(",")]
+            new = latest_version(batch.select(*cols), self.keys, self.version_col) \
+                .withColumn(BUCKET, key_bucket(self.bucket_col, self.buckets))
+            new = new.persist()
+            try:
+                touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+                if not touched:
+                    return []
+                merged = latest_version(self.read(touched).unionByName(new), self.keys,
+                                        self.version_col)
+                # Only a static overwrite leaves the marker that tells a complete folder.
+                (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .partitionBy(BUCKET).parquet(staging))
+            finally:
+                new.unpersist()
         staged = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(staging)
         write_partitioned(staged, self.path, [BUCKET])
+        touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
+        fs, folder = _file_system(self.spark, staging)
+        if left_over:
+            # An earlier run made this folder: it stays, marked as used.
+            fs.createNewFile(folder.suffix("/_APPLIED"))
+        else:
+            # The marker goes first, so a half-deleted folder never counts as complete.
+            fs.delete(folder.suffix("/_SUCCESS"), False)
+            fs.delete(folder, True)
         return touched
 
 

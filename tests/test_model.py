@@ -32,17 +32,17 @@ def test_forecast_is_a_distribution(spark, sf0001):
     assert pick.p_winner == max(r.p_winner for r in report)
 
 
-def test_unmapped_class_stops(spark, sf0001, inputs):
+def test_unmapped_class_stops_even_a_count(spark, sf0001, inputs):
     maps = spark.createDataFrame([(9, "partial", '{"0": 0, "1": 1}')],
                                  "map_id bigint, map_name string, body string")
     with pytest.raises(Exception):
-        model.encode_labels(inputs.labels, maps, 9).collect()
+        model.encode_labels(inputs.labels, maps, 9).count()
 
 
 def test_backtest_rows_and_hits(spark, sf0001, inputs):
     # Two boosting rounds keep the test quick; the fold logic is the same at any setting.
     out = model.run_walk_forward_backtest(spark, sf0001, params={"rounds": 2}).collect()
-    targets = model.backtest_targets(inputs.features, inputs.ballots)
+    targets = [tuple(r) for r in model.backtest_targets(inputs.features, inputs.ballots).collect()]
     assert sorted((r.league_id, r.season) for r in out) == sorted(targets)
     winners = {(r.league_id, r.season): r.winner_id
                for r in model.winners_of(inputs.ballots).collect()}
@@ -62,8 +62,20 @@ def test_parameter_search_scores_every_point(spark, sf0001, inputs):
                                  model._maps(spark, sf0001), grid).collect()
     assert sorted((r.rounds, r.subsample) for r in out) == [(2, 0.8), (2, 1.0), (3, 0.8), (3, 1.0)]
     assert sum(r.best for r in out) == 1
-    folds = len(model.validation_targets(inputs.features, inputs.ballots))
+    folds = model.validation_targets(inputs.features, inputs.ballots).count()
     for r in out:
         assert r.folds == folds and 0.0 <= r.accuracy <= 1.0 and r.log_loss >= 0.0
     best = [r for r in out if r.best][0]
     assert best.accuracy == max(r.accuracy for r in out)
+
+
+def test_calibration_and_importances_add_up(spark, sf0001, inputs):
+    buckets = model.run_forecast_calibration(spark, sf0001, params={"rounds": 3}).collect()
+    assert sorted(r.bucket for r in buckets) == list(range(10))
+    for r in buckets:
+        assert r.winners <= r.contenders and (r.mean_p is None) == (r.contenders == 0)
+        assert r.mean_p is None or r.p_from <= r.mean_p <= r.p_to
+    shares = {}
+    for r in model.run_feature_importance(spark, sf0001, params={"rounds": 3}).collect():
+        shares.setdefault((r.league_id, r.award_enc), []).append(r.importance)
+    assert all(len(v) == 31 and (sum(v) == pytest.approx(1) or sum(v) == 0) for v in shares.values())
