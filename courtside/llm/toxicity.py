@@ -47,14 +47,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_machine(data: LabelledTerms, rank: int = 4, epochs: int = 25, batch: int = 256,
+def fit_machine(data: LabelledTerms, rank: int = 4, steps: int = 1200, batch: int = 256,
                 rate: float = 0.1, decay: float = 2e-4, seed: int = 7) -> FactorizationMachine:
-    """Minimise log loss by AdaGrad; without any labelled text every score is 0.5."""
+    """Minimise log loss by AdaGrad; without any labelled text every score is 0.5.
+
+    The number of steps is fixed, so a small sample is learned as thoroughly as a large one.
+    """
     rng = np.random.default_rng(seed)
     size, n = len(data.buckets), len(data.labels)
     model = FactorizationMachine(data.buckets, 0.0, np.zeros(size), rng.normal(0, 0.05, (size, rank)))
     seen_w, seen_v, seen_b = np.full(size, 1e-6), np.full((size, rank), 1e-6), 1e-6
-    for _ in range(epochs if n else 0):
+    for _ in range(-(-steps * batch // max(n, batch)) if n else 0):
         order = rng.permutation(n)
         for at in range(0, n, batch):
             picked = order[at:at + batch]
@@ -75,13 +78,13 @@ def fit_machine(data: LabelledTerms, rank: int = 4, epochs: int = 25, batch: int
     return model
 
 
-def fit_toxicity(texts: DataFrame, labels: DataFrame, rule: TermRule = RULE, max_terms: int = 4096,
+def fit_toxicity(texts: DataFrame, labels: DataFrame, rule: TermRule = RULE, max_terms: int = 1024,
                  sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """Learn from ``texts`` (id, text) and ``labels`` (id, label 0 or 1).
 
     Null ids and labels are left out; of repeated labels of one id the greatest counts.
     """
-    fit = lambda batches: pickle.dumps(fit_machine(labelled_terms(batches, max_terms)))
+    fit = lambda batches: pickle.dumps(fit_machine(labelled_terms(batches, max_terms, min_texts=3)))
     return pickle.loads(fit_once(labelled_sample(texts, labels, sample_rows), rule, fit))
 
 

@@ -1,12 +1,12 @@
-"""The whole pipeline over a small corpus, and each stage on rows with nulls and repeats."""
+"""The whole pipeline over documents enough to learn toxicity from, and each stage on rows with nulls and repeats."""
 
 from corpus_pipeline import STAGES, run
 
 
 def test_pipeline_keeps_a_mix_of_clean_documents(spark, test_data_root):
-    docs = spark.read.parquet(f"{test_data_root}/sf0.01/documents.parquet")
-    labels = spark.read.parquet(f"{test_data_root}/sf0.01/labels.parquet")
-    kept = run(spark, f"{test_data_root}/sf0.01")
+    docs = spark.read.parquet(f"{test_data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{test_data_root}/sf0.1/labels.parquet")
+    kept = run(spark, f"{test_data_root}/sf0.1")
     assert kept.columns == [*docs.columns, "copies"]
     ids = {r.doc_id for r in kept.collect()}
     assert 20 < len(ids) < docs.count()
