@@ -133,7 +133,8 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
         model = LanguageModel(names, np.log(table / table.sum(0)).astype(np.float32))
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    return pickle.loads(bytes(counts.repartition(1).mapInArrow(build, "model binary").head()[0]))
+    found = counts.repartition(1).mapInArrow(build, "model binary").head()
+    return pickle.loads(bytes(found[0])) if found else LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

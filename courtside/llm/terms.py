@@ -187,8 +187,10 @@ def fit_once(sample: DataFrame, rule: TermRule, fit) -> bytes:
         yield pa.RecordBatch.from_pydict({"model": pa.array([fit(batches)], pa.binary())})
 
     terms = sample.mapInArrow(term_rows(rule), "label int, terms array<int>")
-    return bytes(terms.repartition(1).sortWithinPartitions(F.hash("terms"), "label")
-                 .mapInArrow(run, "model binary").head()[0])
+    found = (terms.repartition(1).sortWithinPartitions(F.hash("terms"), "label")
+             .mapInArrow(run, "model binary").head())
+    # Spark starts no task for an empty sample.
+    return bytes(found[0]) if found else fit([])
 
 
 def id_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
