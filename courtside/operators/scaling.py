@@ -1,15 +1,15 @@
 """Median filling, z-scores and min-max norms within groups.
 
-Each statistic is one grouped aggregate (partial aggregation on the map side,
-so a hot group costs one row per partition in the exchange), joined back to the
-rows through a size-checked broadcast; no window holds a whole group in a task.
+Each statistic is a grouped aggregate (partial aggregation on the map side, so a
+hot group costs one row per partition in the exchange), joined back to the rows
+through a size-checked broadcast; no window holds a whole group in a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.small import join_small
@@ -19,10 +19,43 @@ def _present(df: DataFrame, metrics: Sequence[str]) -> list[str]:
     return [m for m in metrics if m in df.columns]
 
 
+# The exact median is looked for between these approximate percentiles.  Their rank error is
+# at most n / MEDIAN_ACCURACY, a tenth of their distance from the middle.
+MEDIAN_BRACKET = (0.499, 0.501)
+MEDIAN_ACCURACY = 10_000
+
+
 def group_medians(df: DataFrame, group_cols: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Exact median of each metric's non-null values per group (mean of the two middle values)."""
-    return df.groupBy(*group_cols).agg(
-        *[F.median(F.col(m)).alias(f"_median_{m}") for m in metrics])
+    """Exact median of each metric's non-null values per group (mean of the two middle values).
+
+    Bounded sketches first narrow each median to a short range of values.  Values below the
+    range are only counted, those above it dropped, and equal ones merged before the shuffle,
+    so a group of any size sorts a small part of its distinct values, and that sort can spill.
+    """
+    groups = list(group_cols)
+    ranges = df.groupBy(*groups).agg(*[
+        F.struct(F.count(m).alias("n"),
+                 F.percentile_approx(F.col(m).cast("double"), list(MEDIAN_BRACKET),
+                                     MEDIAN_ACCURACY).alias("near")).alias(f"_range_{m}")
+        for m in metrics])
+
+    def entry(m: str) -> Column:
+        value, near = F.col(m).cast("double"), F.col(f"_range_{m}.near")
+        return F.struct(
+            F.lit(m).alias("_metric"), F.col(f"_range_{m}.n").alias("_n"),
+            F.when(value < near[0], F.lit(float("-inf"))).when(value <= near[1], value).alias("_value"))
+
+    last = F.sum("_count").over(Window.partitionBy(*groups, "_metric").orderBy("_value"))
+    counted = (join_small(df.select(*groups, *metrics), ranges, groups, "inner")
+               .select(*groups, F.inline(F.array(*[entry(m) for m in metrics])))
+               .where(F.col("_value").isNotNull())
+               .groupBy(*groups, "_metric", "_n", "_value").agg(F.count(F.lit(1)).alias("_count"))
+               .withColumn("_last", last))
+    # Ranks of the two middle values, which are one and the same for an odd count.
+    lower, upper = F.expr("(_n + 1) div 2"), F.expr("_n div 2 + 1")
+    middle = counted.where((F.col("_last") >= lower) & (F.col("_last") - F.col("_count") < upper))
+    return middle.groupBy(*groups).agg(
+        *[F.avg(F.when(F.col("_metric") == m, F.col("_value"))).alias(f"_median_{m}") for m in metrics])
 
 
 def impute_median(df: DataFrame, group_cols: Sequence[str], metrics: Sequence[str]) -> DataFrame:

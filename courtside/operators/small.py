@@ -1,26 +1,18 @@
-"""Joins against small per-group tables, broadcast only behind a size check."""
+"""Joins against small per-group tables, broadcast only when their measured size allows it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A per-group statistics table (one row per league, or per league and season)
-# is broadcast when it has at most this many rows; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
 
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``big`` to an aggregate table that is usually small.
 
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left",
-               limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to an aggregate table whose size is checked first.
-
-    The small side is cached and counted; only a side with at most
-    ``limit_rows`` rows is broadcast, any larger one takes a shuffled join.
+    The table is computed and cached first, so Spark plans the join by its real size in bytes:
+    up to ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, beyond it both sides shuffle.
     """
     small = small.cache()
-    rows = small.count()
-    if rows <= limit_rows:
-        return big.join(F.broadcast(small), list(on), how)
+    small.count()
     return big.join(small, list(on), how)

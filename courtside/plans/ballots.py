@@ -80,41 +80,46 @@ def _header_position(headers: Column, text: str) -> Column:
     return F.nullif(pos, F.lit(0)).cast("int")
 
 
-def voting_tables(pages: DataFrame) -> DataFrame:
-    """The chosen voting table of every page that has one, with its column positions."""
-    t = page_table_list(pages)
-    has_points = F.exists("headers", lambda h: F.contains(h, F.lit(POINTS_HEADER)))
-    visible = (t.where((F.col("comment_no") == 0) & has_points)
-                .withColumn("_pref", F.lit(0)))
-    commented = (t.where((F.col("comment_no") == F.col("marker_comment")) & (F.col("table_no") == 1))
-                  .withColumn("_pref", F.lit(1)))
-    candidates = visible.unionByName(commented)
-    w = Window.partitionBy("page_id").orderBy("_pref", "table_no")
-    chosen = (candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                        .drop("_r"))
+def table_choices(pages: DataFrame) -> DataFrame:
+    """One row per page with html: its voting table and column positions, null without one.
+
+    The choice is made among the tables on the page's own row, so each page is parsed once and
+    none is shuffled.
+    """
+    def has_points(table: Column) -> Column:
+        return F.exists(flatten_headers(table["rows"]), lambda h: F.contains(h, F.lit(POINTS_HEADER)))
+
+    def first(wanted) -> Column:
+        return F.try_element_at(F.filter("tables", wanted), F.lit(1))
+
+    found = extract_page_tables(pages).select(
+        "page_id", "league_id", "season",
+        first(lambda t: (t["comment_no"] == 0) & has_points(t)).alias("_visible"),
+        first(lambda t: (t["comment_no"] == F.col("marker_comment")) & (t["table_no"] == 1))
+        .alias("_commented"))
+    chosen = found.withColumn("_table", F.coalesce("_visible", "_commented")).withColumn(
+        "headers", F.when(F.col("_table").isNotNull(), flatten_headers(F.col("_table.rows"))))
     return chosen.select(
         "page_id", "league_id", "season",
-        F.when(F.col("_pref") == 0, F.lit("visible")).otherwise(F.lit("comment")).alias("source"),
-        "comment_no", "table_no", "rows", "headers",
+        F.when(F.col("_visible").isNotNull(), F.lit("visible"))
+         .when(F.col("_commented").isNotNull(), F.lit("comment")).alias("source"),
+        "_table.comment_no", "_table.table_no", "_table.rows", "headers",
         _header_position(F.col("headers"), PLAYER_HEADER).alias("player_col"),
         _header_position(F.col("headers"), POINTS_HEADER).alias("pts_col"),
         _header_position(F.col("headers"), FIRST_HEADER).alias("first_col"))
 
 
-def selection_of(chosen: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per page with html from the pages' ``voting_tables`` result."""
-    picked = chosen.drop("rows", "headers", "league_id", "season")
-    base = pages.where("html IS NOT NULL").select("page_id", "league_id", "season")
-    out = base.join(picked, ["page_id"], "left")
-    return out.select("page_id", "league_id", "season", "source", "comment_no", "table_no",
-                      "player_col", "pts_col", "first_col",
-                      (F.col("source").isNotNull() & F.col("player_col").isNotNull()
-                       & F.col("pts_col").isNotNull()).alias("valid"))
+def selection_of(choices: DataFrame) -> DataFrame:
+    """Which table of each page holds the votes, and whether its needed columns were found."""
+    return choices.select("page_id", "league_id", "season", "source", "comment_no", "table_no",
+                          "player_col", "pts_col", "first_col",
+                          (F.col("source").isNotNull() & F.col("player_col").isNotNull()
+                           & F.col("pts_col").isNotNull()).alias("valid"))
 
 
 def select_ballot_table(pages: DataFrame) -> DataFrame:
     """One row per page with html: which table holds the votes and where its columns are."""
-    return selection_of(voting_tables(pages), pages)
+    return selection_of(table_choices(pages))
 
 
 def ballot_rows_of(chosen: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def ballot_rows_of(chosen: DataFrame) -> DataFrame:
 
 def raw_ballot_rows(pages: DataFrame) -> DataFrame:
     """Every data row of every valid voting table of every fetch."""
-    return ballot_rows_of(voting_tables(pages))
+    return ballot_rows_of(table_choices(pages))
 
 
 # --------------------------------------------------------------------------- counted fetches
@@ -245,7 +250,7 @@ def latest_ballot_season(ballots: DataFrame) -> DataFrame:
 def ballot_completeness(pages: DataFrame, directory: DataFrame) -> DataFrame:
     """Per counted fetch with a voting table: rows and first-place votes before and after lookup."""
     counted = counted_fetches(pages)
-    chosen = voting_tables(counted).persist()
+    chosen = table_choices(counted).persist()
     flagged = resolve_exact(ballot_rows_of(chosen), directory, how="left")
     matched = F.col("resolved_id").isNotNull()
     per = flagged.groupBy(*PERIOD).agg(
@@ -292,8 +297,8 @@ def page_ingest_status(pages: DataFrame, directory: DataFrame, leagues: DataFram
     fetches = pages.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("fetches"))
     counted = counted_page_ids(pages)
     counted_pages = counted_fetches(pages)
-    chosen = voting_tables(counted_pages).persist()
-    sel = selection_of(chosen, counted_pages).select("page_id", "source", "valid")
+    chosen = table_choices(counted_pages).persist()
+    sel = selection_of(chosen).select("page_id", "source", "valid")
     rows = resolve_exact(ballot_rows_of(chosen), directory, how="left")
     per_page = rows.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("_parsed"),

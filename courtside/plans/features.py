@@ -272,10 +272,7 @@ class GameInputs:
     @property
     def stats(self) -> DataFrame:
         if self._stats is None:
-            path = scratch_dir(self.spark, "entity_period_stats")
-            feed.entity_period_stats(read_table(self.spark, self.data_dir, "box_scores")) \
-                .write.mode("overwrite").parquet(path)
-            self._stats = self.spark.read.parquet(path)
+            self._stats = feed.stored_entity_stats(self.spark, self.data_dir)
         return self._stats
 
     @property

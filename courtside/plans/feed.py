@@ -11,16 +11,16 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import (canonical_season_type, filled_season,
                                          is_regular_season, season_of_date)
 from courtside.functions.text import clean_name
-from courtside.operators.ranking import top_n_per_group
+from courtside.operators.ranking import score_order, top_n_per_group
 from courtside.operators.small import join_small
 from courtside.operators.scaling import (approx_group_medians, impute_median,
-                                         minmax_by_period, standardize)
+                                         minmax_by_period, row_mean, standardize)
 from courtside.operators.versions import distinct_versions, latest_version
 from courtside.session import scratch_dir
 from courtside.sources.sinks import write_partitioned
@@ -195,6 +195,39 @@ def entity_period_stats(box: DataFrame) -> DataFrame:
     return aggregate_entity_periods(played_regular_season(box))
 
 
+def award_race_by_month(box: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` leading contenders at the end of every month of a season, from its games so far.
+
+    The score is that of the feature table with both ballot norms at 0, as nobody has voted yet.
+    Games are summed by player and month first; a player's running totals then stand for each
+    month of the season until the player's next game.
+    """
+    season, metrics = ["league_id", "season"], ("pts", "reb", "ast")
+    monthly = (played_regular_season(box).withColumn("month", F.date_format("game_date", "yyyy-MM"))
+               .groupBy(*ENTITY_KEY, "month").agg(
+                   F.count(F.lit(1)).alias("gp"),
+                   F.max(F.struct("game_date", "game_id", "player_name")).alias("_latest"),
+                   *[F.sum(F.col(m).cast("double")).alias(f"_sum_{m}") for m in metrics],
+                   *[F.count(m).alias(f"_n_{m}") for m in metrics]))
+    by_month = Window.partitionBy(*ENTITY_KEY).orderBy("month")
+    totals = monthly.select(
+        *ENTITY_KEY, "month", F.lead("month").over(by_month).alias("_next"),
+        F.sum("gp").over(by_month).alias("gp"),
+        F.max("_latest").over(by_month)["player_name"].alias("player_name"),
+        *[F.try_divide(F.sum(f"_sum_{m}").over(by_month), F.sum(f"_n_{m}").over(by_month)).alias(m)
+          for m in metrics])
+    months = monthly.groupBy(*season).agg(F.collect_set("month").alias("_months"))
+    standing = F.filter("_months", lambda m: (m >= F.col("month"))
+                        & (F.col("_next").isNull() | (m < F.col("_next"))))
+    states = totals.join(months, season).withColumn("month", F.explode(standing))
+    normed = minmax_by_period(states, [*season, "month"], metrics).withColumns(
+        {"_vote_points": F.lit(0.0), "_vote_first": F.lit(0.0)})
+    scored = normed.withColumn("composite_score", row_mean(
+        [*[f"{m}_norm" for m in metrics], "_vote_points", "_vote_first"]))
+    return top_n_per_group(scored, [*season, "month"], score_order(), n).select(
+        *season, "month", "rank", "player_id", "player_name", "gp", *metrics, "composite_score")
+
+
 def aggregate_group_periods(rows: DataFrame) -> DataFrame:
     has_poss = F.col("possessions").isNotNull()
     poss = F.sum(F.when(has_poss, F.col("possessions")))
@@ -435,12 +468,24 @@ def run_group_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_period_stats(_games(spark, data_dir))
 
 
+def stored_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player season table, written once for jobs that read it several times."""
+    stats = entity_period_stats(_box(spark, data_dir))
+    path = scratch_dir(spark, "entity_period_stats")
+    stats.write.parquet(path)
+    return spark.read.schema(stats.schema).parquet(path)
+
+
+def run_award_race_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return award_race_by_month(_box(spark, data_dir))
+
+
 def run_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute_entity_medians(entity_period_stats(_box(spark, data_dir)))
+    return impute_entity_medians(stored_entity_stats(spark, data_dir))
 
 
 def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize_entity_stats(entity_period_stats(_box(spark, data_dir)))
+    return standardize_entity_stats(stored_entity_stats(spark, data_dir))
 
 
 def run_approx_league_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +493,7 @@ def run_approx_league_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_minmax_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entity_minmax(entity_period_stats(_box(spark, data_dir)))
+    return entity_minmax(stored_entity_stats(spark, data_dir))
 
 
 def run_season_label_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from courtside.functions.seasons import file_stem
 from courtside.operators.scaling import impute_median, standardize
 from courtside.session import scratch_dir
 from courtside.sources.csv_bodies import as_bigint, as_double, cell, csv_records, csv_summary
-from courtside.sources.files import write_bodies
+from courtside.sources.files import read_stat_folder, write_bodies
 from courtside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -158,6 +158,16 @@ def clean_group_stats(spark: SparkSession, files: DataFrame, out_dir: str) -> Da
     return spark.read.parquet(out_dir)
 
 
+def clean_stats_from_folder(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Clean the season files below ``root``: teams to ``out_dir/teams``, players to ``out_dir/players``.
+
+    League, kind and season come from each file's path.  Returns the player table.
+    """
+    files = read_stat_folder(spark, root)
+    clean_group_stats(spark, files, f"{out_dir}/teams")
+    return clean_entity_stats(spark, files, f"{out_dir}/players")
+
+
 def materialize_stat_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Write each delivered file byte for byte under ``root`` and read the folder back.
 

@@ -43,33 +43,21 @@ def parse_records(text: str | None) -> list[list[str]]:
 
 
 def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    strings = pa.list_(pa.string())
     for batch in batches:
-        paths = batch.column("file_path").to_pylist()
-        leagues = batch.column("league_id").to_pylist()
-        kinds = batch.column("kind").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        out_path, out_league, out_kind, out_line, out_header, out_cells = [], [], [], [], [], []
-        for path, league, kind, body in zip(paths, leagues, kinds, bodies):
-            records = parse_records(body)
-            if not records:
+        for at in range(batch.num_rows):
+            file = {name: batch.column(name)[at].as_py() for name in ("file_path", "league_id", "kind")}
+            records = parse_records(batch.column("body")[at].as_py())
+            n = len(records) - 1
+            if n < 1:
                 continue
-            header = records[0]
-            for line_no, rec in enumerate(records[1:], start=1):
-                out_path.append(path)
-                out_league.append(league)
-                out_kind.append(kind)
-                out_line.append(line_no)
-                out_header.append(header)
-                out_cells.append(rec)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_path, pa.string()), pa.array(out_league, pa.int64()),
-             pa.array(out_kind, pa.string()), pa.array(out_line, pa.int64()),
-             pa.array(out_header, pa.list_(pa.string())),
-             pa.array(out_cells, pa.list_(pa.string()))],
-            schema=pa.schema([("file_path", pa.string()), ("league_id", pa.int64()),
-                              ("kind", pa.string()), ("line_no", pa.int64()),
-                              ("header", pa.list_(pa.string())),
-                              ("cells", pa.list_(pa.string()))]))
+            yield pa.RecordBatch.from_pydict({
+                "file_path": pa.array([file["file_path"]] * n, pa.string()),
+                "league_id": pa.array([file["league_id"]] * n, pa.int64()),
+                "kind": pa.array([file["kind"]] * n, pa.string()),
+                "line_no": pa.array(range(1, n + 1), pa.int64()),
+                "header": pa.array([records[0]] * n, strings),
+                "cells": pa.array(records[1:], strings)})
 
 
 def csv_records(files: DataFrame) -> DataFrame:

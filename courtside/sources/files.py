@@ -1,4 +1,4 @@
-"""Write the text held in a column as individual files, one file per row.
+"""Provider files on disk: write a text column as one file per row, read such a folder back.
 
 Spark's writers name their own part files, but the raw store keeps every
 provider file under its delivered relative path (``raw/<league>/<kind>/<season>.csv``),
@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 WRITTEN_SCHEMA = StructType([
@@ -62,3 +63,18 @@ def write_bodies(files: DataFrame, root: str) -> DataFrame:
     The result is lazy: the files are written when it is evaluated.
     """
     return files.select("file_path", "body").mapInArrow(_writer(root), WRITTEN_SCHEMA)
+
+
+def read_stat_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``raw/<league>/<kind>/<season>.csv`` under ``root``, one row each.
+
+    Columns: file_path (from ``raw`` on), league_id, kind, body.  Other files are left out.
+    """
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(root)
+             .select(F.regexp_extract("path", r"/(raw/[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
+                     F.decode("content", "UTF-8").alias("body"))
+             .where("file_path <> ''"))
+    part = F.split("file_path", "/")
+    return found.select("file_path", part[1].try_cast("bigint").alias("league_id"),
+                        part[2].alias("kind"), "body")

@@ -163,17 +163,13 @@ def page_tables(html: str | None, marker: str = VOTING_TABLE_MARKER):
 def _page_batches(marker: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("page_id").to_pylist()
-            pages = batch.column("html").to_pylist()
-            markers, tables = [], []
-            for html in pages:
-                m, t = page_tables(html, marker)
-                markers.append(m)
-                tables.append(t)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), batch.column("league_id"), batch.column("season"),
-                 pa.array(markers, pa.int32()),
-                 pa.array(tables, pa.list_(_ARROW_TABLE))], schema=_ARROW_SCHEMA)
+            for at in range(batch.num_rows):
+                page = batch.slice(at, 1)
+                found, tables = page_tables(page.column("html")[0].as_py(), marker)
+                yield pa.RecordBatch.from_arrays(
+                    [page.column("page_id").cast(pa.int64()), page.column("league_id"),
+                     page.column("season"), pa.array([found], pa.int32()),
+                     pa.array([tables], pa.list_(_ARROW_TABLE))], schema=_ARROW_SCHEMA)
     return run
 
 

@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from courtside.plans import feed, expected_sql
+from courtside.sources.tables import BOX_SCORES
 from tests.oracle import assert_same_rows
 
 FEED_JOBS = ["entity_period_stats", "group_period_stats", "season_label_check",
@@ -22,3 +25,32 @@ def test_feed_job_matches_sql(spark, sf001, name):
 def test_feed_job_on_odd_rows(spark, odd, name):
     df = getattr(feed, f"run_{name}")(spark, odd)
     assert_same_rows(df, expected_sql(name), odd)
+
+
+def test_award_race_keeps_players_who_sit_out_a_month(spark):
+    # Made-up games: player 1 plays in October and December, player 2 in October and November.
+    games = [(1, 1, 10, 30), (2, 2, 10, 10), (3, 2, 11, 40), (4, 1, 12, 10)]
+    rows = [{"game_id": g, "player_id": p, "team_id": 7, "league_id": 1, "season": "2003-04",
+             "season_type": "Regular Season", "game_date": dt.datetime(2003, month, 5),
+             "player_name": f"Player {p}", "min": 20.0, "pts": pts, "reb": 5, "ast": None,
+             "ingested_at": dt.datetime(2004, 1, 1)} for g, p, month, pts in games]
+    got = feed.award_race_by_month(spark.createDataFrame(rows, BOX_SCORES), n=2)
+    # Points decide; rebounds and assists are equal or missing.  The score is a mean over the
+    # norms of points, rebounds and two absent ballots; a metric without range counts as 0.
+    assert [(r.month, r["rank"], r.player_id, r.gp, r.pts, r.composite_score)
+            for r in got.orderBy("month", "rank").collect()] == [
+        ("2003-10", 1, 1, 1, 30.0, 0.25), ("2003-10", 2, 2, 1, 10.0, 0.0),
+        ("2003-11", 1, 1, 1, 30.0, 0.25), ("2003-11", 2, 2, 2, 25.0, 0.0),
+        ("2003-12", 1, 2, 2, 25.0, 0.25), ("2003-12", 2, 1, 2, 20.0, 0.0)]
+
+
+def test_award_race_ends_with_the_season_averages(spark, odd):
+    box = spark.read.parquet(f"{odd}/box_scores.parquet")
+    race = feed.award_race_by_month(box, n=3).toPandas()
+    stats = feed.entity_period_stats(box).toPandas().set_index(["league_id", "season", "player_id"])
+    assert race.composite_score.between(0, 0.6).all()
+    last = race[race.month == race.groupby(["league_id", "season"]).month.transform("max")]
+    for r in last.itertuples():
+        season = stats.loc[(r.league_id, r.season, r.player_id)]
+        assert (r.gp, r.player_name) == (season.gp, season.player_name)
+        assert r.pts == pytest.approx(season.pts, nan_ok=True)

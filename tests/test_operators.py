@@ -7,13 +7,14 @@ for a metric, a key sent several times and exact copies of one version.
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from courtside.operators.names import exact_name_index, namesake_groups, resolve_folded
 from courtside.operators.ranking import score_order, top_n_per_group
-from courtside.operators.scaling import (approx_group_medians, impute_median, minmax_by_period,
-                                         standardize)
+from courtside.operators.scaling import (approx_group_medians, group_medians, impute_median,
+                                         minmax_by_period, standardize)
 from courtside.operators.versions import latest_version
 
 ROWS = [
@@ -132,3 +133,19 @@ def test_format_percent(spark):
     df = spark.createDataFrame([(0.1234,), (1.0,), (0.0005,), (None,)], "p double")
     got = [r.s for r in df.select(format_percent("p").alias("s")).collect()]
     assert got == ["12.3%", "100.0%", "0.1%", None]
+
+
+def test_group_medians_match_pandas_on_large_tied_and_tiny_groups(spark):
+    rng = np.random.default_rng(5)
+    frame = pd.DataFrame({"g": rng.choice([1, 2, 3], 60_001, p=[0.9, 0.09, 0.01]),
+                          "a": rng.normal(size=60_001), "b": rng.integers(0, 3, 60_001).astype(float)})
+    tiny = pd.DataFrame({"g": [4, 4, 5, 6, 6, 6], "a": [1.0, 2.0, 7.0, np.nan, 5.0, 4.0],
+                         "b": [np.nan, np.nan, 1.0, 2.0, 2.0, 9.0]})
+    frame = pd.concat([frame, tiny])
+    rows = [(int(g), None if np.isnan(a) else float(a), None if np.isnan(b) else float(b))
+            for g, a, b in frame.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "g int, a double, b double").repartition(7)
+    got = group_medians(df, ["g"], ["a", "b"]).toPandas().set_index("g").sort_index()
+    want = frame.groupby("g").median()
+    np.testing.assert_allclose(got["_median_a"].astype(float), want["a"], rtol=1e-12)
+    np.testing.assert_allclose(got["_median_b"].astype(float), want["b"], rtol=1e-12)

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from courtside.plans import provider
+from courtside.sources.files import write_bodies
 
 # Made-up provider files.  The 2001-02 file moves and drops columns and quotes
 # a name holding a comma; one file is header-only and one is empty.
@@ -71,3 +72,18 @@ def test_no_records_stops(spark, files):
 def test_team_files(files):
     rows = provider.stack_team_files(files).collect()
     assert [(r.team_id, r.w, r.w_pct, r.net_rating) for r in rows] == [(70, 50.0, 0.61, None)]
+
+
+def test_folder_of_season_files_gives_the_clean_table(spark, files, tmp_path):
+    write_bodies(files, str(tmp_path / "in")).collect()
+    got = provider.clean_stats_from_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    want = provider.clean_entity_stats(spark, files, str(tmp_path / "table"))
+    assert got.schema == want.schema
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert [r.w for r in spark.read.parquet(str(tmp_path / "out/teams")).collect()] == [50.0]
+
+
+def test_folder_without_team_records_is_refused(spark, files, tmp_path):
+    write_bodies(files.where("kind = 'players'"), str(tmp_path / "in")).collect()
+    with pytest.raises(provider.NoDataRecords):
+        provider.clean_stats_from_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
