@@ -31,7 +31,7 @@ ENDINGS = 32
 # Words whose counts every task gets; the counts of all others are joined.
 LOCAL_WORDS = 100_000
 SPAN = 64
-# The first weights come from this many spans in one task; all spans then refine them in parallel.
+# The first weights come from this many spans in one task; all texts then refine them in parallel.
 FIRST_SPANS = 8192
 # Stands for the end of a text, which no word can be.
 END = b""
@@ -126,38 +126,40 @@ def _symbols(vocabulary: Vocabulary, found: list[bytes]) -> tuple[np.ndarray, np
 
 
 def training_spans(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A span of ``SPAN`` symbols from every document, at a place given by its text's hash."""
+    """The symbols of every document: ``whole`` has all, ``span`` up to ``SPAN`` for the first weights.
+
+    The span's place is given by the text's hash.
+    """
     def cut(batches):
         for piece in bounded_slices(batches, "text"):
-            keys = [xxhash.xxh64_intdigest(t) for t in byte_texts(piece, "text")]
-            cuts = []
-            for key, text in zip(keys, byte_texts(piece, "text")):
-                found = tokens(text)
+            keys, spans, wholes = [], [], []
+            for text in byte_texts(piece, "text"):
+                key = xxhash.xxh64_intdigest(text)
+                symbol = _symbols(vocabulary, tokens(text))[1].astype(np.int16)
                 # Half of the spans begin where a text does, which the model has to know as well.
-                first = 0 if key & 1 else (key >> 1) % max(1, len(found) - SPAN + 1)
-                cuts.append(found[first:first + SPAN])
-            _, symbol = _symbols(vocabulary, list(chain.from_iterable(cuts)))
-            span = np.full((len(cuts), SPAN), -1, np.int16)
-            span[np.arange(SPAN) < np.array([len(c) for c in cuts])[:, None]] = symbol
-            yield pa.RecordBatch.from_arrays([pa.array([k >> 1 for k in keys], pa.int64()),
-                                              pa.array([s.tobytes() for s in span], pa.binary())], ["key", "span"])
+                first = 0 if key & 1 else (key >> 1) % max(1, len(symbol) - SPAN + 1)
+                keys.append(key >> 1)
+                spans.append(symbol[first:first + SPAN].tobytes())
+                wholes.append(symbol.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(spans, pa.binary()),
+                                              pa.array(wholes, pa.binary())], ["key", "span", "whole"])
 
-    return docs.select("text").mapInArrow(cut, "key long, span binary")
+    return docs.select("text").mapInArrow(cut, "key long, span binary, whole binary")
 
 
 def train(spans: DataFrame, vocabulary: Vocabulary) -> Weights:
-    """First weights from a bounded sample, then one pass over all spans, averaged over tasks."""
+    """First weights from a bounded sample, then one pass over all texts to their ends, averaged over tasks."""
     heads = np.zeros(HEADS)
     heads[:min(HEADS, len(vocabulary.count))] = vocabulary.count[:HEADS]
     weights = recurrent.initial_weights(HEADS, np.concatenate([heads, vocabulary.ending_total]))
 
     def fit(start: Weights, rates: list[float]):
         def run(batches):
-            read = lambda b: np.frombuffer(b"".join(b.column("span").to_pylist()), np.int16).reshape(-1, SPAN).astype(np.int64)
-            blocks = list(map(read, batches)) if len(rates) > 1 else map(read, batches)
+            texts = (np.frombuffer(text.as_py(), np.int16) for batch in batches for text in batch.column("symbols"))
+            texts = list(texts) if len(rates) > 1 else texts
             found, seen = start, 0
             for rate in rates:
-                found, seen = recurrent.learn(found, blocks, rate)
+                found, seen = recurrent.learn(found, texts, rate)
             if seen:
                 yield pa.RecordBatch.from_pydict({"weights": pa.array([pickle.dumps(found)], pa.binary()), "tokens": [seen]})
         return run
@@ -174,11 +176,12 @@ def train(spans: DataFrame, vocabulary: Vocabulary) -> Weights:
             yield pa.RecordBatch.from_pydict({"weights": pa.array([pickle.dumps(mean)], pa.binary()), "tokens": [seen]})
 
     schema = "weights binary, tokens long"
-    sample = spans.orderBy("key", "span").limit(FIRST_SPANS).repartition(1).sortWithinPartitions("key", "span")
+    sample = (spans.select("key", F.col("span").alias("symbols")).orderBy("key", "symbols").limit(FIRST_SPANS)
+              .repartition(1).sortWithinPartitions("key", "symbols"))
     first = sample.mapInArrow(fit(weights, [0.01, 0.005, 0.002]), schema).head()
     if first is None:
         return weights
-    refined = spans.mapInArrow(fit(pickle.loads(bytes(first[0])), [0.001]), schema)
+    refined = spans.select(F.col("whole").alias("symbols")).mapInArrow(fit(pickle.loads(bytes(first[0])), [0.001]), schema)
     return pickle.loads(bytes(refined.repartition(1).mapInArrow(average, schema).head()[0]))
 
 

@@ -9,6 +9,7 @@ size of two small softmaxes and not that of the vocabulary.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -119,37 +120,49 @@ def slopes(weights: Weights, symbols: np.ndarray, state: np.ndarray) -> tuple[We
         d_back = np.concatenate([d_gates, d_new * reset], 1)
         slope["state"] += states[t].T @ d_back
         carry = carry * update + d_back @ weights["state"].T + outer[t]
-    np.add.at(slope["input"], filled.ravel(), into.reshape(-1, 3 * STATE))
+    # Sums by symbol over sorted rows take a fraction of the time that np.add.at does.
+    order = np.argsort(filled, axis=None, kind="stable")
+    used, first = np.unique(filled.ravel()[order], return_index=True)
+    slope["input"][used] = np.add.reduceat(into.reshape(-1, 3 * STATE)[order], first, axis=0)
     return slope, -float(log_chance.sum()), states[-1]
 
 
-def learn(weights: Weights, spans: Iterable[np.ndarray], rate: float, lanes: int = 128) -> tuple[Weights, int]:
-    """Adam over spans (n, length) by truncated backpropagation; returns weights and tokens seen.
+def learn(weights: Weights, texts: Iterable[np.ndarray], rate: float, lanes: int = 128) -> tuple[Weights, int]:
+    """Adam over all symbols of ``texts`` by truncated backpropagation; returns weights and tokens seen.
 
-    A span is read window by window; its state is carried on, derivatives end at the window.
+    Texts are read side by side, window by window.  A text's state is carried on up to its
+    end, derivatives end at the window.  When few texts are left, several windows make one
+    step, so that a long text at the end doesn't pull the weights its way.
     """
     weights = {k: v.copy() for k, v in weights.items()}
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     power = {k: np.zeros_like(v) for k, v in weights.items()}
-    n = tokens = 0
-    for block in spans:
-        for at in range(0, len(block), lanes):
-            part = block[at:at + lanes].T
-            state = np.zeros((part.shape[1], STATE), np.float32)
-            for first in range(0, len(part), WINDOW):
-                window = part[first:first + WINDOW]
-                seen = int((window >= 0).sum())
-                if not seen:
-                    break
-                slope, _, state = slopes(weights, window, state)
-                n, tokens = n + 1, tokens + seen
-                size = rate * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n)
-                for k, s in slope.items():
-                    s /= seen
-                    mean[k] += 0.1 * (s - mean[k])
-                    power[k] += 0.01 * (s * s - power[k])
-                    weights[k] -= size * mean[k] / (np.sqrt(power[k]) + 1e-7)
-    return weights, tokens
+    texts, running, state = iter(texts), [], np.zeros((0, STATE), np.float32)
+    slope, seen, n, tokens = None, 0, 0, 0
+    while True:
+        new = list(islice(texts, lanes - len(running)))
+        running += new
+        if running:
+            state = np.concatenate([state, np.zeros((len(new), STATE), np.float32)])
+            window = np.full((WINDOW, len(running)), -1, np.int64)
+            for lane, rest in enumerate(running):
+                window[:len(rest), lane] = rest[:WINDOW]
+            more, _, state = slopes(weights, window, state)
+            slope = more if slope is None else {k: s + more[k] for k, s in slope.items()}
+            seen += int((window >= 0).sum())
+            longer = [lane for lane, rest in enumerate(running) if len(rest) > WINDOW]
+            running, state = [running[lane][WINDOW:] for lane in longer], state[longer]
+        if seen and (not running or 2 * seen >= lanes * WINDOW):
+            n, tokens = n + 1, tokens + seen
+            size = rate * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n)
+            for k, s in slope.items():
+                s /= seen
+                mean[k] += 0.1 * (s - mean[k])
+                power[k] += 0.01 * (s * s - power[k])
+                weights[k] -= size * mean[k] / (np.sqrt(power[k]) + 1e-7)
+            slope, seen = None, 0
+        elif not running:
+            return weights, tokens
 
 
 def score_texts(weights: Weights, texts: Iterable[tuple[object, np.ndarray]], unseen: np.ndarray,

@@ -73,6 +73,27 @@ def test_scores_of_a_small_corpus(spark):
     assert ending_class(b"abc") == ending_class(b"xbc")
 
 
+def test_every_token_of_a_text_is_learned_from():
+    """Symbols that only follow each other late in long texts become likely there."""
+    rng = np.random.default_rng(4)
+    start = {k: v.astype(np.float32) for k, v in small_model().items()}
+    texts = [np.concatenate([rng.integers(0, 60, 300), np.tile([100, 101], 50 + i)]) for i in range(300)]
+    found, seen = recurrent.learn(start, texts, 0.01)
+    assert seen == sum(map(len, texts))
+    late = lambda weights: sum(a[300:].sum() for _, a, _ in recurrent.score_texts(weights, enumerate(texts), np.full(7, 0.1)))
+    assert late(found) > 0.5 * late(start)
+
+
+def test_long_texts_reach_the_weights_whole(spark):
+    """The end of made-up long texts has words that their first half never has."""
+    rng = random.Random(3)
+    rows = [(i, " ".join([rng.choice("abcdefgh") for _ in range(400)] + ["late", "word"] * 200)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    vocabulary = build_vocabulary(count_words(docs))
+    spans = training_spans(docs, vocabulary)
+    assert sum(len(r.whole) // 2 for r in spans.collect()) == vocabulary.total == 60 * 801
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     counts = count_words(docs)
