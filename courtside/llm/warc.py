@@ -37,41 +37,54 @@ def _record(kind: str | Column, name: Column, fields: list[Column | str], mime:
                     F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block)
 
 
-def record_name(capture: Column, part: str) -> Column:
-    return F.concat(F.lit("<urn:capture:"), F.coalesce(capture.cast("string"), F.lit("")), F.lit(f":{part}>"))
+def record_name(capture: Column, part: str, tail: Column | str = "") -> Column:
+    """``tail`` tells captures apart that share an id."""
+    return F.concat(F.lit("<urn:capture:"), F.coalesce(capture.cast("string"), F.lit("")), F.lit(f":{part}"),
+                    F.lit(tail), F.lit(">"))
 
 
 def write_archives(captures: DataFrame, path: str, id_col: str, url_col: str, payload_col: str) -> None:
     """Write every row as a capture to gzipped archives in the new folder ``path``.
 
-    Of equal payloads of at least ``REVISIT_BYTES`` bytes the one with the greatest id is
-    the response that the others revisit.  A null payload is an empty one and a null url an
-    empty address; line ends in an address become spaces.  Rows that repeat an id share
-    their record names, so readers take them for one capture.
+    Of equal payloads of at least ``REVISIT_BYTES`` bytes one with the greatest id is the
+    response that the others revisit.  A null payload is an empty one and a null url an
+    empty address; line ends in an address become spaces.  Of rows that repeat an id, null
+    ones too, all but one have a digest of the row and its number among equal rows at the
+    end of their record names, so each is a capture of its own.
     """
     rows = captures.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"[\r\n]", " ").alias("url"),
                            F.coalesce(payload_col, F.lit("")).alias("payload"))
     rows = rows.withColumn("sha1", F.sha1(F.col("payload").cast("binary")))
-    long = stored(rows.where(F.octet_length("payload") >= REVISIT_BYTES).select("id", "sha1"), "payload-digests")
-    shared = long.groupBy("sha1").agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = long.join(shared, "sha1").where("id <> original").select("id", "original").distinct()
-    rows = rows.join(revisits, "id", "left")
-    again = F.col("original").isNotNull()
-    response = record_name(F.col("id"), "response")
+    rows = rows.withColumn("key", F.sha1(F.to_json(F.struct("id", "url", "sha1")).cast("binary")))
+    distinct = stored(rows.groupBy("key", "id", "sha1", F.octet_length("payload").alias("size"))
+                      .agg(F.count(F.lit(1)).alias("n")), "capture-digests")
+    plain = distinct.groupBy("id").agg(F.min("key").alias("key")).select("key", F.lit("").alias("tail"))
+    named = stored(distinct.join(plain, "key", "left").withColumn("tail", F.coalesce("tail", F.concat(F.lit(":"), "key"))),
+                   "capture-names")
+    long = named.where(F.col("size") >= REVISIT_BYTES)
+    shared = (long.groupBy("sha1").agg(F.max(F.struct("id", "key", "tail")).alias("original"), F.sum("n").alias("copies"))
+              .where("copies > 1").drop("copies"))
+    named = named.select("key", "tail").join(long.join(shared, "sha1").select("key", "original"), "key", "left")
+    # Equal rows travel as one with their number.
+    rows = (rows.groupBy("key").agg(*[F.first(c).alias(c) for c in ("id", "url", "payload", "sha1")], F.count(F.lit(1)).alias("n"))
+            .join(named, "key").withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "n"))))
+    again = F.col("original").isNotNull() & ((F.col("original.key") != F.col("key")) | (F.col("nth") > 1))
+    tail = F.when(F.col("nth") == 1, F.col("tail")).otherwise(F.concat(F.lit(":"), "key", F.lit("-"), F.col("nth").cast("string")))
+    response = record_name(F.col("id"), "response", tail)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
     target = F.concat(F.lit("\r\nWARC-Target-URI: "), F.col("url"))
     refers = F.when(again, F.concat(
         F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "),
-        record_name(F.col("original"), "response"))).otherwise(F.lit(""))
+        record_name(F.col("original.id"), "response", F.col("original.tail")))).otherwise(F.lit(""))
     concurrent = F.concat(F.lit("\r\nWARC-Concurrent-To: "), response)
     records = F.array(
         _record(F.when(again, "revisit").otherwise("response"), response,
                 [target, refers, F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1")],
                 "application/http; msgtype=response", F.concat(http, F.when(again, "").otherwise(F.col("payload")))),
-        _record("request", record_name(F.col("id"), "request"), [target, concurrent],
+        _record("request", record_name(F.col("id"), "request", tail), [target, concurrent],
                 "application/http; msgtype=request", F.concat(F.lit("GET "), F.col("url"), F.lit(" HTTP/1.1\r\n\r\n"))),
-        _record("metadata", record_name(F.col("id"), "metadata"), [target, concurrent],
+        _record("metadata", record_name(F.col("id"), "metadata", tail), [target, concurrent],
                 "application/warc-fields", F.concat(F.lit("payload-bytes: "), F.octet_length("payload").cast("string"), F.lit(_END))))
     (rows.select(F.explode(records).alias("value")).write.option("lineSep", 2 * _END)
      .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -185,7 +198,7 @@ def run_page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "type", "concurrent_to", "refers_to",
         F.when(revisit, stated).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
         F.when(revisit, F.col("payload_digest")).otherwise(F.sha1("payload")).alias("payload_digest"))
-    number = lambda name: F.regexp_extract(name, r"capture:(-?\d+):", 1).cast("long")
+    number = lambda name: F.regexp_extract(name, r"capture:(-?\d+):", 1).try_cast("long")
     return assemble_captures(described).select(
         number("capture_id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), number("response.refers_to").alias("refers_to"),
