@@ -1,7 +1,8 @@
 """Mix the sources of a corpus to target weights.
 
 Every document gets a fixed hash.  Sizes are summed by source and range of hashes; the
-range in which a source's budget runs out is split again until it holds one document.
+range in which a source's budget runs out is split again until it holds one document or
+equal ones.
 What lies below is taken, so nothing is sorted, and a larger budget takes the same
 documents and more.  All steps are DataFrame operations.
 """
@@ -58,15 +59,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     return weighed.withColumn("target", F.least(F.col("weight") * rate, most.cast("double"))).drop("weight")
 
 
+def _left_out(cuts: Column) -> Column:
+    """Whether a cut stopped at a document's hash: with its equals it was too large for the budget."""
+    return F.exists(cuts, lambda c: F.col("hash") == c["below"])
+
+
 def _taken(cuts: Column) -> Column:
-    """Whether a document lies below one of its source's cuts."""
-    return F.exists(cuts, lambda c: (F.col("size") <= c["limit"]) & (F.col("hash") < c["below"]))
+    """Whether a document lies below one of its source's cuts and was not left out."""
+    return F.exists(cuts, lambda c: (F.col("size") <= c["limit"]) & (F.col("hash") < c["below"])) & ~_left_out(cuts)
 
 
 def _next_cut(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Search the next cut of every source; ``plan`` has source, reverse, budget and cuts so far."""
     open_docs = _with_plan(docs, plan).where(
-        ~_taken(F.col("cuts")) & (F.col("size") <= F.col("budget")) & (F.col("size") > 0)).select(
+        ~_taken(F.col("cuts")) & ~_left_out(F.col("cuts")) & (F.col("size") <= F.col("budget")) & (F.col("size") > 0)).select(
         "source", "size", "hash")
     # `low` is where the range still to split begins, `left` the budget from there on.
     state = plan.select("source", F.lit(0).cast("long").alias("low"), F.col("budget").alias("left"))
@@ -97,11 +103,15 @@ def _next_cut(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _measured(docs: DataFrame, id_col: str, source_col: str, size: Column | None, *kept: Column) -> DataFrame:
-    """Id, source, size and hash of every document, with other columns in front."""
+    """Id, source, size and hash of every document, with other columns in front.
+
+    The text is part of the hash, so null and repeated ids spread as others do.
+    """
+    named = [F.col(id_col), *[F.col(c) for c in docs.columns if c == "text" != id_col]]
     return docs.select(
         *kept, F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         (word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("long")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS).alias("hash"))
+        F.shiftrightunsigned(F.xxhash64(*named), 64 - HASH_BITS).alias("hash"))
 
 
 def _plan(measured: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -140,8 +150,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     ``copies`` says how often the mix repeats a document, ``taken`` is that times its size,
     and the sum of ``taken`` over a source comes near the source's ``target``.  ``size``
-    defaults to the words of column text.  A null source is a source of its own; rows that
-    repeat an id are taken or left together; an empty table gives an empty one.
+    defaults to the words of column text.  A null source is a source of its own; rows of
+    a source that repeat id and text are taken or left together; an empty table gives an
+    empty one.
     """
     measured = stored(_measured(docs, id_col, source_col, size), "mix-sizes")
     return _with_plan(measured, _plan(measured, weights, max_repeats)).withColumn("copies", _copies()).select(

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.llm.mixing import mix_sources
 
@@ -50,6 +51,20 @@ def test_sources_come_near_their_targets(spark):
     assert again == {(r.doc_id, r.size, r.copies) for r in got}
 
 
+def test_null_and_repeated_ids_fill_the_budget(spark):
+    """Most of each source has no id, one id, or the same id and text."""
+    rows = [(None if i % 4 else i, "a", f"w{i} x y") for i in range(2000)]
+    rows += [(-1 if i % 4 else i, "b", f"w{i} x y") for i in range(2000)]
+    rows += [(i, "c", f"w{i} x y") if i % 4 else (None, "c", "same again here") for i in range(2000)]
+    rows += [(i, "d", f"w{i} x y") if i % 4 else (7, "d", "same again here") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mix_sources(docs, weights=(1.3, 0.7, 1.4, 0.6)).withColumn("source", F.round("target")).groupBy("source").agg(
+        F.max("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(got) == 4
+    for r in got:
+        assert abs(r.taken - r.target) <= 6, r
+
+
 def test_larger_budgets_take_the_same_documents_and_more(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source", "'x y' as text")
     chosen = []
