@@ -1,7 +1,7 @@
 """Prepare a document corpus for training a language model.
 
 Five stages follow one another, each on what the one before kept: toxic documents go, then
-those without a recognisable language, then all but one of each group of near duplicates,
+those without a single letter, then all but one of each group of near duplicates,
 then those that contain benchmark passages; the last stage mixes the sources that remain to
 their target weights.
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from courtside.llm.chunks import read_corpus, stored
 from courtside.llm.decontamination import contamination_of
-from courtside.llm.languages import UNDETERMINED, languages_of
 from courtside.llm.mixing import mixed_documents
 from courtside.llm.simhash import near_duplicates
 from courtside.llm.toxicity import THRESHOLD, toxicity_of
@@ -40,8 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Only texts in which no language can be told go; a mixture of languages stays."""
-    return _without(docs, languages_of(docs).where(F.col("lang_pred") == UNDETERMINED))
+    """Only texts that are null or have no letter go, whether or not ``lang`` is filled in."""
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The whole pipeline over documents enough to learn toxicity from, and each stage on rows with nulls and repeats."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_without_language, run
 
 
 def test_pipeline_keeps_a_mix_of_clean_documents(spark, test_data_root):
@@ -21,3 +21,9 @@ def test_stages_take_odd_and_empty_tables(spark, odd):
         assert kept.columns[:len(docs.columns)] == docs.columns, name
         assert 0 < kept.count() <= docs.count(), name
         assert stage(spark, docs.limit(0), odd).count() == 0, name
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some words", None), (2, "1 2 3 !", None), (3, None, None), (None, "слово", None), (None, "...", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.text for r in drop_without_language(spark, docs, "").collect()} == {"some words", "слово"}
