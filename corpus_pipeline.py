@@ -39,7 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Only texts that are null or have no letter go, whether or not ``lang`` is filled in."""
+    """Only texts that are null or have no letter go, whether or not ``lang`` is filled in.
+
+    Texts in any language stay, and so do letters that form no language.
+    """
     return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
