@@ -5,8 +5,8 @@ those without a single letter, then all but one of each group of near duplicates
 then those that contain benchmark passages; the last stage mixes the sources that remain to
 their target weights.
 
-A document is named by its ``doc_id``.  What a stage decides about an id holds for all rows
-that repeat it, and only the last stage drops rows without id.
+What a stage decides holds for the rows with that ``doc_id`` and text, so rows whose id is
+null or repeated are judged by their own texts.
 """
 
 from __future__ import annotations
@@ -25,16 +25,24 @@ from courtside.llm.toxicity import THRESHOLD, toxicity_of
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+# Names a row by id and text while a stage decides about it.
+KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rejected ids.
+    """``docs`` less the rows with rejected keys.
 
-    The ids are stored first: Spark then knows their size, and broadcasts them or shuffles.
+    The keys are stored first: Spark then knows their size, and broadcasts them or shuffles.
     """
-    return docs.join(stored(rejected.select("doc_id").where("doc_id is not null"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return _keyed(docs).join(stored(rejected.select(KEY), "rejected"), KEY, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    scores = toxicity_of(docs, read_corpus(spark, data_dir, "labels"))
+    scores = toxicity_of(_keyed(docs), read_corpus(spark, data_dir, "labels"), KEY)
     return _without(docs, scores.where(F.col("score") >= THRESHOLD))
 
 
@@ -47,12 +55,22 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id stays of each group."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """One row stays of each group: the one with the smallest id, or any if all ids are null."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    found = near_duplicates(_keyed(docs).select(row.alias("row"), "text"), "row")
+    found = stored(found.select(F.col(f"row.{KEY}").alias(KEY), (F.col(f"row.{KEY}") == F.col(f"component_id.{KEY}")).alias("first")),
+                   "near-duplicates")
+    # Rows equal in id and text share a key; only they have to be brought together.
+    repeated = stored(found.where("first").groupBy(KEY).count().where("count > 1").select(KEY), "repeated-rows")
+    kept = _without(docs, found.where("not first").select(KEY).union(repeated))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(_keyed(docs).join(repeated, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _without(docs, contamination_of(docs, read_corpus(spark, data_dir, "benchmark")).where("contaminated"))
+    found = contamination_of(_keyed(docs), read_corpus(spark, data_dir, "benchmark"), KEY)
+    return _without(docs, found.where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

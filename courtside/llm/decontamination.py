@@ -198,10 +198,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return found.select(F.col("id").alias(id_col), "n_words", "spans", "items")
 
 
-def contamination_of(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination_of(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Words hit per document; it is contaminated when they are a twentieth of its words or more."""
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
-    return (find_passages(docs, benchmark).withColumn("n_hit", n_hit)
+    return (find_passages(docs, benchmark, id_col).withColumn("n_hit", n_hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
 
 

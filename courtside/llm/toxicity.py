@@ -111,12 +111,15 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_col: str = "
     return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labelled documents outside the held-out third, then score all."""
+def toxicity_of(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Learn from the labelled documents outside the held-out third, then score all.
+
+    Labels go by ``doc_id``; ``id_col`` names the rows of the result.
+    """
     learn = labels.where(~held_out("doc_id", 3, 1)).select(
         F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     model = fit_toxicity(id_text(docs, "doc_id", "text"), learn)
-    return score_toxicity(docs, model)
+    return score_toxicity(docs, model, id_col)
 
 
 def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

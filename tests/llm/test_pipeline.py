@@ -1,6 +1,8 @@
 """The whole pipeline over documents enough to learn toxicity from, and each stage on rows with nulls and repeats."""
 
-from corpus_pipeline import STAGES, drop_without_language, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_benchmark_passages, drop_near_duplicates, drop_toxic, drop_without_language, run
 
 
 def test_pipeline_keeps_a_mix_of_clean_documents(spark, test_data_root):
@@ -23,6 +25,24 @@ def test_stages_take_odd_and_empty_tables(spark, odd):
         assert stage(spark, docs.limit(0), odd).count() == 0, name
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, test_data_root):
+    folder = f"{test_data_root}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    for stage in (drop_toxic, drop_benchmark_passages):
+        gone = docs.count() - stage(spark, docs, folder).count()
+        both = docs.union(nameless)
+        assert gone > 0 and both.count() - stage(spark, both, folder).count() == 2 * gone, stage
+
+
+def test_one_row_stays_of_each_group_of_copies(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, "another text"), (4, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (3, "another text")], key=str)
+
+
 def test_documents_without_language_labels_stay(spark):
     rows = [(1, "some words", None), (2, "1 2 3 !", None), (3, None, None), (None, "слово", None), (None, "...", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
