@@ -34,9 +34,14 @@ def season_from_start_year(start_year: Column | str) -> Column:
     return F.format_string("%d-%02d", y, F.pmod(y + 1, F.lit(100)))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
 def season_of_date(ts: Column | str) -> Column:
-    """July to December of year y is y-(y+1); January to June is (y-1)-y."""
-    t = _col(ts)
+    """July to December of year y is y-(y+1); January to June is (y-1)-y, by the date in UTC."""
+    t = utc_date(ts)
     start = F.when(F.month(t) >= 7, F.year(t)).otherwise(F.year(t) - 1)
     return season_from_start_year(start)
 

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import (canonical_season_type, filled_season,
-                                         is_regular_season, season_of_date)
+                                         is_regular_season, season_of_date, utc_date)
 from courtside.functions.text import clean_name
 from courtside.operators.ranking import score_order, top_n_per_group
-from courtside.operators.small import join_small
 from courtside.operators.scaling import (approx_group_medians, impute_median,
                                          minmax_by_period, row_mean, standardize)
 from courtside.operators.versions import distinct_versions, latest_version
 from courtside.session import scratch_dir
-from courtside.sources.sinks import write_partitioned
+from courtside.sources.season_store import SeasonStore, read_seasons, replace_seasons
 from courtside.sources.tables import BOX_SCORES, TEAM_GAMES, read_table
 
 log = logging.getLogger(__name__)
@@ -35,8 +34,8 @@ GROUP_KEY = ("league_id", "season", "team_id")
 
 # Per-game metrics of the player season table, in output order.
 ENTITY_METRICS = ("min", "pts", "reb", "ast", "stl", "blk", "fg_pct", "fg3_pct", "ft_pct")
-ENTITY_COLUMNS = ("league_id", "season", "player_id", "team_id", "player_name", "gp",
-                  *ENTITY_METRICS)
+ENTITY_SCHEMA = ("league_id bigint, season string, player_id bigint, team_id bigint, player_name string, gp bigint, "
+                 + ", ".join(f"{m} double" for m in ENTITY_METRICS))
 
 BOX_COLUMNS = ("game_id", "player_id", "team_id", "league_id", "season", "season_type",
                "game_date", "player_name", "min", "pts", "reb", "ast", "stl", "blk", "tov",
@@ -125,20 +124,22 @@ def _write_split(chosen: DataFrame, problems: F.Column, columns, out_dir: str) -
     """
     chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean, quarantine = split_valid(chosen, problems, columns)
-        # A loaded season without quarantined rows still replaces what an earlier load left
-        # there: a row of nulls marks it.
-        loaded = chosen.select("league_id", "season").distinct()
-        write_partitioned(loaded.join(quarantine, ["league_id", "season"], "left"), f"{out_dir}/quarantine", ["league_id", "season"])
-        write_partitioned(clean, f"{out_dir}/clean", ["league_id", "season"])
+        # A loaded season replaces what an earlier load left in both tables, even without rows now.
+        loaded = [tuple(r) for r in chosen.select("league_id", "season").distinct().collect()]
+        for rows, name in zip(split_valid(chosen, problems, columns), ("clean", "quarantine")):
+            replace_seasons(chosen.sparkSession, rows, loaded, f"{out_dir}/{name}")
     finally:
         chosen.unpersist()
 
 
+def read_clean(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The clean rows of all loads into ``out_dir``."""
+    return read_seasons(spark, f"{out_dir}/clean", schema, "game_id")
+
+
 def read_quarantine(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """The quarantined versions of a load; rows without a game only mark seasons free of them."""
-    return (spark.read.schema(f"{schema}, given_season string, reason string").parquet(f"{out_dir}/quarantine")
-            .where("game_id is not null"))
+    """The quarantined versions of all loads into ``out_dir``."""
+    return read_seasons(spark, f"{out_dir}/quarantine", f"{schema}, given_season string, reason string", "game_id")
 
 
 def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> DataFrame:
@@ -151,14 +152,14 @@ def ingest_box_scores(spark: SparkSession, box: DataFrame, out_dir: str) -> Data
     """
     chosen = latest_box_scores(box)
     _write_split(chosen, box_score_problems(chosen), BOX_COLUMNS, out_dir)
-    return spark.read.schema(BOX_SCORES).parquet(f"{out_dir}/clean").select(*BOX_COLUMNS)
+    return read_clean(spark, out_dir, BOX_SCORES)
 
 
 def ingest_team_games(spark: SparkSession, games: DataFrame, out_dir: str) -> DataFrame:
     """Load the team feed into ``out_dir/clean``; invalid results go to ``out_dir/quarantine``."""
     chosen = latest_team_games(games)
     _write_split(chosen, team_game_problems(chosen), TEAM_COLUMNS, out_dir)
-    return spark.read.schema(TEAM_GAMES).parquet(f"{out_dir}/clean").select(*TEAM_COLUMNS)
+    return read_clean(spark, out_dir, TEAM_GAMES)
 
 
 # --------------------------------------------------------------------------- season tables
@@ -203,7 +204,7 @@ def award_race_by_month(box: DataFrame, n: int = 5) -> DataFrame:
     month of the season until the player's next game.
     """
     season, metrics = ["league_id", "season"], ("pts", "reb", "ast")
-    monthly = (played_regular_season(box).withColumn("month", F.date_format("game_date", "yyyy-MM"))
+    monthly = (played_regular_season(box).withColumn("month", F.date_format(utc_date("game_date"), "yyyy-MM"))
                .groupBy(*ENTITY_KEY, "month").agg(
                    F.count(F.lit(1)).alias("gp"),
                    F.max(F.struct("game_date", "game_id", "player_name")).alias("_latest"),
@@ -276,50 +277,38 @@ def entity_minmax(stats: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- stored season table
 
-def write_entity_store(stats: DataFrame, path: str) -> None:
-    """Write player season stats partitioned by league and season, replacing only those held."""
-    write_partitioned(stats.select(*ENTITY_COLUMNS), path, ["league_id", "season"])
+def game_store(spark: SparkSession, root: str) -> SeasonStore:
+    """Clean player rows below ``root``, the latest version of each (game_id, player_id)."""
+    return SeasonStore(spark, f"{root.rstrip('/')}/box_scores", BOX_SCORES, BOX_KEY)
 
 
-def read_entity_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored player season table; rows with a null player only mark emptied seasons."""
-    return spark.read.parquet(path).where(F.col("player_id").isNotNull()).select(*ENTITY_COLUMNS)
+def clean_box_scores(box: DataFrame) -> DataFrame:
+    return normalize_box_scores(box).select(*BOX_COLUMNS)
 
 
-def upsert_entity_stats(spark: SparkSession, history: DataFrame, new_rows: DataFrame,
-                        path: str) -> DataFrame:
-    """Merge late game rows into the stored player season table at ``path``.
+def merge_entity_stats(spark: SparkSession, new_rows: DataFrame, root: str, batch_id: int = 0) -> list:
+    """Merge feed rows into the games and the player season stats stored below ``root``.
 
-    ``history`` is every feed row the store was built from, ``new_rows`` the
-    rows that arrived since.  A season is touched when a new row falls in it or
-    when a new row re-sends a game whose earlier version fell in it.  Touched
-    seasons are recomputed from all versions of the games that ever had a
-    version in them, and only their partitions are rewritten; a touched season
-    left with no player gets one all-null marker row instead of its stale rows.
-    Returns the rows touched seasons now hold.
+    Only seasons that a new row falls in, or that an earlier version of its game fell in, are
+    read, recomputed and rewritten: a correction replaces its old contribution, and a game
+    that changes season updates both.  ``batch_id`` numbers the merges into a store; repeating
+    one changes nothing.  Returns the seasons rewritten.
     """
-    cols = list(BOX_COLUMNS)
-    new_norm = normalize_box_scores(new_rows.select(*cols))
-    new_keys = new_rows.select(*BOX_KEY).distinct()
-    resent = normalize_box_scores(history.select(*cols).join(new_keys, list(BOX_KEY), "left_semi"))
-    touched = (new_norm.select("league_id", "season")
-               .unionByName(resent.select("league_id", "season")).distinct()).cache()
-    try:
-        every = history.select(*cols).unionByName(new_rows.select(*cols))
-        in_touched = join_small(normalize_box_scores(every), touched, ["league_id", "season"],
-                                "left_semi")
-        keys = in_touched.select(*BOX_KEY).distinct()
-        versions = every.join(keys, list(BOX_KEY), "left_semi")
-        played = (latest_box_scores(versions)
-                  .join(touched, ["league_id", "season"], "left_semi")
-                  .where(is_regular_season("season_type") & F.col("min").isNotNull()))
-        stats = aggregate_entity_periods(played)
-        marked = (touched.join(stats, ["league_id", "season"], "left")
-                  .select(*ENTITY_COLUMNS))
-        write_entity_store(marked, path)
-    finally:
-        touched.unpersist()
-    return read_entity_store(spark, path)
+    games = game_store(spark, root)
+    touched = games.merge(clean_box_scores(new_rows), batch_id)
+    if touched:
+        played = games.rows(touched).where(is_regular_season("season_type") & F.col("min").isNotNull())
+        replace_seasons(spark, aggregate_entity_periods(played), touched, _entity_path(root))
+    return touched
+
+
+def _entity_path(root: str) -> str:
+    return f"{root.rstrip('/')}/entity_period_stats"
+
+
+def read_entity_store(spark: SparkSession, root: str) -> DataFrame:
+    """The player season stats stored below ``root``."""
+    return read_seasons(spark, _entity_path(root), ENTITY_SCHEMA, "player_id")
 
 
 # --------------------------------------------------------------------------- reports
@@ -533,9 +522,8 @@ def run_upsert_entity_period_stats(spark: SparkSession, data_dir: str,
                                    cutoff: str = "2012-07-01 00:00:00") -> DataFrame:
     """Store the stats of rows ingested up to ``cutoff`` (UTC), then merge the later rows."""
     box = _box(spark, data_dir)
-    at = F.to_timestamp(F.lit(cutoff))
-    before, after = box.where(F.col("ingested_at") <= at), box.where(F.col("ingested_at") > at)
-    path = scratch_dir(spark, "entity_store")
-    write_entity_store(entity_period_stats(before), path)
-    upsert_entity_stats(spark, before, after, path)
-    return read_entity_store(spark, path)
+    late = F.col("ingested_at") > F.to_timestamp(F.lit(f"{cutoff}Z"))
+    root = scratch_dir(spark, "entity_store")
+    for number, rows in enumerate((box.where(~late), box.where(late))):
+        merge_entity_stats(spark, rows, root, number)
+    return read_entity_store(spark, root)

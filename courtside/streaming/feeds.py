@@ -1,7 +1,7 @@
 """Incremental versions of the feed and ballot jobs, on Structured Streaming.
 
 Each job reads its table as a file stream and merges every micro-batch in
-``foreachBatch`` into keyed Parquet stores (see ``stores``).  Progress lives in
+``foreachBatch`` into stores by season (see ``courtside.sources.season_store``).  Progress lives in
 the query's checkpoint folder and the state in the stores, and every merge
 keeps the greatest version per key, so a batch replayed after a failure, a stop
 or a restart changes nothing, and the stores after the last batch equal the
@@ -24,18 +24,9 @@ from courtside.functions.seasons import is_regular_season
 from courtside.plans import ballots as ballot_jobs
 from courtside.plans import feed
 from courtside.session import scratch_dir
+from courtside.sources.season_store import SeasonStore, path_exists, read_seasons, replace_seasons
 from courtside.sources.sinks import write_partitioned
 from courtside.sources.tables import AWARD_PAGES, BOX_SCORES, TEAM_GAMES, read_table, table_path
-from courtside.streaming.stores import (BUCKET, KeyedStore, key_bucket, path_exists,
-                                        read_derived, replace_buckets)
-
-# Hash buckets of the keyed stores: the unit a batch rewrites.
-DEFAULT_BUCKETS = 64
-
-ENTITY_SCHEMA = (
-    "league_id bigint, season string, player_id bigint, team_id bigint, player_name string, "
-    "gp bigint, min double, pts double, reb double, ast double, stl double, blk double, "
-    "fg_pct double, fg3_pct double, ft_pct double")
 TEAM_SEASON_SCHEMA = (
     "league_id bigint, season string, team_id bigint, games bigint, w bigint, l bigint, "
     "w_pct double")
@@ -91,77 +82,44 @@ class StreamPaths:
 
 # --------------------------------------------------------------------------- player feed
 
-def box_score_store(spark: SparkSession, paths: StreamPaths,
-                    buckets: int = DEFAULT_BUCKETS) -> KeyedStore:
-    """Clean player rows, one per (game_id, player_id), bucketed by player."""
-    return KeyedStore(spark, paths.store("box_scores"), BOX_SCORES, feed.BOX_KEY,
-                      "player_id", buckets)
-
-
-def _clean_box(batch: DataFrame) -> DataFrame:
-    return feed.normalize_box_scores(batch).select(*feed.BOX_COLUMNS)
-
-
 def start_ingest_box_scores(spark: SparkSession, source: DataFrame, paths: StreamPaths,
-                            buckets: int = DEFAULT_BUCKETS,
                             available_now: bool = True) -> StreamingQuery:
     """Keep the clean player table (latest version per key) current from a stream."""
-    store = box_score_store(spark, paths, buckets)
+    store = feed.game_store(spark, paths.root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(_clean_box(batch), batch_id)
+        store.merge(feed.clean_box_scores(batch), batch_id)
 
     return _start(source, handle, paths.checkpoint, available_now, "ingest_box_scores")
 
 
 def start_entity_period_stats(spark: SparkSession, source: DataFrame, paths: StreamPaths,
-                              buckets: int = DEFAULT_BUCKETS,
                               available_now: bool = True) -> StreamingQuery:
-    """Keep per (league, season, player) regular-season stats current from a stream.
-
-    The player store holds the latest version of every game row; the stats of
-    every player in a bucket the batch touched are recomputed from it, so a
-    correction replaces its old contribution, and a row that moves a game to
-    another season updates both seasons.
-    """
-    store = box_score_store(spark, paths, buckets)
-    stats_path = paths.store("entity_period_stats")
-
+    """Keep per (league, season, player) regular-season stats current from a stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.merge(_clean_box(batch), batch_id)
-        if not touched:
-            return
-        rows = store.read(touched)
-        played = rows.where(is_regular_season("season_type") & F.col("min").isNotNull())
-        stats = feed.aggregate_entity_periods(played) \
-            .withColumn(BUCKET, key_bucket("player_id", buckets))
-        replace_buckets(spark, stats, touched, stats_path)
+        feed.merge_entity_stats(spark, batch, paths.root, batch_id)
 
     return _start(source, handle, paths.checkpoint, available_now, "entity_period_stats")
 
 
 def entity_stats_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_derived(spark, paths.store("entity_period_stats"), ENTITY_SCHEMA, "player_id")
+    return feed.read_entity_store(spark, paths.root)
 
 
 # --------------------------------------------------------------------------- team feed
 
 def start_team_standings(spark: SparkSession, source: DataFrame, paths: StreamPaths,
-                         buckets: int = DEFAULT_BUCKETS,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per (league, season, team) regular-season records current from a stream."""
-    store = KeyedStore(spark, paths.store("team_games"), TEAM_GAMES, feed.TEAM_KEY,
-                       "team_id", buckets)
+    store = SeasonStore(spark, paths.store("team_games"), TEAM_GAMES, feed.TEAM_KEY)
     records_path = paths.store("team_seasons")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.merge(feed.normalize_team_games(batch).select(*feed.TEAM_COLUMNS),
                               batch_id)
-        if not touched:
-            return
-        rows = store.read(touched).where(is_regular_season("season_type"))
-        records = team_records(rows).withColumn(BUCKET, key_bucket("team_id", buckets))
-        replace_buckets(spark, records, touched, records_path)
+        if touched:
+            rows = store.rows(touched).where(is_regular_season("season_type"))
+            replace_seasons(spark, team_records(rows), touched, records_path)
 
     return _start(source, handle, paths.checkpoint, available_now, "team_standings")
 
@@ -184,8 +142,7 @@ def standings(records: DataFrame) -> DataFrame:
 
 
 def standings_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return standings(read_derived(spark, paths.store("team_seasons"), TEAM_SEASON_SCHEMA,
-                                  "team_id"))
+    return standings(read_seasons(spark, paths.store("team_seasons"), TEAM_SEASON_SCHEMA, "team_id"))
 
 
 # --------------------------------------------------------------------------- award pages
@@ -263,7 +220,7 @@ def run_stream_ingest_box_scores(spark: SparkSession, data_dir: str) -> DataFram
     paths = _paths(spark, "stream_ingest_box_scores")
     source = stream_table(spark, table_path(data_dir, "box_scores"), BOX_SCORES)
     _await(start_ingest_box_scores(spark, source, paths))
-    return box_score_store(spark, paths).rows()
+    return feed.game_store(spark, paths.root).rows()
 
 
 def run_stream_entity_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:

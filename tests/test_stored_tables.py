@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from courtside.operators.scaling import standardize
 from courtside.plans import ballots, feed
+from courtside.sources import season_store
 from courtside.sources.html_tables import page_tables
 from courtside.sources.sinks import read_csv, write_csv
 from courtside.sources.tables import BOX_SCORES, read_table
-from courtside.streaming import stores
 
 
 def test_reload_of_one_season_keeps_quarantined_rows_of_others(spark, sf0001, tmp_path):
@@ -28,21 +28,22 @@ def test_reload_of_one_season_keeps_quarantined_rows_of_others(spark, sf0001, tm
 
 
 def test_store_recovers_from_a_stop_during_its_overwrite(spark, tmp_path, monkeypatch):
-    store = stores.KeyedStore(spark, str(tmp_path / "store"), "k bigint, v string, ingested_at timestamp", ["k"], "k", 4)
-    batch = lambda v, n: spark.createDataFrame([(i, v, datetime(2024, 1, n)) for i in range(20)], store.schema)
+    store = season_store.SeasonStore(spark, str(tmp_path / "store"), "k bigint, game_id bigint, league_id bigint, season string, "
+                                     "v string, ingested_at timestamp", ["k"])
+    batch = lambda v, n: spark.createDataFrame([(i, i, 1, f"200{i % 4}", v, datetime(2024, 1, n)) for i in range(20)], store.schema)
     store.merge(batch("old", 1), 0)
-    write = stores.write_partitioned
+    write = season_store.write_partitioned
 
     def stopped(df, path, columns):
-        """Lose every bucket, as a stop after the deletion and before the new files would."""
+        """Lose every season, as a stop after the deletion and before the new files would."""
         folder = tmp_path / "store"
         folder.rename(tmp_path / "lost")
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(stores, "write_partitioned", stopped)
+    monkeypatch.setattr(season_store, "write_partitioned", stopped)
     with pytest.raises(KeyboardInterrupt):
         store.merge(batch("new", 2).where("k < 15"), 1)
-    monkeypatch.setattr(stores, "write_partitioned", write)
+    monkeypatch.setattr(season_store, "write_partitioned", write)
     for _ in range(2):
         store.merge(batch("new", 2).where("k < 15"), 1)
         assert {r.k: r.v for r in store.rows().collect()} == {i: "new" if i < 15 else "old" for i in range(20)}

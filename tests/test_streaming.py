@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtside.plans import ballots as ballot_jobs
-from courtside.plans import expected_sql
+from courtside.plans import expected_sql, feed
 from courtside.sources.tables import AWARD_PAGES, BOX_SCORES, TEAM_GAMES, read_table
 from courtside.streaming import feeds
 from tests.oracle import assert_same_rows
@@ -49,8 +49,8 @@ def _run_in_two_stops(spark, data_dir, tmp_path, table, schema, order_col, start
 def test_stream_ingest_equals_latest_versions(spark, tmp_path, request, which):
     data_dir = request.getfixturevalue(which)
     paths = _run_in_two_stops(spark, data_dir, tmp_path, "box_scores", BOX_SCORES,
-                              "ingested_at", feeds.start_ingest_box_scores, buckets=8)
-    rows = feeds.box_score_store(spark, paths, 8).rows()
+                              "ingested_at", feeds.start_ingest_box_scores)
+    rows = feed.game_store(spark, paths.root).rows()
     assert_same_rows(rows, expected_sql("latest_box_scores", "courtside.streaming"), data_dir)
 
 
@@ -58,14 +58,14 @@ def test_stream_ingest_equals_latest_versions(spark, tmp_path, request, which):
 def test_stream_entity_stats_equal_batch(spark, tmp_path, request, which):
     data_dir = request.getfixturevalue(which)
     paths = _run_in_two_stops(spark, data_dir, tmp_path, "box_scores", BOX_SCORES,
-                              "ingested_at", feeds.start_entity_period_stats, buckets=8)
+                              "ingested_at", feeds.start_entity_period_stats)
     assert_same_rows(feeds.entity_stats_sink(spark, paths), expected_sql("entity_period_stats"),
                      data_dir)
 
 
 def test_stream_standings_equal_batch(spark, tmp_path, odd):
     paths = _run_in_two_stops(spark, odd, tmp_path, "team_games", TEAM_GAMES, "ingested_at",
-                              feeds.start_team_standings, buckets=8)
+                              feeds.start_team_standings)
     assert_same_rows(feeds.standings_sink(spark, paths),
                      expected_sql("team_standings", "courtside.streaming"), odd)
 
@@ -86,8 +86,8 @@ def test_stream_ballots_equal_batch(spark, tmp_path, sf0001):
 
 def test_replayed_batch_changes_nothing(spark, tmp_path, odd):
     """Merging the same rows twice (a batch replayed after a failure) leaves the store as it was."""
-    store = feeds.box_score_store(spark, feeds.StreamPaths(str(tmp_path / "s")), 4)
-    batch = feeds._clean_box(read_table(spark, odd, "box_scores"))
+    store = feed.game_store(spark, str(tmp_path / "s"))
+    batch = feed.clean_box_scores(read_table(spark, odd, "box_scores"))
     store.merge(batch, 0)
     first = sorted(tuple(r) for r in store.rows().collect())
     store.merge(batch, 0)

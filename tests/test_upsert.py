@@ -2,11 +2,12 @@
 
 import hashlib
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from courtside.plans import feed, expected_sql
-from courtside.sources.tables import read_table
+from courtside.sources.tables import BOX_SCORES, read_table
 from tests.oracle import assert_same_rows
 
 
@@ -26,10 +27,10 @@ def _upsert_case(spark, data_dir, path, cutoff):
     box = read_table(spark, data_dir, "box_scores")
     at = F.to_timestamp(F.lit(cutoff))
     before, after = box.where(F.col("ingested_at") <= at), box.where(F.col("ingested_at") > at)
-    feed.write_entity_store(feed.entity_period_stats(before), path)
-    stored = _partition_digests(path)
-    feed.upsert_entity_stats(spark, before, after, path)
-    return before, after, stored, _partition_digests(path)
+    feed.merge_entity_stats(spark, before, path, 0)
+    stored = _partition_digests(f"{path}/entity_period_stats")
+    feed.merge_entity_stats(spark, after, path, 1)
+    return before, after, stored, _partition_digests(f"{path}/entity_period_stats")
 
 
 def test_upsert_equals_full_recompute_and_keeps_other_seasons(spark, tmp_path, sf0001):
@@ -55,3 +56,26 @@ def test_upsert_on_odd_rows(spark, tmp_path, odd):
     path = str(tmp_path / "store")
     _upsert_case(spark, odd, path, "2012-07-01 00:00:00")
     assert_same_rows(feed.read_entity_store(spark, path), expected_sql("entity_period_stats"), odd)
+
+
+def test_game_that_changes_season_updates_both(spark, tmp_path):
+    """Made-up games: one moves to another season, which leaves its old one without players."""
+    root = str(tmp_path / "store")
+
+    def rows(*games):
+        found = [(game, 1, 5, 1, season, "Regular Season", datetime(2003, 1, day), "Ann", 30.0, pts, datetime(2003, 2, day))
+                 for game, season, day, pts in games]
+        named = spark.createDataFrame(found, "game_id long, player_id long, team_id long, league_id long, season string, season_type string, "
+                                             "game_date timestamp, player_name string, min double, pts long, ingested_at timestamp")
+        return spark.createDataFrame([], BOX_SCORES).unionByName(named, allowMissingColumns=True)
+
+    assert feed.merge_entity_stats(spark, rows((1, "2000-01", 1, 10), (2, "2001-02", 1, 20), (3, "2002-03", 1, 30)), root, 0) == [
+        (1, "2000-01"), (1, "2001-02"), (1, "2002-03")]
+    before = _partition_digests(root)
+    assert feed.merge_entity_stats(spark, rows((4, "2002-03", 2, 50)), root, 1) == [(1, "2002-03")]
+    after = _partition_digests(root)
+    assert {p for p in before if "season=" in p and before[p] != after[p]} == {
+        f"{table}/league_id=1/season=2002-03" for table in ("box_scores", "entity_period_stats")}
+    assert feed.merge_entity_stats(spark, rows((1, "2001-02", 3, 40)), root, 2) == [(1, "2000-01"), (1, "2001-02")]
+    assert sorted((r.season, r.gp, r.pts) for r in feed.read_entity_store(spark, root).collect()) == [
+        ("2001-02", 2, 30.0), ("2002-03", 2, 40.0)]
