@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import scratch_dir
+
 
 def score_order(score_col: str = "composite_score",
                 tie_cols: Sequence[str] = ("player_id",)) -> list[Column]:
@@ -34,3 +36,26 @@ def rank_within_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     """Number every row of its group 1, 2, ... in ``order`` with distinct ranks."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def rank_across_tasks(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                      rank_col: str = "rank") -> DataFrame:
+    """The ranks of ``rank_within_group``, with a large group spread over many tasks.
+
+    Rows are sorted in ranges of group and ``order``.  A row's rank is its place in its
+    range plus the group's rows in the ranges before.  The sorted rows are stored first, so
+    that their places hold.
+    """
+    spark, groups = df.sparkSession, list(group_cols)
+    keys = [*[F.col(c) for c in groups], *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    path = scratch_dir(spark, "ranked")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    ranges = placed.groupBy(*groups, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select(*[F.col(c).alias(f"_{c}") for c in groups], F.col("_range").alias("_of"),
+                           (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in groups]
+    return (placed.join(ranges, [F.col("_range") == F.col("_of"), *same]).withColumn(rank_col, F.col("_place") + F.col("_shift"))
+            .select(*df.columns, rank_col))

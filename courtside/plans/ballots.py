@@ -93,14 +93,14 @@ def table_choices(pages: DataFrame) -> DataFrame:
         return F.try_element_at(F.filter("tables", wanted), F.lit(1))
 
     found = extract_page_tables(pages).select(
-        "page_id", "league_id", "season",
+        "page_id", "league_id", "season", "error",
         first(lambda t: (t["comment_no"] == 0) & has_points(t)).alias("_visible"),
         first(lambda t: (t["comment_no"] == F.col("marker_comment")) & (t["table_no"] == 1))
         .alias("_commented"))
     chosen = found.withColumn("_table", F.coalesce("_visible", "_commented")).withColumn(
         "headers", F.when(F.col("_table").isNotNull(), flatten_headers(F.col("_table.rows"))))
     return chosen.select(
-        "page_id", "league_id", "season",
+        "page_id", "league_id", "season", "error",
         F.when(F.col("_visible").isNotNull(), F.lit("visible"))
          .when(F.col("_commented").isNotNull(), F.lit("comment")).alias("source"),
         "_table.comment_no", "_table.table_no", "_table.rows", "headers",
@@ -197,21 +197,54 @@ def vote_share(pages: DataFrame, directory: DataFrame) -> DataFrame:
     Names without a directory match stay, and count in both divisors.
     """
     rows = resolve_exact(counted_ballot_rows(pages), directory, how="left")
-    sums = rows.groupBy(*PERIOD).agg(F.sum("vote_points").alias("_all"), F.max("vote_points").alias("_most"))
-    return rows.join(sums, list(PERIOD)).select(
+    # A season has one page of rows, so a window reads the pages once where a join would twice.
+    season = Window.partitionBy(*PERIOD)
+    return rows.select(
         "league_id", "season", "row_no", "player_name", F.col("resolved_id").alias("player_id"), "vote_points",
-        F.try_divide("vote_points", "_all").alias("share_of_total"), F.try_divide("vote_points", "_most").alias("share_of_winner"))
+        F.try_divide("vote_points", F.sum("vote_points").over(season)).alias("share_of_total"),
+        F.try_divide("vote_points", F.max("vote_points").over(season)).alias("share_of_winner"))
 
 
-def report_page_problems(pages: DataFrame) -> DataFrame:
-    """Log counted pages without a voting table or its required columns; returns their rows."""
-    sel = select_ballot_table(counted_fetches(pages))
-    bad = sel.where(~F.col("valid")).select("league_id", "season", "page_id")
-    n = bad.count()
+def resolve_namesakes(pages: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every counted voting row with the players of that name who were active in its season.
+
+    ``candidates`` are all players of the name when none was active; ``player_id`` is set
+    when there is only one.
+    """
+    names = directory.select("league_id", F.col("full_name").alias("player_name"), "id", "from_season", "to_season")
+    active = (F.col("from_season") <= F.col("season")) & (F.col("to_season").isNull() | (F.col("season") <= F.col("to_season")))
+    row = ["league_id", "season", "row_no", "player_name", "vote_points", "vote_first"]
+    found = counted_ballot_rows(pages).join(names, ["league_id", "player_name"], "left").groupBy(*row).agg(
+        F.sort_array(F.collect_set(F.when(active, F.col("id")))).alias("_active"), F.sort_array(F.collect_set("id")).alias("_all"))
+    candidates = F.when(F.size("_active") > 0, F.col("_active")).otherwise(F.col("_all"))
+    return found.withColumn("candidates", candidates).select(
+        *row, "candidates", F.when(F.size("candidates") == 1, F.col("candidates")[0]).alias("player_id"))
+
+
+def report_ambiguous_names(resolved: DataFrame) -> DataFrame:
+    """Log the names that several candidates share; returns their rows."""
+    unclear = resolved.where(F.size("candidates") > 1)
+    n = unclear.count()
     if n:
-        sample = [(r.league_id, r.season, r.page_id) for r in
-                  bad.orderBy("league_id", "season").limit(10).collect()]
-        log.warning("%d counted page(s) have no usable voting table, e.g. %s", n, sample)
+        sample = [(r.league_id, r.season, r.player_name) for r in unclear.orderBy("league_id", "season", "row_no").limit(10).collect()]
+        log.warning("%d voted name(s) stay ambiguous, e.g. %s", n, sample)
+    return unclear
+
+
+def report_page_problems(pages: DataFrame) -> DataFrame:
+    """Log and return league-seasons without usable votes: (league_id, season, page_id, problem).
+
+    The problem is ``no_content`` where every fetch failed, ``no_table`` or ``missing_columns``
+    where the counted page lacks them, or the error that stopped its parsing.
+    """
+    choices = table_choices(counted_fetches(pages))
+    needed = F.col("player_col").isNotNull() & F.col("pts_col").isNotNull()
+    problem = F.coalesce("error", F.when(F.col("source").isNull(), "no_table").when(~needed, "missing_columns"))
+    unread = pages.groupBy(*PERIOD).agg(F.count_if((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("_read")) \
+        .where("_read = 0").select(*PERIOD, F.lit(None).cast("bigint").alias("page_id"), F.lit("no_content").alias("problem"))
+    bad = choices.select(*PERIOD, "page_id", problem.alias("problem")).where("problem is not null").union(unread).cache()
+    for r in bad.groupBy("problem").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PERIOD)).alias("first")).limit(20).collect():
+        log.warning("%d league-season(s) without usable votes (%s), e.g. %s", r.n, r.problem, tuple(r["first"]))
     return bad
 
 
@@ -381,6 +414,16 @@ def run_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_share(_pages(spark, data_dir), _directory(spark, data_dir))
 
 
+def run_resolve_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each voted name to the namesake active in its season, and log the unclear ones."""
+    resolved = resolve_namesakes(_pages(spark, data_dir), _directory(spark, data_dir))
+    path = scratch_dir(spark, "namesakes")
+    resolved.write.parquet(path)
+    resolved = spark.read.schema(resolved.schema).parquet(path)
+    report_ambiguous_names(resolved)
+    return resolved
+
+
 def run_namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return namesake_groups(_directory(spark, data_dir))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import file_stem
-from courtside.operators.ranking import rank_within_group, score_order, top_n_per_group
+from courtside.operators.ranking import rank_across_tasks, score_order, top_n_per_group
 from courtside.operators.scaling import minmax_by_period, row_mean
 from courtside.operators.small import join_small
 from courtside.plans import ballots as ballot_jobs
@@ -129,7 +129,7 @@ def top_n_per_period(features: DataFrame, n: int = 5) -> DataFrame:
 
 def period_score_ranking(features: DataFrame) -> DataFrame:
     """Every feature row ranked within its league-season by composite score."""
-    ranked = rank_within_group(features, PERIOD, score_order("composite_score", ROW_TIES))
+    ranked = rank_across_tasks(features, PERIOD, score_order("composite_score", ROW_TIES))
     return ranked.select("league_id", "season", F.col("rank").cast("int"), "player_id",
                          "composite_score")
 
@@ -258,7 +258,9 @@ class Inputs:
 
     @property
     def labels(self) -> DataFrame:
-        return build_labels(self.entities, self.ballots)
+        # Labels need no cleaned metrics, only the rows.
+        rows = self._entities if self._entities is not None else provider.stack_player_files(self.files)
+        return build_labels(rows, self.ballots)
 
 
 class GameInputs:

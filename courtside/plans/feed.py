@@ -18,7 +18,7 @@ from courtside.functions.seasons import (canonical_season_type, filled_season,
                                          is_regular_season, season_of_date, utc_date)
 from courtside.functions.text import clean_name
 from courtside.operators.ranking import score_order, top_n_per_group
-from courtside.operators.scaling import (approx_group_medians, impute_median,
+from courtside.operators.scaling import (impute_median,
                                          minmax_by_period, row_mean, standardize)
 from courtside.operators.versions import distinct_versions, latest_version
 from courtside.session import scratch_dir
@@ -47,6 +47,10 @@ TEAM_COLUMNS = ("game_id", "team_id", "league_id", "season", "season_type", "gam
 GROUP_COLUMNS = ("league_id", "season", "team_id", "games", "w", "l", "w_pct", "off_rating",
                  "def_rating", "net_rating")
 
+# Sketches of this size keep a median's rank within about 0.4% of the rows.
+SKETCH_SIZE = 800
+SKETCH_SCHEMA = "league_id bigint, season string, metric string, n_values bigint, sketch binary"
+
 DAY_MICROS = 86_400 * 1_000_000
 LATE_DAYS = 30
 
@@ -264,9 +268,29 @@ def standardize_entity_stats(stats: DataFrame) -> DataFrame:
     return standardize(impute_entity_medians(stats), ["league_id"], ENTITY_METRICS)
 
 
-def approx_league_medians(stats: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate per-league medians of the per-game metrics (rank error below n/accuracy)."""
-    return approx_group_medians(stats, ["league_id"], ENTITY_METRICS, accuracy)
+def store_season_sketches(stats: DataFrame, path: str, seasons: list | None = None) -> None:
+    """Store a sketch of each metric's values for every league-season of ``stats``, replacing only those.
+
+    ``seasons`` may name more that are to be replaced, as they have lost their rows.
+    """
+    entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ENTITY_METRICS])
+    sketches = (stats.select("league_id", "season", F.inline(entries)).groupBy("league_id", "season", "metric").agg(
+        F.count("value").alias("n_values"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+    found = [tuple(r) for r in stats.select("league_id", "season").distinct().collect()]
+    if found or seasons:
+        replace_seasons(stats.sparkSession, sketches, sorted({*found, *(seasons or [])}), path)
+
+
+def approx_league_medians(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate per-league medians of the per-game metrics, from the stored season sketches.
+
+    A median's rank is off by less than 1% of the league's rows.
+    """
+    held = F.col("n_values") > 0
+    leagues = read_seasons(spark, path, SKETCH_SCHEMA, "metric").groupBy("league_id", "metric").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_double(F.when(held, F.col("sketch"))).alias("_sketch"))
+    return leagues.select("league_id", "metric", "n_values",
+                          F.when(held, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5))).alias("median"))
 
 
 def entity_minmax(stats: DataFrame) -> DataFrame:
@@ -478,7 +502,9 @@ def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_approx_league_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_league_medians(entity_period_stats(_box(spark, data_dir)))
+    path = scratch_dir(spark, "season_sketches")
+    store_season_sketches(stored_entity_stats(spark, data_dir), path)
+    return approx_league_medians(spark, path)
 
 
 def run_minmax_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ DEFAULT_PARAMS = {"rounds": 100, "depth": 5, "rate": 0.01, "subsample": 0.6}
 
 # Columns that identify a row rather than describe it; everything else numeric is a feature.
 ID_COLUMNS = ("player_id", "player_name", "season", "league_id", "file_path", "line_no")
-LABEL_COLUMNS = ("award_class", "award_enc", "rank")
+LABEL_COLUMNS = ("award_class", "award_enc", "rank", "place", "in_training")
 CLASS_NAMES = {3: "p_winner", 2: "p_runner_up", 1: "p_third", 0: "p_out"}
 CODES = (0, 1, 2, 3)
 
@@ -89,9 +89,16 @@ def feature_names(df: DataFrame) -> list[str]:
 
 def labelled_contenders(features: DataFrame, labels: DataFrame, maps: DataFrame, n: int = 5,
                         map_id: int = 1, key_cols=("file_path", "line_no"), ties=feat.ROW_TIES) -> DataFrame:
-    """Each league-season's top n feature rows with rank, class and code, cut before the join."""
-    top = top_n_per_group(features, ["league_id", "season"], score_order("composite_score", ties), n)
-    return encode_labels(top.join(labels.select(*key_cols, "award_class"), list(key_cols), "inner"), maps, map_id)
+    """Each league-season's top n feature rows with place, class and code, cut before the join.
+
+    A player with several podium places has a row for each.  ``rank`` counts these rows, and
+    ``in_training`` marks the first n of them; ``place`` is the contender's own.
+    """
+    period, order = ["league_id", "season"], score_order("composite_score", ties)
+    top = top_n_per_group(features, period, order, n, "place")
+    labelled = top.join(labels.select(*key_cols, "award_class"), list(key_cols), "inner")
+    ranked = rank_within_group(labelled, period, [F.col("place"), F.desc("award_class")])
+    return encode_labels(ranked.withColumn("in_training", F.col("rank") <= n), maps, map_id)
 
 
 def training_set(features: DataFrame, labels: DataFrame, maps: DataFrame, league_id: int,
@@ -101,7 +108,7 @@ def training_set(features: DataFrame, labels: DataFrame, maps: DataFrame, league
     if past.isEmpty():
         raise NoHistory(f"league {league_id} has no season before {season} to train on")
     rows = labelled_contenders(past, labels, maps, n, map_id)
-    return rows.select("league_id", "season", F.col("rank").cast("int"), "player_id",
+    return rows.where("in_training").select("league_id", "season", F.col("rank").cast("int"), "player_id",
                        "award_class", "award_enc", "composite_score")
 
 
@@ -115,7 +122,7 @@ FITTED = ("league_id bigint, season string, award_enc int, train_rows bigint, n_
 
 def _fit(rows: pd.DataFrame, params: dict, rounds: int, seed: int):
     """The model of one target's earlier seasons, in an order that rows' arrival cannot change."""
-    past = rows[rows.season < rows.target].sort_values(["season", "rank"])
+    past = rows[(rows.season < rows.target) & rows.in_training].sort_values(["season", "rank"])
     if past.empty:
         return past, None
     x = np.nan_to_num(np.stack(past.x.to_numpy()).astype(float), nan=MISSING)
@@ -126,7 +133,7 @@ def _fit(rows: pd.DataFrame, params: dict, rounds: int, seed: int):
 def _by_target(contenders: DataFrame, names: list[str], targets: DataFrame, settings: int) -> DataFrame:
     """Rows each target needs, spread over tasks; there is one group per target and setting."""
     x = F.array(*[F.col(c).cast("double") for c in names])
-    rows = contenders.select("league_id", "season", F.col("rank").cast("int").alias("rank"), "player_id", "player_name",
+    rows = contenders.select("league_id", "season", "rank", "place", "in_training", "player_id", "player_name",
                              "award_enc", x.alias("x"))
     tasks = contenders.sparkSession.sparkContext.defaultParallelism * 4
     return (rows.join(targets.select("league_id", F.col("season").alias("target")), "league_id")
@@ -152,7 +159,8 @@ def forecast_targets(contenders: DataFrame, names: list[str], targets: DataFrame
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         numbers = groups[int(rows.setting.iloc[0])]
         past, model = _fit(rows, points[numbers[0]], max(points[i]["rounds"] for i in numbers), seed)
-        now = rows[rows.season == rows.target].sort_values("rank")
+        now = rows[rows.season == rows.target].sort_values("rank").drop_duplicates("place")
+        now = now.assign(rank=now.place)
         if model is None or now.empty:
             return pd.DataFrame(columns=columns)
         x = np.nan_to_num(np.stack(now.x.to_numpy()).astype(float), nan=MISSING)
@@ -223,7 +231,7 @@ def probabilities(fc: Forecast) -> DataFrame:
     return fc.scored.select("rank", "player_id", "player_name", *[F.col(f"p{c}") for c in CODES])
 
 
-def probability_table(fc: Forecast, maps: DataFrame, map_id: int = 1) -> DataFrame:
+def class_chances(maps: DataFrame, map_id: int = 1) -> list:
     """One column per decoded class (named by the class) holding the probability of its code."""
     inv = {r.code: r["class"] for r in inverse_map(maps, map_id).collect()}
     cols = []
@@ -231,15 +239,25 @@ def probability_table(fc: Forecast, maps: DataFrame, map_id: int = 1) -> DataFra
         codes = [code for code, c in inv.items() if c == cls]
         value = F.col(f"p{codes[0]}") if codes else F.lit(0.0)
         cols.append(value.alias(str(cls)))
-    return fc.scored.select("player_id", "player_name", *cols)
+    return cols
+
+
+def probability_table(fc: Forecast, maps: DataFrame, map_id: int = 1) -> DataFrame:
+    return fc.scored.select("player_id", "player_name", *class_chances(maps, map_id))
+
 
+def ranked_contenders(fc: Forecast, maps: DataFrame, map_id: int = 1) -> DataFrame:
+    """The probability table by winning probability (class 3), descending.
+
+    Ties go by player id, then by contender place: a player listed twice has two rows.
+    """
+    table = fc.scored.select(F.col("rank").alias("_place"), "player_id", "player_name", *class_chances(maps, map_id))
+    ranked = rank_within_group(table.withColumn("_all", F.lit(1)), ["_all"], [F.desc("3"), "player_id", "_place"])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
-def leaderboard(table: DataFrame) -> DataFrame:
-    """Contenders by winning probability (class 3), descending; ties by id."""
-    ranked = rank_within_group(table.withColumn("_all", F.lit(1)), ["_all"],
-                               [F.col("3").desc(), F.col("player_id").asc()])
-    return ranked.select(F.col("rank").cast("int"), "player_id", "player_name",
-                         F.col("3").alias("p_winner"))
+
+def leaderboard(ranked: DataFrame) -> DataFrame:
+    return ranked.select("rank", "player_id", "player_name", F.col("3").alias("p_winner"))
 
 
 def top_pick(board: DataFrame, league_id: int, season: str) -> DataFrame:
@@ -251,13 +269,10 @@ def top_pick(board: DataFrame, league_id: int, season: str) -> DataFrame:
 def forecast_report(fc: Forecast, maps: DataFrame, map_id: int = 1,
                     with_names: bool = True) -> DataFrame:
     """Pick, leaderboard and class breakdown of one forecast in one table."""
-    table = probability_table(fc, maps, map_id)
-    board = leaderboard(table).drop("p_winner")
-    out = board.join(table, ["player_id", "player_name"], "inner")
     cols = [F.col("rank"), "player_id"] + (["player_name"] if with_names else []) + \
            [F.col(str(c)).alias(CLASS_NAMES[c]) for c in (3, 2, 1, 0)] + \
            [(F.col("rank") == 1).alias("is_pick")]
-    return out.select(*cols)
+    return ranked_contenders(fc, maps, map_id).select(*cols)
 
 
 def display_report(report: DataFrame) -> DataFrame:
@@ -274,7 +289,7 @@ def winners_of(ballots: DataFrame) -> DataFrame:
 
 
 def pick_row(fc: Forecast, maps: DataFrame, map_id: int) -> DataFrame:
-    board = leaderboard(probability_table(fc, maps, map_id))
+    board = leaderboard(ranked_contenders(fc, maps, map_id))
     return top_pick(board, fc.league_id, fc.season)
 
 
@@ -368,7 +383,7 @@ def run_probability_leaderboard(spark: SparkSession, data_dir: str, league_id: i
                                 seed: int = 7,
         params: dict | None = None) -> DataFrame:
     fc = _forecast(spark, data_dir, league_id, season, n, map_id, seed, params)
-    return leaderboard(probability_table(fc, _maps(spark, data_dir), map_id))
+    return leaderboard(ranked_contenders(fc, _maps(spark, data_dir), map_id))
 
 
 def run_top_pick(spark: SparkSession, data_dir: str, league_id: int = 1,
@@ -479,6 +494,38 @@ def run_feature_importance(spark: SparkSession, data_dir: str, n: int = 5, map_i
         "league_id", "season", "award_enc", F.element_at(F.array(*map(F.lit, names)), F.col("feature") + 1).alias("feature"), "importance")
 
 
+# --------------------------------------------------------------------------- before the vote
+
+def forecast_before_vote(features: DataFrame, labels: DataFrame, ballots: DataFrame, maps: DataFrame, n: int = 5,
+                         map_id: int = 1, seed: int = 7, params: dict | None = None) -> DataFrame:
+    """Forecast every league's latest season without its ballots.
+
+    ``features`` has no votes in it.  The model learns from the contenders of the league's
+    earlier seasons that were voted on, and from no vote column; leagues without such a
+    season are left out.
+    """
+    feat.check_contender_count(n)
+    latest = features.groupBy("league_id").agg(F.max("season").alias("latest"))
+    voted = ballots.select("league_id", "season").distinct().join(latest, "league_id").where("season < latest")
+    targets = voted.select("league_id", F.col("latest").alias("season")).distinct()
+    used = voted.select("league_id", "season").union(targets)
+    contenders = stored_contenders(join_small(features, used, ["league_id", "season"], "left_semi"), labels, maps, n, map_id)
+    names = [c for c in feature_names(features) if not c.startswith("vote_")]
+    scored = forecast_targets(contenders, names, targets, seed, [params or {}]).withColumn("p_winner", winning_chance(maps, map_id))
+    scores = contenders.select("league_id", "season", F.col("place").cast("int").alias("rank"), "composite_score").distinct()
+    best = F.row_number().over(Window.partitionBy("league_id").orderBy(F.desc("p_winner"), "rank")) == 1
+    return scored.join(scores, ["league_id", "season", "rank"]).select(
+        "league_id", "season", "rank", "player_id", "player_name", "composite_score", "p_winner", best.alias("is_pick"))
+
+
+def run_forecast_before_vote(spark: SparkSession, data_dir: str, n: int = 5, map_id: int = 1, seed: int = 7,
+                             params: dict | None = None) -> DataFrame:
+    inputs = feat.Inputs(spark, data_dir)
+    unvoted = feat.write_feature_table(spark, feat.assemble_features(inputs.entities, inputs.groups, None),
+                                       scratch_dir(spark, "unvoted_features"))
+    return forecast_before_vote(unvoted, inputs.labels, inputs.ballots, _maps(spark, data_dir), n, map_id, seed, params)
+
+
 # --------------------------------------------------------------------------- parameter search
 
 # Settings tried by the parameter search, every combination: rounds, tree depth,
@@ -545,3 +592,39 @@ def run_parameter_search(spark: SparkSession, data_dir: str, folds: int = 1, n:
     inputs = feat.Inputs(spark, data_dir)
     return parameter_search(inputs.features, inputs.labels, inputs.ballots, _maps(spark, data_dir),
                             None, folds, n, map_id, seed)
+
+
+# --------------------------------------------------------------------------- tuned forecast
+
+def choose_settings(features: DataFrame, labels: DataFrame, ballots: DataFrame, maps: DataFrame, league_id: int, season: str,
+                    grid: list[dict], n: int = 5, map_id: int = 1, seed: int = 7) -> dict:
+    """The grid entry with the lowest mean log loss over the league's voted seasons before ``season``.
+
+    Every such season with an earlier one to learn from is held out in turn.  Ties go by grid
+    order; without any such season the default settings win.
+    """
+    own = (F.col("league_id") == league_id) & (F.col("season") < season)
+    past = features.where(own)
+    held_out = backtest_targets(past, ballots.where(own))
+    if held_out.isEmpty():
+        return DEFAULT_PARAMS
+    contenders = stored_contenders(past, labels, maps, n, map_id)
+    scored = forecast_targets(contenders, feature_names(features), held_out, seed, grid)
+    p_true = F.element_at(F.array(*[F.col(f"p{c}") for c in CODES]), F.col("award_enc") + 1)
+    by_season = scored.groupBy("point", "season").agg(F.avg(-F.log(F.greatest(p_true, F.lit(1e-15)))).alias("loss"))
+    best = by_season.groupBy("point").agg(F.avg("loss").alias("loss")).orderBy("loss", "point").head()
+    return {**DEFAULT_PARAMS, **grid[best.point]} if best else DEFAULT_PARAMS
+
+
+def run_tuned_forecast(spark: SparkSession, data_dir: str, league_id: int = 1, season: str | None = None, n: int = 5,
+                       map_id: int = 1, seed: int = 7, grid: list[dict] | None = None) -> DataFrame:
+    """Forecast one league-season with settings chosen on its earlier seasons."""
+    feat.check_contender_count(n)
+    inputs, maps = feat.Inputs(spark, data_dir), _maps(spark, data_dir)
+    season = _target(inputs, league_id, season)
+    chosen = choose_settings(inputs.features, inputs.labels, inputs.ballots, maps, league_id, season,
+                             grid or grid_points(SEARCH_GRID), n, map_id, seed)
+    fc = forecast_one(inputs.features, inputs.labels, maps, league_id, season, n, map_id, seed, chosen)
+    return leaderboard(ranked_contenders(fc, maps, map_id)).select(
+        "*", (F.col("rank") == 1).alias("is_pick"), F.lit(chosen["rounds"]).alias("rounds"), F.lit(chosen["depth"]).alias("max_depth"),
+        F.lit(float(chosen["rate"])).alias("learning_rate"), F.lit(float(chosen["subsample"])).alias("subsample"))

@@ -17,7 +17,7 @@ from courtside.functions.seasons import file_stem
 from courtside.operators.scaling import impute_median, standardize
 from courtside.session import scratch_dir
 from courtside.sources.csv_bodies import as_bigint, as_double, cell, csv_records, csv_summary
-from courtside.sources.files import read_stat_folder, write_bodies
+from courtside.sources.files import folder_records, write_bodies
 from courtside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -94,6 +94,10 @@ def check_files(files: DataFrame, kind: str, wanted_headers) -> None:
         sample = [r.file_path for r in s.where(header_only).select("file_path")
                   .orderBy("file_path").limit(10).collect()]
         log.warning("%d %s file(s) hold only a header, e.g. %s", row.header_only, kind, sample)
+    _check_content(row, kind, wanted_headers)
+
+
+def _check_content(row, kind: str, wanted_headers) -> None:
     absent = [h for i, h in enumerate(wanted_headers) if not row[f"has_{i}"]]
     if absent:
         log.warning("%s metric(s) absent from every %s file: %s", len(absent), kind, absent)
@@ -114,7 +118,10 @@ def stack_player_files(files: DataFrame, check: bool = True) -> DataFrame:
     The season comes from the file name and replaces any SEASON column; metrics
     absent from a file or unreadable in a cell are null; repeated records stay.
     """
-    records = file_records(_files_of_kind(files, "players", PLAYER_METRIC_HEADERS, check))
+    return player_rows(file_records(_files_of_kind(files, "players", PLAYER_METRIC_HEADERS, check)))
+
+
+def player_rows(records: DataFrame) -> DataFrame:
     return records.select(
         "file_path", "line_no", "league_id", "season",
         as_bigint(cell("PLAYER_ID")).alias("player_id"),
@@ -125,7 +132,10 @@ def stack_player_files(files: DataFrame, check: bool = True) -> DataFrame:
 
 def stack_team_files(files: DataFrame, check: bool = True) -> DataFrame:
     """All team files as one table of wins, win rate and ratings; nothing is filled."""
-    records = file_records(_files_of_kind(files, "teams", TEAM_METRIC_HEADERS, check))
+    return team_rows(file_records(_files_of_kind(files, "teams", TEAM_METRIC_HEADERS, check)))
+
+
+def team_rows(records: DataFrame) -> DataFrame:
     return records.select(
         "file_path", "line_no", "league_id", "season",
         as_bigint(cell("TEAM_ID")).alias("team_id"),
@@ -145,8 +155,12 @@ def clean_entity_stats(spark: SparkSession, files: DataFrame, out_dir: str) -> D
     first, so the medians, the moments and the final rows all read Parquet
     instead of parsing the CSV texts again.
     """
+    return _clean_stacked(spark, stack_player_files(files), out_dir)
+
+
+def _clean_stacked(spark: SparkSession, stacked: DataFrame, out_dir: str) -> DataFrame:
     stacked_dir = f"{out_dir.rstrip('/')}_stacked"
-    stack_player_files(files).write.mode("overwrite").parquet(stacked_dir)
+    stacked.write.mode("overwrite").parquet(stacked_dir)
     clean = clean_entity_rows(spark.read.parquet(stacked_dir))
     clean.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -161,11 +175,24 @@ def clean_group_stats(spark: SparkSession, files: DataFrame, out_dir: str) -> Da
 def clean_stats_from_folder(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Clean the season files below ``root``: teams to ``out_dir/teams``, players to ``out_dir/players``.
 
-    League, kind and season come from each file's path.  Returns the player table.
+    League, kind and season come from each file's path.  Spark's own CSV reader parses the
+    files, once for both tables.  Returns the player table.
     """
-    files = read_stat_folder(spark, root)
-    clean_group_stats(spark, files, f"{out_dir}/teams")
-    return clean_entity_stats(spark, files, f"{out_dir}/players")
+    path = f"{out_dir}/records"
+    folder_records(spark, root).withColumn("season", file_stem("file_path")).write.mode("overwrite").parquet(path)
+    records = spark.read.parquet(path)
+    for kind, wanted in (("teams", TEAM_METRIC_HEADERS), ("players", PLAYER_METRIC_HEADERS)):
+        own = records.where(F.col("kind") == kind)
+        row = own.agg(
+            F.count_if(F.col("line_no") > 0).alias("records"), F.count_if(F.col("line_no") == 0).alias("files"),
+            F.count_if(F.col("line_no") == 1).alias("filled"),
+            *[F.coalesce(F.max(F.array_contains("header", h)), F.lit(False)).alias(f"has_{i}") for i, h in enumerate(wanted)]).first()
+        if row.files > row.filled:
+            log.warning("%d %s file(s) hold only a header", row.files - row.filled, kind)
+        _check_content(row, kind, wanted)
+    data = records.where(F.col("line_no") > 0)
+    team_rows(data.where("kind = 'teams'")).write.mode("overwrite").parquet(f"{out_dir}/teams")
+    return _clean_stacked(spark, player_rows(data.where("kind = 'players'")), f"{out_dir}/players")
 
 
 def materialize_stat_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:

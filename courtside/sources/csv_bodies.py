@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+# Provider cells can hold long reports; the parser's own limit is 131,072 characters.
+csv.field_size_limit(2**31 - 1)
+
 RECORD_SCHEMA = StructType([
     StructField("file_path", StringType()),
     StructField("league_id", LongType()),

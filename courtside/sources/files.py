@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,6 +22,9 @@ WRITTEN_SCHEMA = StructType([
     StructField("bytes_written", LongType()),
 ])
 
+FOLDER_SCHEMA = ("file_path string, league_id bigint, kind string, line_no int, header array<string>, "
+                 "cells array<string>")
+
 
 def _arrow_uri(uri: str) -> str:
     if uri.startswith("file:") and not uri.startswith("file://"):
@@ -65,16 +68,27 @@ def write_bodies(files: DataFrame, root: str) -> DataFrame:
     return files.select("file_path", "body").mapInArrow(_writer(root), WRITTEN_SCHEMA)
 
 
-def read_stat_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``raw/<league>/<kind>/<season>.csv`` under ``root``, one row each.
+def folder_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the CSV files ``raw/<league>/<kind>/<season>.csv`` under ``root``.
 
-    Columns: file_path (from ``raw`` on), league_id, kind, body.  Other files are left out.
+    Columns: file_path (from ``raw`` on), league_id, kind, line_no, header, cells; line 0 is
+    the header itself.  Other files are left out, and so are empty ones.  Headers may differ
+    between files: all are read in one scan as rows of texts, as wide as the widest record,
+    and each file's first row is its header.  An empty cell is an empty text.
     """
-    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").load(root)
-             .select(F.regexp_extract("path", r"/(raw/[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
-                     F.decode("content", "UTF-8").alias("body"))
-             .where("file_path <> ''"))
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    width = spark.read.options(**options).text(root).agg(F.max(F.regexp_count("value", F.lit(",")))).head()[0]
+    if width is None:
+        return spark.createDataFrame([], f"{FOLDER_SCHEMA}")
+    columns = [f"_c{i}" for i in range(width + 1)]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**options)
+            .options(multiLine=True, escape='"').csv(root)
+            .select(F.regexp_extract("_metadata.file_path", r"/(raw/[^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
+                    F.array(*[F.coalesce(c, F.lit("")) for c in columns]).alias("cells"),
+                    F.monotonically_increasing_id().alias("_place"))
+            .where("file_path <> ''").repartitionByRange("file_path"))
+    # A file is read by one task from top to bottom, so its places rise.
+    in_file = Window.partitionBy("file_path").orderBy("_place")
     part = F.split("file_path", "/")
-    return found.select("file_path", part[1].try_cast("bigint").alias("league_id"),
-                        part[2].alias("kind"), "body")
+    return rows.select("file_path", part[1].try_cast("bigint").alias("league_id"), part[2].alias("kind"),
+                       (F.row_number().over(in_file) - 1).alias("line_no"), F.first("cells").over(in_file).alias("header"), "cells")

@@ -79,7 +79,9 @@ def test_folder_of_season_files_gives_the_clean_table(spark, files, tmp_path):
     got = provider.clean_stats_from_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     want = provider.clean_entity_stats(spark, files, str(tmp_path / "table"))
     assert got.schema == want.schema
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    # Sums over rows in another order differ in their last digits.
+    digits = lambda df: sorted(repr([round(x, 12) if isinstance(x, float) else x for x in r]) for r in df.collect())
+    assert digits(got) == digits(want)
     assert [r.w for r in spark.read.parquet(str(tmp_path / "out/teams")).collect()] == [50.0]
 
 
