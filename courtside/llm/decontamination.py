@@ -3,13 +3,13 @@
 Texts become sequences of word numbers.  Of every ``WINDOW - GRAM + 1`` consecutive word
 k-grams the one with the smallest hash is a fingerprint, so two texts that share
 ``WINDOW`` consecutive words always share a fingerprint there.  Every fingerprint that a
-document has in common with a benchmark item is extended word by word, and only full
-windows of equal words count.  Items shorter than a window are matched whole.
+document has in common with the benchmark is extended to the windows around it, and only
+full windows of equal words count.  A window that occurs often is kept and found once.  Items shorter than a window are matched whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, repeat
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.chunks import bounded_slices, byte_texts, read_corpus
+from courtside.llm.terms import unique_pairs
 
 WINDOW = 13
 GRAM = 5
@@ -48,6 +49,14 @@ def _gram_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def _position(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands among the sorted ones, or -1."""
+    if not len(sorted_values):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return np.where(sorted_values[at] == wanted, at, -1)
+
+
 def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     """Positions that hold the smallest hash of some ``width`` consecutive ones."""
     if len(hashes) < width:
@@ -57,6 +66,22 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(padded, width).max(1) == hashes)
 
 
+@dataclass
+class DistinctWindows:
+    """The distinct windows of one size, however often and in how many items each occurs.
+
+    ``grams`` are the fingerprints' hashes and ``hashes`` those of the windows, both sorted.
+    ``place`` has an occurrence of each window, and ``items[first[i]:first[i + 1]]`` the items
+    that have window i.
+    """
+
+    grams: np.ndarray
+    hashes: np.ndarray
+    place: np.ndarray
+    items: np.ndarray
+    first: np.ndarray
+
+
 @dataclass
 class PassageIndex:
     """Fingerprints of one block of benchmark items.
@@ -68,8 +93,7 @@ class PassageIndex:
     names: list[str]
     vocabulary: dict[bytes, int] = field(default_factory=dict)
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    windows_of: dict[int, DistinctWindows] = field(default_factory=dict)
 
     @classmethod
     def build(cls, items: Iterable[tuple[str, bytes]]) -> PassageIndex:
@@ -80,44 +104,53 @@ class PassageIndex:
         ids = [[number.setdefault(w, len(number) + 1) for w in text] + [-1] for text in texts]
         index.ids = np.fromiter(chain.from_iterable(ids), np.int64)
         sizes = np.array([len(x) for x in ids], np.int64)
-        index.item = np.repeat(np.arange(len(ids)), sizes)
+        item = np.repeat(np.arange(len(ids)), sizes)
         start = np.cumsum(sizes) - sizes
-        for size in np.unique(np.minimum(sizes - 1, WINDOW)):
+        for size in np.unique(np.minimum(sizes - 1, WINDOW)).tolist():
             if size < WINDOW:
                 at = start[sizes - 1 == size]
-                hashes = _gram_hashes(index.ids, int(size))[at]
+                grams = _gram_hashes(index.ids, size)[at]
             else:
-                every = _gram_hashes(index.ids, GRAM)
-                at = winnow(every, WINDOW - GRAM + 1)
-                at = at[(sizes[index.item[at]] > WINDOW)]
-                hashes = every[at]
-            order = np.argsort(hashes, kind="stable")
-            index.keys[int(size)] = hashes[order], at[order]
+                grams = _gram_hashes(index.ids, GRAM)
+                grams = grams[winnow(grams, WINDOW - GRAM + 1)]
+                at = np.arange(max(0, len(index.ids) - WINDOW + 1))
+                at = at[(sizes[item[at]] > WINDOW) & (item[at] == item[at + WINDOW - 1]) & (index.ids[at + WINDOW - 1] >= 0)]
+            index.windows_of[size] = index._distinct(size, at, item[at], np.unique(grams))
         return index
 
-    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and size of every benchmark window in ``ids``, and the item it is from."""
-        found = [(np.zeros(0, np.int64),) * 3]
-        for size, (keys, places) in self.keys.items():
+    def _distinct(self, size: int, at: np.ndarray, item: np.ndarray, grams: np.ndarray) -> DistinctWindows:
+        hashes, place, of = np.unique(_gram_hashes(self.ids, size)[at], return_index=True, return_inverse=True)
+        place = at[place]
+        if any((self.ids[at + k] != self.ids[place[of] + k]).any() for k in range(size)):
+            raise ValueError("two benchmark windows share a hash; search the benchmark in smaller blocks")
+        pairs = np.unique(of * len(self.names) + item)
+        first = np.searchsorted(pairs, np.arange(len(hashes) + 1) * len(self.names))
+        return DistinctWindows(grams, hashes, place, pairs % max(len(self.names), 1), first)
+
+    def windows(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each window size the starts of all benchmark windows in ``ids``, and their numbers."""
+        for size, known in self.windows_of.items():
             gram = GRAM if size == WINDOW else size
             hashes = _gram_hashes(ids, gram)
             at = winnow(hashes, WINDOW - GRAM + 1) if size == WINDOW else np.arange(len(hashes))
             at = at[(ids[at] > 0) & (ids[at + gram - 1] > 0)]
-            low, high = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
-            count = high - low
-            here = np.repeat(at, count)
-            nth = np.arange(len(here)) - np.repeat(np.cumsum(count) - count, count)
-            there = places[np.repeat(low, count) + nth]
-            reach = size - gram
-            for back in range(reach + 1):
-                a, b = here - back, there - back
-                fits = (a >= 0) & (b >= 0) & (a + size <= len(ids)) & (b + size <= len(self.ids))
-                a, b = a[fits], b[fits]
-                for k in range(size):
-                    same = ids[a + k] == self.ids[b + k]
-                    a, b = a[same], b[same]
-                found.append((a, np.full(len(a), size), self.item[b]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+            at = at[_position(known.grams, hashes[at]) >= 0]
+            starts = np.unique((at[:, None] - np.arange(size - gram + 1)).ravel())
+            starts = starts[(starts >= 0) & (starts + size <= len(ids))]
+            number = _position(known.hashes, _gram_hashes(ids, size)[starts]) if len(starts) else starts
+            starts, number = starts[number >= 0], number[number >= 0]
+            for k in range(size):
+                same = ids[starts + k] == self.ids[known.place[number] + k]
+                starts, number = starts[same], number[same]
+            yield size, starts, number
+
+    def items_in(self, size: int, text: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of text and item for windows found in texts."""
+        known = self.windows_of[size]
+        text, number = unique_pairs(text, number, max(len(known.hashes), 1))
+        count = known.first[number + 1] - known.first[number]
+        nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        return unique_pairs(np.repeat(text, count), known.items[np.repeat(known.first[number], count) + nth], max(len(self.names), 1))
 
 
 def _search(index: PassageIndex, text_name: str = "text"):
@@ -132,21 +165,21 @@ def _search(index: PassageIndex, text_name: str = "text"):
             known = np.fromiter(map(index.vocabulary.get, chain.from_iterable(found), repeat(0)),
                                 np.int64, int(sizes.sum()))
             ids[np.arange(len(known)) + np.repeat(np.arange(len(sizes)), sizes)] = known
-            at, size, item = index.windows(ids)
-            edge = np.bincount(at, minlength=len(ids) + 1) - np.bincount(at + size, minlength=len(ids) + 1) \
-                if len(at) else np.zeros(len(ids) + 1, np.int64)
+            edge = np.zeros(len(ids) + 1, np.int64)
+            names: list[list] = [[] for _ in found]
+            for size, at, number in index.windows(ids):
+                edge += np.bincount(at, minlength=len(edge)) - np.bincount(at + size, minlength=len(edge))
+                for text, i in zip(*(x.tolist() for x in index.items_in(size, np.searchsorted(first, at, side="right") - 1, number))):
+                    names[text].append(index.names[i])
             inside = np.concatenate([[False], np.cumsum(edge[:-1]) > 0, [False]])
             starts = np.flatnonzero(inside[1:] & ~inside[:-1])
             stops = np.flatnonzero(inside[:-1] & ~inside[1:])
             spans: list[list] = [[] for _ in found]
             for text, a, b in zip(np.searchsorted(first, starts, side="right") - 1, starts, stops):
                 spans[text].append({"start": int(a - first[text]), "stop": int(b - first[text])})
-            names: list[set] = [set() for _ in found]
-            for text, i in set(zip((np.searchsorted(first, at, side="right") - 1).tolist(), item.tolist())):
-                names[text].add(index.names[i])
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), piece.column("digest"), pa.array(sizes), pa.array(spans, spans_type),
-                 pa.array([sorted(x) for x in names], pa.list_(pa.string()))],
+                 pa.array([sorted(set(x)) for x in names], pa.list_(pa.string()))],
                 ["id", "digest", "n_words", "spans", "items"])
 
     return search

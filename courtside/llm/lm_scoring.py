@@ -9,7 +9,6 @@ scores, seen and unseen, to a join with the counts.
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -31,6 +30,8 @@ ENDINGS = 32
 # Words whose counts every task gets; the counts of all others are joined.
 LOCAL_WORDS = 100_000
 SPAN = 64
+# Weights are averaged in blocks of this many values.
+BLOCK = 4096
 # The first weights come from this many spans in one task; all texts then refine them in parallel.
 FIRST_SPANS = 8192
 # Stands for the end of a text, which no word can be.
@@ -116,77 +117,96 @@ def _thinned(sizes: list, level: int) -> int:
     return max(1, next((r["count"] for r in sizes if r.level == level), 0) // LOCAL_WORDS)
 
 
-def _symbols(vocabulary: Vocabulary, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks, -1 for words that are not local, and symbols of the given words."""
-    rank = np.fromiter(map(vocabulary.rank.get, found, repeat(-1)), np.int64, len(found))
-    symbol = np.append(vocabulary.symbol, 0)[rank]
-    for i in np.flatnonzero(rank < 0).tolist():
-        symbol[i] = HEADS + ending_class(found[i])
-    return rank, symbol
+def _symbols(vocabulary: Vocabulary, codes: np.ndarray) -> np.ndarray:
+    """The model's symbols for the codes of ``numbered_texts``."""
+    symbol = np.append(vocabulary.symbol, 0)[np.maximum(codes, -1)]
+    return np.where(codes < 0, HEADS - 1 - codes, symbol)
 
 
-def training_spans(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The symbols of every document: ``whole`` has all, ``span`` up to ``SPAN`` for the first weights.
+def numbered_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row (id, key, codes, rare) per row of ``docs``, read by training and scoring alike.
 
-    The span's place is given by the text's hash.
+    ``codes`` has four bytes for each token: a local word's rank, or -1 less the ending class
+    of any other word, whose hashes are in ``rare``.  ``key`` is a hash of the text.
     """
-    def cut(batches):
+    def number(batches):
         for piece in bounded_slices(batches, "text"):
-            keys, spans, wholes = [], [], []
+            keys, codes, rares = [], [], []
             for text in byte_texts(piece, "text"):
-                key = xxhash.xxh64_intdigest(text)
-                symbol = _symbols(vocabulary, tokens(text))[1].astype(np.int16)
-                # Half of the spans begin where a text does, which the model has to know as well.
-                first = 0 if key & 1 else (key >> 1) % max(1, len(symbol) - SPAN + 1)
-                keys.append(key >> 1)
-                spans.append(symbol[first:first + SPAN].tobytes())
-                wholes.append(symbol.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(spans, pa.binary()),
-                                              pa.array(wholes, pa.binary())], ["key", "span", "whole"])
+                found = tokens(text)
+                code = np.fromiter(map(vocabulary.rank.get, found, repeat(-1)), np.int32, len(found))
+                rare = np.flatnonzero(code < 0)
+                words = [found[i] for i in rare.tolist()]
+                code[rare] = [-1 - ending_class(w) for w in words]
+                keys.append(xxhash.xxh64_intdigest(text) >> 1)
+                codes.append(code.tobytes())
+                rares.append(np.array([xxhash.xxh64_intdigest(w, seed=42) for w in words], np.uint64).tobytes())
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(keys, pa.int64()), pa.array(codes, pa.binary()),
+                                              pa.array(rares, pa.binary())], ["id", "key", "codes", "rare"])
 
-    return docs.select("text").mapInArrow(cut, "key long, span binary, whole binary")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(number, f"id {rows.schema['id'].dataType.simpleString()}, key long, codes binary, rare binary")
+
+
+def _packed(weights: Weights) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in weights.values()])
 
 
-def train(spans: DataFrame, vocabulary: Vocabulary) -> Weights:
+def _unpacked(values: np.ndarray, like: Weights) -> Weights:
+    ends = np.cumsum([v.size for v in like.values()])
+    return {k: part.reshape(like[k].shape) for k, part in zip(like, np.split(values, ends[:-1]))}
+
+
+def train(numbered: DataFrame, vocabulary: Vocabulary) -> Weights:
     """First weights from a bounded sample, then one pass over all texts to their ends, averaged over tasks."""
     heads = np.zeros(HEADS)
     heads[:min(HEADS, len(vocabulary.count))] = vocabulary.count[:HEADS]
     weights = recurrent.initial_weights(HEADS, np.concatenate([heads, vocabulary.ending_total]))
 
     def fit(start: Weights, rates: list[float]):
+        """Each task gives its weights in blocks, as sums over the tokens it saw."""
         def run(batches):
-            texts = (np.frombuffer(text.as_py(), np.int16) for batch in batches for text in batch.column("symbols"))
+            texts = (_symbols(vocabulary, np.frombuffer(text.as_py(), np.int32)) for batch in batches for text in batch.column("codes"))
             texts = list(texts) if len(rates) > 1 else texts
             found, seen = start, 0
             for rate in rates:
                 found, seen = recurrent.learn(found, texts, rate)
             if seen:
-                yield pa.RecordBatch.from_pydict({"weights": pa.array([pickle.dumps(found)], pa.binary()), "tokens": [seen]})
+                total = _packed(found).astype(np.float64) * seen
+                blocks = [total[at:at + BLOCK].tobytes() for at in range(0, len(total), BLOCK)]
+                yield pa.RecordBatch.from_pydict({"block": list(range(len(blocks))), "total": blocks, "tokens": [seen] * len(blocks)})
         return run
 
-    def average(batches):
-        total, seen = None, 0
+    def add_up(batches):
+        sums: dict[int, list] = {}
         for batch in batches:
-            for packed, n in zip(batch.column("weights"), batch.column("tokens").to_pylist()):
-                part = {k: v * n for k, v in pickle.loads(packed.as_py()).items()}
-                total = part if total is None else {k: total[k] + part[k] for k in part}
-                seen += n
-        if seen:
-            mean = {k: (v / seen).astype(np.float32) for k, v in total.items()}
-            yield pa.RecordBatch.from_pydict({"weights": pa.array([pickle.dumps(mean)], pa.binary()), "tokens": [seen]})
-
-    schema = "weights binary, tokens long"
-    sample = (spans.select("key", F.col("span").alias("symbols")).orderBy("key", "symbols").limit(FIRST_SPANS)
-              .repartition(1).sortWithinPartitions("key", "symbols"))
-    first = sample.mapInArrow(fit(weights, [0.01, 0.005, 0.002]), schema).head()
+            for block, total, n in zip(*(batch.column(c).to_pylist() for c in ("block", "total", "tokens"))):
+                held = sums.setdefault(block, [0, 0])
+                held[0], held[1] = held[0] + np.frombuffer(total), held[1] + n
+        if sums:
+            yield pa.RecordBatch.from_pydict({"block": list(sums), "total": [t.tobytes() for t, _ in sums.values()],
+                                              "tokens": [n for _, n in sums.values()]})
+
+    def mean(trained: DataFrame) -> Weights | None:
+        rows = trained.repartition("block").mapInArrow(add_up, schema).collect()
+        values = [np.frombuffer(r.total) / r.tokens for r in sorted(rows, key=lambda r: r.block)]
+        return _unpacked(np.concatenate(values).astype(np.float32), weights) if values else None
+
+    schema = "block long, total binary, tokens long"
+    # Half of the spans begin where a text does, which the model has to know as well; the
+    # text's hash places the others.
+    place = "if(key % 2 = 0, 0, (key div 2) % greatest(1, octet_length(codes) div 4 - {span} + 1))"
+    span = F.expr(f"substring(codes, cast(4 * {place} + 1 as int), 4 * {{span}})".format(span=SPAN))
+    sample = (numbered.select("key", span.alias("codes")).orderBy("key", "codes").limit(FIRST_SPANS)
+              .repartition(1).sortWithinPartitions("key", "codes"))
+    first = mean(sample.mapInArrow(fit(weights, [0.01, 0.005, 0.002]), schema))
     if first is None:
         return weights
-    refined = spans.select(F.col("whole").alias("symbols")).mapInArrow(fit(pickle.loads(bytes(first[0])), [0.001]), schema)
-    return pickle.loads(bytes(refined.repartition(1).mapInArrow(average, schema).head()[0]))
+    return mean(numbered.select("codes").mapInArrow(fit(first, [0.001]), schema))
 
 
 def _text_scores(vocabulary: Vocabulary, weights: Weights, id_type: pa.DataType):
-    """Per text one row without key, and one row for each distinct word whose count isn't local."""
+    """Per text one row for all its local words, and one for each distinct word whose count isn't local."""
     log10 = float(np.log(10))
     unseen = np.concatenate([np.zeros(HEADS // GROUP), vocabulary.unseen]).astype(np.float32)
     share = np.zeros(HEADS + ENDINGS)
@@ -196,36 +216,34 @@ def _text_scores(vocabulary: Vocabulary, weights: Weights, id_type: pa.DataType)
 
     def run(batches):
         def texts():
-            for piece in bounded_slices(batches, "text"):
-                for name, text in zip(piece.column("id").to_pylist(), byte_texts(piece, "text")):
-                    found = tokens(text)
-                    rank, symbol = _symbols(vocabulary, found)
-                    rare = np.flatnonzero(rank < 0)
-                    keys = [xxhash.xxh64_intdigest(found[i], seed=42) for i in rare.tolist()]
-                    yield (name, rank, rare, np.array(keys, np.uint64).view(np.int64), symbol), symbol
+            for batch in batches:
+                for name, text_key, codes, rare in zip(*(batch.column(c).to_pylist() for c in ("id", "key", "codes", "rare"))):
+                    code = np.frombuffer(codes, np.int32)
+                    symbol = _symbols(vocabulary, code)
+                    yield (name, text_key, np.maximum(code, -1), np.frombuffer(rare, np.int64), symbol), symbol
 
         ids, keys, numbers = [], [], []
 
         def batch() -> pa.RecordBatch:
             columns = [np.concatenate(c) for c in zip(*numbers)]
-            key = np.concatenate(keys)
             out = pa.RecordBatch.from_arrays(
-                [pa.array(chain.from_iterable(repeat(i, n) for i, n in ids), id_type),
-                 pa.array(key, mask=columns[0] == 0), *map(pa.array, columns[1:])],
-                ["id", "key", "n", "base", "seen", "unseen"])
+                [pa.array(chain.from_iterable(repeat(i, n) for i, n in ids), id_type), pa.array(np.concatenate(keys)),
+                 *map(pa.array, columns)], ["id", "key", "local", "n", "base", "seen", "unseen"])
             ids.clear(), keys.clear(), numbers.clear()
             return out
 
         size = 0
-        for (name, rank, rare, key, symbol), log_chance, log_unseen in recurrent.score_texts(weights, texts(), unseen):
+        for (name, text_key, rank, key, symbol), log_chance, log_unseen in recurrent.score_texts(weights, texts(), unseen):
             seen = log_chance / log10 + share[symbol] + of_rank[rank]
             local = rank >= 0
+            rare = np.flatnonzero(~local)
             word, of = np.unique(key, return_inverse=True)
             times = np.bincount(of, minlength=len(word))
             add = lambda x: np.bincount(of, x[rare], len(word))
             ids.append((name, len(word) + 1))
-            keys.append(np.append(word, 0))
-            numbers.append((np.append(np.ones(len(word), np.int8), np.int8(0)), np.append(times, local.sum()).astype(np.int64),
+            # The row of the local words has the text's own key, which spreads these rows over the join.
+            keys.append(np.append(word, text_key))
+            numbers.append((np.append(np.zeros(len(word), bool), True), np.append(times, local.sum()).astype(np.int64),
                             np.append(np.zeros(len(word)), np.log10(count[rank[local]] + 1).sum()),
                             np.append(add(seen), seen[local].sum(dtype=np.float64)),
                             np.append(add(log_unseen / log10), 0.0)))
@@ -239,6 +257,26 @@ def _text_scores(vocabulary: Vocabulary, weights: Weights, id_type: pa.DataType)
     return run
 
 
+def score_numbered(numbered: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: Weights,
+                   id_col: str = "doc_id") -> DataFrame:
+    """``score_documents`` for texts that are numbered already."""
+    kind = numbered.schema["id"].dataType.simpleString()
+    parts = numbered.mapInArrow(_text_scores(vocabulary, weights, numbered.limit(0).toArrow().schema.field("id").type),
+                                f"id {kind}, key long, local boolean, n long, base double, seen double, unseen double")
+    # One row per hash, so that words whose hashes collide don't count a text's token twice.
+    known = counts.groupBy(F.xxhash64("word").alias("key")).agg(F.sum("n").alias("c"))
+    c = F.coalesce("c", F.lit(0))
+    found = parts.join(known, "key", "left").select(
+        "id", "n", F.when(F.col("local") | (c > 0), F.col("n")).otherwise(0).alias("known"),
+        F.when(F.col("local"), F.col("base")).otherwise(F.col("n") * F.log10(c + 1)).alias("base"),
+        F.when(F.col("local"), F.col("seen")).when(c > 0, F.col("seen") + F.col("n") * F.log10(F.greatest(c, F.lit(1))))
+        .otherwise(F.col("unseen")).alias("score"))
+    return found.groupBy("id").agg(
+        F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        (F.sum("base") - F.sum("n") * F.lit(vocabulary.base_unit)).alias("base_score"),
+        F.sum("score").alias("score")).withColumnRenamed("id", id_col)
+
+
 def score_documents(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: Weights,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, n_tokens, n_known, train_tokens, base_score, score) per id of ``docs``.
@@ -248,31 +286,16 @@ def score_documents(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     alone.  Rows that share an id, null ids too, are parts of one document, whose counts
     and scores add up.  An empty table gives an empty one.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    parts = rows.mapInArrow(_text_scores(vocabulary, weights, rows.limit(0).toArrow().schema.field("id").type),
-                            f"id {kind}, key long, n long, base double, seen double, unseen double")
-    known = counts.select(F.xxhash64("word").alias("key"), F.col("n").alias("c"))
-    whole = F.col("key").isNull()
-    c = F.coalesce("c", F.lit(0))
-    found = parts.join(known, "key", "left").select(
-        "id", "n", F.when(whole | (c > 0), F.col("n")).otherwise(0).alias("known"),
-        F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(c + 1)).alias("base"),
-        F.when(whole, F.col("seen")).when(c > 0, F.col("seen") + F.col("n") * F.log10(F.greatest(c, F.lit(1))))
-        .otherwise(F.col("unseen")).alias("score"))
-    return found.groupBy("id").agg(
-        F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.sum("base") - F.sum("n") * F.lit(vocabulary.base_unit)).alias("base_score"),
-        F.sum("score").alias("score")).withColumnRenamed("id", id_col)
+    return score_numbered(numbered_texts(docs, vocabulary, id_col, text_col), counts, vocabulary, weights, id_col)
 
 
 def likelihoods_of(docs: DataFrame) -> DataFrame:
     """Train on six sevenths of the documents, then score all."""
-    learn = docs.where(~held_out("doc_id", 7, 2)).select("text")
-    counts = stored(count_words(learn), "word-counts")
+    counts = stored(count_words(docs.where(~held_out("doc_id", 7, 2)).select("text")), "word-counts")
     vocabulary = build_vocabulary(counts)
-    weights = train(stored(training_spans(learn, vocabulary), "spans"), vocabulary)
-    return score_documents(docs, counts, vocabulary, weights)
+    numbered = stored(numbered_texts(docs, vocabulary), "numbered-texts")
+    weights = train(numbered.where(~held_out("id", 7, 2)), vocabulary)
+    return score_numbered(numbered, counts, vocabulary, weights)
 
 
 def run_document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

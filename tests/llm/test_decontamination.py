@@ -57,6 +57,15 @@ def test_spans_match_brute_force_in_one_and_many_blocks(spark):
     assert sum(int(w[2]) > 0 for w in want) > 20
 
 
+def test_one_word_repeated_on_both_sides(spark):
+    """Made-up texts of one word, whose windows are all equal: work must not grow with their pairs."""
+    docs = spark.createDataFrame([(1, "tick " * 200_000), (2, "tock " * 12 + "tick " * 13)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, "tick " * 20_000) for i in range(5)], "item_id long, text string")
+    rows = {r.doc_id: r for r in find_passages(docs, bench).collect()}
+    assert [(s.start, s.stop) for s in rows[1].spans] == [(0, 200_000)] and rows[1]["items"] == list("01234")
+    assert [(s.start, s.stop) for s in rows[2].spans] == [(12, 25)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "one two three")], "item_id long, text string")

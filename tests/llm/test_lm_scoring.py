@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from courtside.llm import recurrent
-from courtside.llm.lm_scoring import (build_vocabulary, count_words, ending_class, score_documents, tokens,
-                                      train, training_spans)
+from courtside.llm.lm_scoring import (HEADS, build_vocabulary, count_words, ending_class, numbered_texts, score_documents,
+                                      tokens, train)
 
 
 def small_model(seed=0):
@@ -46,6 +46,33 @@ def test_chances_sum_to_one_and_lanes_do_not_matter():
         assert other == pytest.approx(scores[0], rel=1e-4)
 
 
+def plain_score(weights, vocabulary, seen, found):
+    """The log10 probability of a text, word by word from the definition."""
+    w = {k: v.astype(np.float64) for k, v in weights.items()}
+    size, state, total = recurrent.STATE, np.zeros(recurrent.STATE), 0.0
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    chances = lambda score: np.exp(score) / np.exp(score).sum()
+    for word in found:
+        rank = vocabulary.rank.get(word, -1)
+        groups = HEADS // recurrent.GROUP
+        of_class = chances(state @ w["class"] + w["class_bias"])
+        if 0 <= rank < HEADS:
+            group, slot = divmod(rank, recurrent.GROUP)
+            symbol, chance = rank, of_class[group] * chances(state @ w["word"][group] + w["word_bias"][group])[slot]
+        else:
+            ending = ending_class(word)
+            symbol, unseen = HEADS + ending, vocabulary.unseen
+            # A word never seen may be any class's, each with its share of unseen words.
+            chance = (of_class[groups + ending] * (1 - unseen[ending]) * seen[word] / vocabulary.ending_total[ending] if seen[word]
+                      else of_class[groups:] @ unseen)
+        total += math.log10(chance)
+        given, back = w["input"][symbol], state @ w["state"]
+        update, reset = sigmoid(given[:size] + back[:size]), sigmoid(given[size:2 * size] + back[size:2 * size])
+        new = np.tanh(given[2 * size:] + reset * back[2 * size:])
+        state = new + update * (state - new)
+    return total
+
+
 def test_scores_of_a_small_corpus(spark):
     """Texts of two made-up languages: context tells which one goes on."""
     rng = random.Random(6)
@@ -53,10 +80,10 @@ def test_scores_of_a_small_corpus(spark):
     rows = [(i, " ".join(rng.choice(words[i % 2]) for _ in range(60)), "n") for i in range(900)]
     odd = [(900, None, "n"), (901, "", "n"), (902, "NEW word X1 new", "n"), (903, "x1 " * 5000, "n"), (904, "x1 x2", "n"), (904, "x3", "n"), (None, "y1", "n")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, n string")
-    learn = docs.where("doc_id < 800").select("text")
+    learn = docs.where("doc_id < 800")
     counts = count_words(learn).cache()
     vocabulary = build_vocabulary(counts)
-    weights = train(training_spans(learn, vocabulary), vocabulary)
+    weights = train(numbered_texts(learn, vocabulary), vocabulary)
     got = {r.doc_id: r for r in score_documents(docs, counts, vocabulary, weights).collect()}
     seen = Counter(t for _, text, _ in rows[:800] for t in tokens(text.encode()))
     total, distinct = sum(seen.values()), len(seen)
@@ -70,6 +97,8 @@ def test_scores_of_a_small_corpus(spark):
         assert got[name].base_score == pytest.approx(base)
     held = [got[i] for i in range(800, 900)]
     assert sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
+    for name in (805, 902, 903):
+        assert got[name].score == pytest.approx(plain_score(weights, vocabulary, seen, texts[name]), rel=1e-4)
     assert ending_class(b"abc") == ending_class(b"xbc")
 
 
@@ -90,15 +119,15 @@ def test_long_texts_reach_the_weights_whole(spark):
     rows = [(i, " ".join([rng.choice("abcdefgh") for _ in range(400)] + ["late", "word"] * 200)) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     vocabulary = build_vocabulary(count_words(docs))
-    spans = training_spans(docs, vocabulary)
-    assert sum(len(r.whole) // 2 for r in spans.collect()) == vocabulary.total == 60 * 801
+    spans = numbered_texts(docs, vocabulary)
+    assert sum(len(r.codes) // 4 for r in spans.collect()) == vocabulary.total == 60 * 801
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     counts = count_words(docs)
     vocabulary = build_vocabulary(counts)
-    weights = train(training_spans(docs, vocabulary), vocabulary)
+    weights = train(numbered_texts(docs, vocabulary), vocabulary)
     assert score_documents(docs, counts, vocabulary, weights).count() == 0
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row, = score_documents(some, counts, vocabulary, weights).collect()
