@@ -50,6 +50,10 @@ class LanguageModel:
     names: list[str]
     log_chance: np.ndarray
 
+    def range_of_fit(self) -> tuple[float, np.ndarray]:
+        """Mean log probability of an n-gram in evenly random text, and in text of each language."""
+        return float(self.log_chance.mean()), (np.exp(self.log_chance) * self.log_chance).sum(0)
+
 
 def infer_shares(log_like: np.ndarray, text: np.ndarray, n: int, steps: int = 8,
                  penalty: float = 3.0) -> np.ndarray:
@@ -101,7 +105,12 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     The frequencies, one table of fixed size per language, are counted in parallel.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = (texts.where("lang is not null and id is not null").select("id", "lang")
+    named = texts.where("lang is not null and id is not null").select("id", "lang")
+    # A share of the hashes slightly above what is needed leaves no task more than that to sort.
+    wanted = per_language + 10 * per_language ** 0.5
+    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    share = F.xxhash64("id").cast("double") / 2.0 ** 64 + 0.5
+    picked = (named.join(sizes, "lang").where(share * F.col("rows") <= wanted).select("id", "lang")
               .withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= per_language).select("id").distinct())
     sample = texts.where("lang is not null and text is not null").join(F.broadcast(picked), "id")
@@ -139,10 +148,11 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """One row (id, lang_pred, score, shares) per row of ``docs``, over whole texts.
+    """One row (id, lang_pred, score, shares, fit) per row of ``docs``, over whole texts.
 
     ``lang_pred`` has the largest share, ``score`` is that share, and ``shares`` maps the
-    languages found to their shares.  A text that is null or has no letter is ``und`` with
+    languages found to their shares.  ``fit`` tells how likely the text's n-grams are in its
+    best languages: about 1 for usual text, about 0 for random letters.  A text that is null or has no letter is ``und`` with
     score 0, as is every text when the model knows no language.  Ties go to the language
     that sorts first.  Repeated rows get equal results; an empty table gives an empty one.
     """
@@ -158,6 +168,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             grams = model.log_chance[gram_buckets(data)]
             like = np.add.reduceat(grams, first, axis=0).astype(np.float64) if len(first) else grams
             shares = infer_shares(like, text, len(sizes))
+            fit = np.zeros(len(sizes))
+            if model.names and len(first):
+                random, usual = model.range_of_fit()
+                gained = like - random * np.minimum(SEGMENT, offsets[text + 1] - first)[:, None]
+                fit = np.bincount(text, gained.max(1), len(sizes)) / np.maximum(sizes, 1) / (usual.max() - random)
             known = spoken & (shares.sum(1) > 0) if model.names else np.zeros(len(sizes), bool)
             top = shares.argmax(1) if model.names else np.zeros(len(sizes), int)
             yield pa.RecordBatch.from_arrays([
@@ -166,12 +181,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 pa.array([min(1.0, float(s[i])) if ok else 0.0 for s, i, ok in zip(shares, top, known)], pa.float64()),
                 pa.array([{m: float(x) for m, x in zip(model.names, s) if x > 0} if ok else {}
                           for s, ok in zip(shares, known)], pa.map_(pa.string(), pa.float64())),
-            ], ["id", "lang_pred", "score", "shares"])
+                pa.array(np.where(known, fit, 0.0)),
+            ], ["id", "lang_pred", "score", "shares", "fit"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("spoken"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(identify, f"id {kind}, lang_pred string, score double, shares map<string,double>")
+    return (rows.mapInArrow(identify, f"id {kind}, lang_pred string, score double, shares map<string,double>, fit double")
             .withColumnRenamed("id", id_col))
 
 

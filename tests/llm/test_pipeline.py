@@ -1,5 +1,7 @@
 """The whole pipeline over documents enough to learn toxicity from, and each stage on rows with nulls and repeats."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, drop_benchmark_passages, drop_near_duplicates, drop_toxic, drop_without_language, run
@@ -43,6 +45,17 @@ def test_one_row_stays_of_each_group_of_copies(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (3, "another text")], key=str)
 
 
+def test_letters_in_no_language_go_and_clean_texts_stay(spark, test_data_root):
+    """Random letters, made up for this test, beside documents of which a third have lost their label."""
+    rng = random.Random(8)
+    docs = spark.read.parquet(f"{test_data_root}/sf0.01/documents.parquet")
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    junk = [(10**6 + i, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(n))) for i, n in enumerate([30, 80, 2000] * 20)]
+    mixed = docs.unionByName(spark.createDataFrame(junk, "doc_id long, text string"), allowMissingColumns=True)
+    kept = {r.doc_id for r in drop_without_language(spark, mixed, "").select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
 def test_documents_without_language_labels_stay(spark):
     rows = [(1, "some words", None), (2, "1 2 3 !", None), (3, None, None), (None, "слово", None), (None, "...", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
