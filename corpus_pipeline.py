@@ -1,12 +1,13 @@
 """Prepare a document corpus for training a language model.
 
 Five stages follow one another, each on what the one before kept: toxic documents go, then
-those without a single letter, then all but one of each group of near duplicates,
+those in no language, then all but one of each group of near duplicates,
 then those that contain benchmark passages; the last stage mixes the sources that remain to
 their target weights.
 
 What a stage decides holds for the rows with that ``doc_id`` and text, so rows whose id is
-null or repeated are judged by their own texts.
+null or repeated are judged by their own texts.  Every stage makes an empty table of an
+empty one.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from courtside.llm.chunks import read_corpus, stored
 from courtside.llm.decontamination import contamination_of
+from courtside.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from courtside.llm.mixing import mixed_documents
 from courtside.llm.simhash import near_duplicates
+from courtside.llm.terms import held_out
 from courtside.llm.toxicity import THRESHOLD, toxicity_of
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -42,16 +45,26 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts go whose toxicity score, learned from the ``labels`` table, reaches the threshold."""
     scores = toxicity_of(_keyed(docs), read_corpus(spark, data_dir, "labels"), KEY)
     return _without(docs, scores.where(F.col("score") >= THRESHOLD))
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Only texts that are null or have no letter go, whether or not ``lang`` is filled in.
+    """Texts go that are null, have no letter or fit none of the languages that ``lang`` names.
 
-    Texts in any language stay, and so do letters that form no language.
+    A text fits none when its n-grams are less than half as far from random letters as those
+    of the usual labelled text that the language model has not learned from.  Without labels
+    to learn from or to measure by, only null and letterless texts go.
     """
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = F.col("lang").isNotNull() & held_out("doc_id", 4, 2)
+    learn = docs.where(~held_out("doc_id", 4, 2)).select(F.col("doc_id").alias("id"), "text", "lang")
+    row = F.struct(KEY, known.alias("known")).alias("row")
+    found = stored(identify_languages(_keyed(docs).select(row, "text"), fit_languages(learn), "row")
+                   .select("row.*", "lang_pred", "fit"), "languages")
+    usual = found.where(F.col("known") & (F.col("lang_pred") != UNDETERMINED)).agg(F.percentile_approx("fit", 0.5)).head()[0]
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
+    return with_letters if usual is None else _without(with_letters, found.where(F.col("fit") < usual / 2))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,6 +82,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts go of which a twentieth or more is found in the ``benchmark`` table."""
     found = contamination_of(_keyed(docs), read_corpus(spark, data_dir, "benchmark"), KEY)
     return _without(docs, found.where("contaminated"))
 
