@@ -30,6 +30,8 @@ ENDINGS = 32
 # Words whose counts every task gets; the counts of all others are joined.
 LOCAL_WORDS = 100_000
 SPAN = 64
+# Training reads longer texts as several of this many tokens, so that no task waits for one text.
+PIECE = 1024
 # Weights are averaged in blocks of this many values.
 BLOCK = 4096
 # The first weights come from this many spans in one task; all texts then refine them in parallel.
@@ -166,7 +168,8 @@ def train(numbered: DataFrame, vocabulary: Vocabulary) -> Weights:
     def fit(start: Weights, rates: list[float]):
         """Each task gives its weights in blocks, as sums over the tokens it saw."""
         def run(batches):
-            texts = (_symbols(vocabulary, np.frombuffer(text.as_py(), np.int32)) for batch in batches for text in batch.column("codes"))
+            whole = (_symbols(vocabulary, np.frombuffer(text.as_py(), np.int32)) for batch in batches for text in batch.column("codes"))
+            texts = (text[at:at + PIECE] for text in whole for at in range(0, len(text), PIECE))
             texts = list(texts) if len(rates) > 1 else texts
             found, seen = start, 0
             for rate in rates:
