@@ -165,7 +165,7 @@ def train(numbered: DataFrame, vocabulary: Vocabulary) -> Weights:
     heads[:min(HEADS, len(vocabulary.count))] = vocabulary.count[:HEADS]
     weights = recurrent.initial_weights(HEADS, np.concatenate([heads, vocabulary.ending_total]))
 
-    def fit(start: Weights, rates: list[float]):
+    def fit(start: Weights, rates: list[float], lanes: int = 128):
         """Each task gives its weights in blocks, as sums over the tokens it saw."""
         def run(batches):
             whole = (_symbols(vocabulary, np.frombuffer(text.as_py(), np.int32)) for batch in batches for text in batch.column("codes"))
@@ -173,7 +173,7 @@ def train(numbered: DataFrame, vocabulary: Vocabulary) -> Weights:
             texts = list(texts) if len(rates) > 1 else texts
             found, seen = start, 0
             for rate in rates:
-                found, seen = recurrent.learn(found, texts, rate)
+                found, seen = recurrent.learn(found, texts, rate, lanes)
             if seen:
                 total = _packed(found).astype(np.float64) * seen
                 blocks = [total[at:at + BLOCK].tobytes() for at in range(0, len(total), BLOCK)]
@@ -205,7 +205,7 @@ def train(numbered: DataFrame, vocabulary: Vocabulary) -> Weights:
     first = mean(sample.mapInArrow(fit(weights, [0.01, 0.005, 0.002]), schema))
     if first is None:
         return weights
-    return mean(numbered.select("codes").mapInArrow(fit(first, [0.001]), schema))
+    return mean(numbered.select("codes").mapInArrow(fit(first, [0.001], lanes=256), schema))
 
 
 def _text_scores(vocabulary: Vocabulary, weights: Weights, id_type: pa.DataType):
