@@ -121,8 +121,10 @@ def _thinned(sizes: list, level: int) -> int:
 
 def _symbols(vocabulary: Vocabulary, codes: np.ndarray) -> np.ndarray:
     """The model's symbols for the codes of ``numbered_texts``."""
-    symbol = np.append(vocabulary.symbol, 0)[np.maximum(codes, -1)]
-    return np.where(codes < 0, HEADS - 1 - codes, symbol)
+    symbol = HEADS - 1 - codes.astype(np.int64)
+    local = codes >= 0
+    symbol[local] = vocabulary.symbol[codes[local]]
+    return symbol
 
 
 def numbered_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
