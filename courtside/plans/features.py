@@ -171,6 +171,31 @@ def contender_history(features: DataFrame, ballots: DataFrame, n: int = 5) -> Da
                       F.coalesce("award_class", F.lit(0)).cast("int").alias("award_class"))
 
 
+def similar_seasons(features: DataFrame, entities: DataFrame, labels: DataFrame, n: int = 5, k: int = 5) -> DataFrame:
+    """The ``k`` earlier player seasons of the league most like each of the top ``n`` contenders.
+
+    Likeness is the distance of the standardised metrics; one that is null throughout a league
+    counts for nothing.  ``match_class`` is the award class the match got in its own season.
+    Contenders are few (n a season), so each partition of player rows meets all of its league's
+    and passes on only its own k nearest.
+    """
+    metrics, contender = provider.PLAYER_METRICS, ["league_id", "season", "rank"]
+    top = top_n_per_group(features, PERIOD, score_order("composite_score", ROW_TIES), n)
+    top = top.select(*contender, "player_id", *[F.col(m).alias(f"_{m}") for m in metrics])
+    earlier = entities.select("league_id", F.col("season").alias("match_season"), F.col("player_id").alias("match_player_id"),
+                              F.col("player_name").alias("match_player_name"), "file_path", "line_no", *metrics)
+    squares = [F.coalesce((F.col(m) - F.col(f"_{m}")) ** 2, F.lit(0.0)) for m in metrics]
+    pairs = join_small(earlier, top, ["league_id"], "inner").where("match_season < season").select(
+        *contender, "player_id", "match_season", "match_player_id", "match_player_name", "file_path", "line_no",
+        F.sqrt(sum(squares[1:], squares[0])).alias("distance"))
+    nearest = top_n_per_group(pairs, contender, [F.col(c) for c in ("distance", "match_season", "match_player_id", "file_path", "line_no")],
+                              k, "match_no")
+    classes = labels.groupBy("file_path", "line_no").agg(F.max("award_class").alias("match_class"))
+    return nearest.join(classes, ["file_path", "line_no"], "left").select(
+        "league_id", "season", F.col("rank").cast("int"), "player_id", F.col("match_no").cast("int"), "match_season", "match_player_id",
+        "match_player_name", "distance", F.coalesce("match_class", F.lit(0)).cast("int").alias("match_class"))
+
+
 def score_baseline_accuracy(features: DataFrame, ballots: DataFrame) -> DataFrame:
     """Per league-season with a podium: does the composite score's leader win the award?"""
     leaders = top_n_per_period(features, 1).select(
@@ -352,6 +377,11 @@ def run_contender_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return contender_history(inputs.features, inputs.ballots, 5)
 
 
+def run_similar_seasons(spark: SparkSession, data_dir: str, n: int = 5, k: int = 5) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return similar_seasons(inputs.features, inputs.entities, inputs.labels, n, k)
+
+
 def run_score_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return score_baseline_accuracy(inputs.features, inputs.ballots)

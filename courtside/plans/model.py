@@ -21,6 +21,7 @@ from courtside.operators.boosting import MISSING, fit_trees
 from courtside.operators.ranking import rank_within_group, score_order, top_n_per_group
 from courtside.operators.small import join_small
 from courtside.plans import features as feat
+from courtside.plans import feed
 from courtside.session import scratch_dir
 from courtside.sources.class_maps import class_map_entries, entries_of
 from courtside.sources.tables import read_table
@@ -526,6 +527,48 @@ def run_forecast_before_vote(spark: SparkSession, data_dir: str, n: int = 5, map
     return forecast_before_vote(unvoted, inputs.labels, inputs.ballots, _maps(spark, data_dir), n, map_id, seed, params)
 
 
+# --------------------------------------------------------------------------- odds within a season
+
+ODDS_FEATURES = ["calendar_month", "gp", "pts", "reb", "ast", "composite_score"]
+
+
+def award_odds_by_month(race: DataFrame, ballots: DataFrame, seed: int = 7, params: dict | None = None) -> DataFrame:
+    """Each contender's winning probability at the end of every month of a league's latest season.
+
+    ``race`` holds the leading contenders of every month (``feed.award_race_by_month``).  The
+    model learns from the months of the league's earlier seasons that were voted on; leagues
+    without one are left out, and ballots of the latest season are never looked at.
+    """
+    latest = race.groupBy("league_id").agg(F.max("season").alias("_latest"))
+    voted = ballots.select("league_id", "season").distinct().withColumn("_voted", F.lit(True))
+    classes = feat.podium_of(ballots).groupBy("league_id", "season", "player_id").agg(F.max("award_class").alias("_class"))
+    known = (race.join(latest, "league_id").join(voted, ["league_id", "season"], "left")
+             .where("season = _latest or _voted").join(classes, ["league_id", "season", "player_id"], "left"))
+    # A season's months follow each other, so every row of the season has a place of its own.
+    rows = rank_within_group(known, ["league_id", "season"], [F.col("month"), F.col("rank")], "place").select(
+        "league_id", "season", "month", F.col("rank").alias("month_rank"), F.col("place").alias("rank"), "place", "player_id",
+        "player_name", F.substring("month", 6, 2).cast("int").alias("calendar_month"), *ODDS_FEATURES[1:],
+        F.when(F.col("season") < F.col("_latest"), F.coalesce("_class", F.lit(0))).otherwise(0).alias("award_enc"),
+        F.lit(True).alias("in_training"), (F.col("season") == F.col("_latest")).alias("is_latest"))
+    path = scratch_dir(race.sparkSession, "monthly_contenders")
+    rows.write.parquet(path)
+    rows = race.sparkSession.read.schema(rows.schema).parquet(path)
+    targets = rows.where("is_latest").select("league_id", "season").distinct()
+    scored = forecast_targets(rows, ODDS_FEATURES, targets, seed, [params or {}]).select(
+        "league_id", "season", F.col("rank").alias("place"), F.col("p3").alias("p_winner"))
+    best = F.row_number().over(Window.partitionBy("league_id", "season", "month").orderBy(F.desc("p_winner"), "month_rank")) == 1
+    return rows.join(scored, ["league_id", "season", "place"]).withColumn("is_favourite", best).select(
+        "league_id", "season", "month", F.col("month_rank").cast("int").alias("rank"), "player_id", "player_name", "composite_score",
+        "p_winner", "is_favourite")
+
+
+def run_award_odds_by_month(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 7, params: dict | None = None) -> DataFrame:
+    race = feed.award_race_by_month(read_table(spark, data_dir, "box_scores"), n)
+    path = scratch_dir(spark, "award_race")
+    race.write.parquet(path)
+    return award_odds_by_month(spark.read.schema(race.schema).parquet(path), feat.Inputs(spark, data_dir).ballots, seed, params)
+
+
 # --------------------------------------------------------------------------- parameter search
 
 # Settings tried by the parameter search, every combination: rounds, tree depth,
