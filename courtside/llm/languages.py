@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.chunks import bounded_slices, read_corpus, text_bytes
+from courtside.llm.chunks import bounded_slices, read_corpus, stored, text_bytes
 from courtside.llm.terms import held_out
 
 TABLE_BITS = 16
@@ -108,7 +108,8 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     named = texts.where("lang is not null and id is not null").select("id", "lang")
     # A share of the hashes slightly above what is needed leaves no task more than that to sort.
     wanted = per_language + 10 * per_language ** 0.5
-    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    # Stored, the counts have a known size: they are broadcast, and no language's rows have to meet.
+    sizes = stored(named.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")), "language-sizes")
     share = F.xxhash64("id").cast("double") / 2.0 ** 64 + 0.5
     picked = (named.join(sizes, "lang").where(share * F.col("rows") <= wanted).select("id", "lang")
               .withColumn("place", F.row_number().over(by_hash))
