@@ -17,8 +17,9 @@ GROUP = 64
 STATE = 16
 WINDOW = 32
 Weights = dict[str, np.ndarray]
-# Softmax rows worked on at once, so that they stay in the processor's cache.
-_ROWS = 4096
+# Softmax rows worked on at once: they stay in the processor's cache, and their products are
+# too small for BLAS to start threads beside those of other tasks.
+_ROWS = 240
 
 
 def initial_weights(heads: int, counts: np.ndarray, seed: int = 11) -> Weights:
@@ -49,16 +50,43 @@ def step_through(weights: Weights, symbols: np.ndarray, state: np.ndarray) -> tu
     return states, kept
 
 
-def _softmax_parts(state: np.ndarray, weight: np.ndarray, bias: np.ndarray,
-                   place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exponentials of the scores, their sums, and the log probability at ``place`` in each row."""
-    score = state @ weight
-    score += bias
-    np.clip(score, -40, 40, out=score)
-    picked = score[np.arange(len(place)), place]
-    np.exp(score, out=score)
-    total = score @ np.ones(score.shape[1], score.dtype)
-    return score, total, picked - np.log(total)
+def _softmax(state: np.ndarray, weight: np.ndarray, bias: np.ndarray, place: np.ndarray,
+             unseen: np.ndarray | None = None, slope: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability at ``place`` in each row; with ``unseen``, also that of all places weighted by it.
+
+    With ``slope`` (by weight, by bias), adds the loss's derivatives to it and returns those of
+    the states instead.  Sums divide the narrow states, not the wide rows of exponentials.
+    """
+    kind = np.result_type(state, weight)
+    log_chance = np.empty(len(place), kind)
+    second = None if unseen is None and slope is None else np.empty(state.shape if slope else len(place), kind)
+    # Sums ride along in matrix products: BLAS would start threads for products with a single vector.
+    summed = np.ones((len(bias), 2), kind)
+    if unseen is not None:
+        summed[:, 1] = unseen
+    # States lie within -1 and 1, which bounds the scores; most weights need no clipping.
+    far = (np.abs(weight).sum(0) + np.abs(bias)).max() > 40
+    for first in range(0, len(place), _ROWS):
+        at = slice(first, first + _ROWS)
+        score = state[at] @ weight
+        score += bias
+        if far:
+            np.clip(score, -40, 40, out=score)
+        picked = np.arange(len(score)), place[at]
+        log_chance[at] = score[picked]
+        np.exp(score, out=score)
+        total, rest = (score @ summed).T
+        log_chance[at] -= np.log(total)
+        if unseen is not None:
+            second[at] = np.log(rest / total + 1e-30)
+        if slope is not None:
+            score[picked] -= total
+            part = 1 / total[:, None]
+            pull = np.concatenate([state[at] * part, part], 1).T @ score
+            slope[0][...] += pull[:-1]
+            slope[1][...] += pull[-1]
+            second[at] = (score @ weight.T) * part
+    return log_chance, second
 
 
 def log_chances(weights: Weights, state: np.ndarray, symbol: np.ndarray, unseen: np.ndarray | None = None,
@@ -71,29 +99,19 @@ def log_chances(weights: Weights, state: np.ndarray, symbol: np.ndarray, unseen:
     """
     groups = weights["word"].shape[0]
     group = np.where(symbol < groups * GROUP, symbol // GROUP, symbol - groups * (GROUP - 1))
-    chance, total, log_chance = _softmax_parts(state, weights["class"], weights["class_bias"], group)
-    second = None if unseen is None else np.log(chance @ unseen / total + 1e-30)
-    if slope is not None:
-        chance /= total[:, None]
-        chance[np.arange(len(group)), group] -= 1
-        slope["class"] += state.T @ chance
-        slope["class_bias"] += chance.sum(0)
-        second = chance @ weights["class"].T
+    log_chance, second = _softmax(state, weights["class"], weights["class_bias"], group, unseen,
+                                  slope and (slope["class"], slope["class_bias"]))
     order = np.argsort(group.astype(np.int16), kind="stable")
     ends = np.searchsorted(group[order], np.arange(groups + 1))
     for g in range(groups):
         at = order[ends[g]:ends[g + 1]]
         if not len(at):
             continue
-        slot = symbol[at] % GROUP
-        inner, total, log_inner = _softmax_parts(state[at], weights["word"][g], weights["word_bias"][g], slot)
+        log_inner, pull = _softmax(state[at], weights["word"][g], weights["word_bias"][g], symbol[at] % GROUP,
+                                   slope=slope and (slope["word"][g], slope["word_bias"][g]))
         log_chance[at] += log_inner
         if slope is not None:
-            inner /= total[:, None]
-            inner[np.arange(len(at)), slot] -= 1
-            slope["word"][g] += state[at].T @ inner
-            slope["word_bias"][g] += inner.sum(0)
-            second[at] += inner @ weights["word"][g].T
+            second[at] += pull
     return log_chance, second
 
 
@@ -166,7 +184,7 @@ def learn(weights: Weights, texts: Iterable[np.ndarray], rate: float, lanes: int
 
 
 def score_texts(weights: Weights, texts: Iterable[tuple[object, np.ndarray]], unseen: np.ndarray,
-                lanes: int = 384, window: int = 64) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+                lanes: int = 320, window: int = 64) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
     """For every (name, symbols) the log probabilities of its symbols, and of an unseen word there.
 
     ``unseen`` has the share of each class that goes to unseen words.  Texts are read side
@@ -196,8 +214,7 @@ def score_texts(weights: Weights, texts: Iterable[tuple[object, np.ndarray]], un
         state[used] = states[-1]
         before, symbol = states[:-1][real], symbols[real]
         both = np.zeros((2, *symbols.shape), np.float32)
-        both[:, real] = np.concatenate([log_chances(weights, before[at:at + _ROWS], symbol[at:at + _ROWS], unseen)
-                                        for at in range(0, len(symbol), _ROWS)], 1)
+        both[0, real], both[1, real] = log_chances(weights, before, symbol, unseen)
         for row, lane in enumerate(used):
             name, whole, at, out = running[lane]
             size = min(window, len(whole) - at)
