@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +69,13 @@ class SeasonStore:
     def rows(self, seasons: Sequence[Season] | None = None) -> DataFrame:
         return read_seasons(self.spark, self.path, self.schema, self.keys[0], seasons)
 
-    def _indexed(self, new: DataFrame) -> list[Season]:
-        """Seasons of the new rows and of what the store holds of their games.
+    def _indexed(self, batch: DataFrame) -> list[Season]:
+        """Seasons of the batch's rows and of what the store holds of their games.
 
         What the index lacks is added to it before the store changes, so it never misses a row.
         """
         path, columns = f"{self.path}_games", ["game_id", *SEASON]
-        pairs = new.select(*columns).distinct().persist()
+        pairs = batch.select(*columns).distinct().persist()
         try:
             found = pairs.select(*SEASON)
             if path_exists(self.spark, path):
@@ -86,40 +87,53 @@ class SeasonStore:
             else:
                 fresh = pairs
             seasons = sorted(tuple(r) for r in found.distinct().collect())
-            # Sorted files let a later batch skip those without its games.
-            fresh.repartitionByRange("game_id").sortWithinPartitions("game_id").write.mode("append").parquet(path)
+            if seasons:
+                # Sorted files let a later batch skip those without its games.
+                fresh.repartitionByRange("game_id").sortWithinPartitions("game_id").write.mode("append").parquet(path)
             return seasons
         finally:
             pairs.unpersist()
 
+    def _stored(self, seasons: Sequence[Season]) -> list[Season]:
+        """Those of the seasons that the store has a folder for."""
+        if not path_exists(self.spark, self.path):
+            return []
+        held = self.spark.read.schema(self.schema).parquet(self.path).select(*SEASON).where(in_seasons(seasons))
+        return sorted(tuple(r) for r in held.distinct().collect())
+
     def merge(self, batch: DataFrame, batch_id: int) -> list[Season]:
         """Merge a batch's rows; return the seasons that were rewritten.
 
-        The merged seasons are written to a staging folder of this batch first and copied
-        over the store from there, since Spark cannot overwrite files it is still reading.  A
-        stop during that copy can leave a season deleted and not yet replaced.  So when the
-        batch is replayed and its staging folder is complete, the copy is done again from
-        there, without reading the store.
+        Seasons new to the store are written straight into it: a stop loses nothing that the
+        replayed batch does not bring again.  Replacing a stored season deletes its files first,
+        and a stop can come before the new ones are in place.  So those seasons are written to a
+        staging folder of this batch and copied from there, and when the batch is replayed and
+        its staging folder is complete, only the copy is done again, without reading the store.
         """
         staging = f"{self.path}_staging/batch={batch_id}"
         left_over = path_exists(self.spark, f"{staging}/_SUCCESS") and not path_exists(self.spark, f"{staging}/_APPLIED")
-        columns = [c.split()[0] for c in self.schema.split(",")]
+        rows = batch.select(*[c.split()[0] for c in self.schema.split(",")])
+        touched = self._indexed(rows)
         if not left_over:
-            new = latest_version(batch.select(*columns), self.keys, self.version_col).persist()
+            stored = self._stored(touched) if touched else []
+            fresh = sorted({*touched} - {*stored})
+            if not stored:
+                if fresh:
+                    replace_seasons(self.spark, latest_version(rows, self.keys, self.version_col), fresh, self.path)
+                return touched
+            merged = latest_version(self.rows(stored).unionByName(rows), self.keys, self.version_col)
             try:
-                if new.isEmpty():
-                    return []
-                touched = self._indexed(new)
-                merged = latest_version(self.rows(touched).unionByName(new), self.keys, self.version_col)
-                marks = self.spark.createDataFrame(touched, SEASON_TYPES)
+                if fresh:
+                    merged.persist(StorageLevel.MEMORY_AND_DISK)
+                    # Before staging is complete, as a replay from there copies the stored seasons only.
+                    replace_seasons(self.spark, merged.where(~in_seasons(stored)), fresh, self.path)
+                marks = self.spark.createDataFrame(stored, SEASON_TYPES)
                 # Only a static overwrite leaves the marker that tells a complete folder.
-                (merged.unionByName(marks, allowMissingColumns=True).hint("rebalance", *SEASON)
+                (merged.where(in_seasons(stored)).unionByName(marks, allowMissingColumns=True).hint("rebalance", *SEASON)
                  .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SEASON).parquet(staging))
             finally:
-                new.unpersist()
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        write_partitioned(staged, self.path, SEASON)
-        touched = sorted(tuple(r) for r in staged.select(*SEASON).distinct().collect())
+                merged.unpersist()
+        write_partitioned(self.spark.read.schema(self.schema).parquet(staging), self.path, SEASON)
         fs, folder = file_system(self.spark, staging)
         if left_over:
             # An earlier run made this folder: it stays, marked as used.

@@ -149,3 +149,12 @@ def test_group_medians_match_pandas_on_large_tied_and_tiny_groups(spark):
     want = frame.groupby("g").median()
     np.testing.assert_allclose(got["_median_a"].astype(float), want["a"], rtol=1e-12)
     np.testing.assert_allclose(got["_median_b"].astype(float), want["b"], rtol=1e-12)
+
+
+def test_latest_version_sorts_nothing_before_the_exchange(spark):
+    """A task that reads a large file would otherwise hold all its rows to sort them."""
+    df = spark.range(20).selectExpr("id % 5 AS game_id", "id % 2 AS player_id", "id AS ingested_at")
+    latest = latest_version(df, ["game_id", "player_id"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[-1]
+    assert sorted(r.ingested_at for r in latest.collect()) == list(range(10, 20))

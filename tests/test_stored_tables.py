@@ -49,6 +49,14 @@ def test_store_recovers_from_a_stop_during_its_overwrite(spark, tmp_path, monkey
         assert {r.k: r.v for r in store.rows().collect()} == {i: "new" if i < 15 else "old" for i in range(20)}
 
 
+def test_seasons_new_to_a_store_are_written_once(spark, tmp_path):
+    store = season_store.SeasonStore(spark, str(tmp_path / "store"), "k bigint, game_id bigint, league_id bigint, season string, ingested_at timestamp", ["game_id", "k"])
+    rows = [(k, k, 1, f"200{k % 3}", datetime(2024, 1, n)) for k in range(9) for n in (1, 2)]
+    assert store.merge(spark.createDataFrame(rows, store.schema), 0) == [(1, "2000"), (1, "2001"), (1, "2002")]
+    assert not (tmp_path / "store_staging").exists()
+    assert sorted((r.k, r.ingested_at.day) for r in store.rows().collect()) == [(k, 2) for k in range(9)]
+
+
 def test_equal_values_have_a_score_of_exactly_zero(spark):
     rows = [(g, 0.1 * (g + 1)) for g in range(40) for _ in range(7)]
     scores = standardize(spark.createDataFrame(rows, "g int, x double").repartition(6), ["g"], ["x"])
