@@ -54,3 +54,13 @@ def test_award_race_ends_with_the_season_averages(spark, odd):
         season = stats.loc[(r.league_id, r.season, r.player_id)]
         assert (r.gp, r.player_name) == (season.gp, season.player_name)
         assert r.pts == pytest.approx(season.pts, nan_ok=True)
+
+
+def test_correction_audit_counts_after_dealing_out_the_rows(spark):
+    """Nearly every row is a group, so counting before the exchange would fill the reading task's memory."""
+    box = spark.range(24).selectExpr("1 AS league_id", "timestamp '2003-01-05 00:00:00Z' AS game_date", "id % 6 AS game_id", "7 AS player_id",
+                                     "timestamp_seconds(id % 12) AS ingested_at")
+    audit = feed.feed_correction_audit(box)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+    assert [tuple(r) for r in audit.collect()] == [(1, "2002-03", 24, 12, 12, 6, 6)]
