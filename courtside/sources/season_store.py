@@ -107,11 +107,12 @@ class SeasonStore:
         Seasons new to the store are written straight into it: a stop loses nothing that the
         replayed batch does not bring again.  Replacing a stored season deletes its files first,
         and a stop can come before the new ones are in place.  So those seasons are written to a
-        staging folder of this batch and copied from there, and when the batch is replayed and
-        its staging folder is complete, only the copy is done again, without reading the store.
+        staging folder of this batch and copied from there once all else is written; when the
+        batch is replayed after that, only the copy is done again, without reading the store.
         """
         staging = f"{self.path}_staging/batch={batch_id}"
-        left_over = path_exists(self.spark, f"{staging}/_SUCCESS") and not path_exists(self.spark, f"{staging}/_APPLIED")
+        left_over = path_exists(self.spark, f"{staging}/_READY") and not path_exists(self.spark, f"{staging}/_APPLIED")
+        fs, folder = file_system(self.spark, staging)
         rows = batch.select(*[c.split()[0] for c in self.schema.split(",")])
         touched = self._indexed(rows)
         if not left_over:
@@ -122,24 +123,25 @@ class SeasonStore:
                     replace_seasons(self.spark, latest_version(rows, self.keys, self.version_col), fresh, self.path)
                 return touched
             merged = latest_version(self.rows(stored).unionByName(rows), self.keys, self.version_col)
+            if fresh:
+                merged.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                if fresh:
-                    merged.persist(StorageLevel.MEMORY_AND_DISK)
-                    # Before staging is complete, as a replay from there copies the stored seasons only.
-                    replace_seasons(self.spark, merged.where(~in_seasons(stored)), fresh, self.path)
                 marks = self.spark.createDataFrame(stored, SEASON_TYPES)
-                # Only a static overwrite leaves the marker that tells a complete folder.
+                # A static overwrite also clears what an earlier run left in the folder.
                 (merged.where(in_seasons(stored)).unionByName(marks, allowMissingColumns=True).hint("rebalance", *SEASON)
                  .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SEASON).parquet(staging))
+                if fresh:
+                    # After staging, since a write to the store drops what is kept of its rows.
+                    replace_seasons(self.spark, merged.where(~in_seasons(stored)), fresh, self.path)
             finally:
                 merged.unpersist()
+            fs.createNewFile(folder.suffix("/_READY"))
         write_partitioned(self.spark.read.schema(self.schema).parquet(staging), self.path, SEASON)
-        fs, folder = file_system(self.spark, staging)
         if left_over:
             # An earlier run made this folder: it stays, marked as used.
             fs.createNewFile(folder.suffix("/_APPLIED"))
         else:
             # The marker goes first, so a half-deleted folder never counts as complete.
-            fs.delete(folder.suffix("/_SUCCESS"), False)
+            fs.delete(folder.suffix("/_READY"), False)
             fs.delete(folder, True)
         return touched

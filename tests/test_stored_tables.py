@@ -57,6 +57,30 @@ def test_seasons_new_to_a_store_are_written_once(spark, tmp_path):
     assert sorted((r.k, r.ingested_at.day) for r in store.rows().collect()) == [(k, 2) for k in range(9)]
 
 
+@pytest.mark.parametrize("stop_at", [0, 1])
+def test_only_stored_seasons_pass_through_staging(spark, tmp_path, monkeypatch, stop_at):
+    """A batch brings a new season and a late row of an old one, and stops at one of the store's two writes."""
+    store = season_store.SeasonStore(spark, str(tmp_path / "store"), "k bigint, game_id bigint, league_id bigint, season string, ingested_at timestamp", ["game_id", "k"])
+    batch = lambda *games: spark.createDataFrame([(1, g, 1, season, datetime(2024, 1, g)) for g, season in games], store.schema)
+    store.merge(batch((1, "2000"), (2, "2001")), 0)
+    write, written = season_store.write_partitioned, []
+
+    def stopping(df, path, columns):
+        written.append(sorted(r.season for r in df.select("season").distinct().collect()))
+        if len(written) == stop_at + 1:
+            raise KeyboardInterrupt
+        write(df, path, columns)
+
+    late = batch((3, "2001"), (4, "2002"))
+    monkeypatch.setattr(season_store, "write_partitioned", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        store.merge(late, 1)
+    assert written == [["2002"], ["2001"]][:stop_at + 1]
+    monkeypatch.setattr(season_store, "write_partitioned", write)
+    assert store.merge(late, 1) == [(1, "2001"), (1, "2002")]
+    assert sorted((r.game_id, r.season) for r in store.rows().collect()) == [(1, "2000"), (2, "2001"), (3, "2001"), (4, "2002")]
+
+
 def test_equal_values_have_a_score_of_exactly_zero(spark):
     rows = [(g, 0.1 * (g + 1)) for g in range(40) for _ in range(7)]
     scores = standardize(spark.createDataFrame(rows, "g int, x double").repartition(6), ["g"], ["x"])
