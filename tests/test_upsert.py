@@ -79,3 +79,15 @@ def test_game_that_changes_season_updates_both(spark, tmp_path):
     assert feed.merge_entity_stats(spark, rows((1, "2001-02", 3, 40)), root, 2) == [(1, "2000-01"), (1, "2001-02")]
     assert sorted((r.season, r.gp, r.pts) for r in feed.read_entity_store(spark, root).collect()) == [
         ("2001-02", 2, 30.0), ("2002-03", 2, 40.0)]
+
+
+def test_first_merge_of_season_stats_stages_nothing(spark, tmp_path):
+    """Made-up games: a season that is new to the store is written once, in its latest version."""
+    rows = spark.createDataFrame(
+        [(game, 1, 5, 1, "2000-01", "Regular Season", datetime(2001, 1, game), "Ann", 30.0, pts, datetime(2001, 2, pts)) for game in (1, 2) for pts in (4, 8)],
+        "game_id long, player_id long, team_id long, league_id long, season string, season_type string, "
+        "game_date timestamp, player_name string, min double, pts long, ingested_at timestamp")
+    root = tmp_path / "store"
+    feed.merge_entity_stats(spark, spark.createDataFrame([], BOX_SCORES).unionByName(rows, allowMissingColumns=True), str(root))
+    assert not (root / "box_scores_staging").exists()
+    assert [(r.gp, r.pts) for r in feed.read_entity_store(spark, str(root)).collect()] == [(2, 8.0)]
