@@ -64,3 +64,17 @@ def test_correction_audit_counts_after_dealing_out_the_rows(spark):
     plan = audit._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
     assert [tuple(r) for r in audit.collect()] == [(1, "2002-03", 24, 12, 12, 6, 6)]
+
+
+def test_season_stats_sort_no_games(spark):
+    """Sorting its games would take a task more memory the more it reads; a hash table of season sums does not."""
+    # Made-up games: the player changes team and spelling, and plays twice at the same time on the last day.
+    games = [(9, 1, "Old Name", 1, 10), (2, 3, "New Name", 5, 20), (1, 2, "NEW NAME", 5, 30), (3, 1, "Old Name", 2, None)]
+    rows = [{"game_id": g, "player_id": 7, "team_id": t, "league_id": 1, "season": "2003-04", "player_name": name,
+             "game_date": dt.datetime(2003, 11, day), "min": 20.0, "pts": pts, "fgm": pts, "fga": 40}
+            for g, t, name, day, pts in games]
+    stats = feed.aggregate_entity_periods(spark.createDataFrame(rows, BOX_SCORES))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.split("Exchange")[-1] and "Sort" not in plan.split("Exchange")[-1]
+    assert [(r.team_id, r.player_name, r.gp, r.pts, r.ast, r.fg_pct) for r in stats.collect()] == [
+        (3, "New Name", 4, 20.0, None, 0.5)]
